@@ -62,7 +62,7 @@ def daily_kpis(ev: DataFrame, host: str | None = DEFAULT_HOST) -> DataFrame:
     return _count_kpis(_session_days(ev, host), "users_with_begin_CheckOut")
 
 
-def approx_daily_kpis(ev: DataFrame, host: str | None = DEFAULT_HOST, rsd: float = 0.01) -> DataFrame:
+def approx_daily_kpis(ev: DataFrame, host: str | None = DEFAULT_HOST, rsd: float = 0.015) -> DataFrame:
     """:func:`daily_kpis` with HyperLogLog++ distinct counts (relative standard error
     ``rsd``), for dashboards over long ranges. Day rows are exact."""
     return _count_kpis(_session_days(ev, host), "users_with_begin_CheckOut", approx_rsd=rsd)

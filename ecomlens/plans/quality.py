@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ecomlens.functions import event_day, first_param, has_repeated_key, valid_transaction
+from ecomlens.functions import event_day, has_repeated_key, param_double, param_int, valid_transaction
 
 
 def event_quality_checks(ev: DataFrame) -> DataFrame:
@@ -15,15 +15,14 @@ def event_quality_checks(ev: DataFrame) -> DataFrame:
     identical rows map-side before the shuffle; the other checks are row predicates
     summed in the same pass.
     """
-    sid = first_param("ga_session_id")["value"]["int_value"]
-    value = first_param("value")["value"]
+    sid = param_int("ga_session_id")
     flags = ev.select(
         *ev.columns,
         F.col("user_pseudo_id").isNull().alias("_null_user"),
         sid.isNull().alias("_missing_session"),
         has_repeated_key().alias("_repeated"),
         F.coalesce(F.col("shard_date") > event_day(), F.lit(False)).alias("_late"),
-        F.coalesce(value["double_value"].isNull() & value["int_value"].isNotNull(), F.lit(False)).alias("_int_value"),
+        (param_double("value").isNull() & param_int("value").isNotNull()).alias("_int_value"),
         ((F.col("event_name") == "purchase") & valid_transaction().isNull()).alias("_bad_txn"),
     )
     distinct_rows = flags.groupBy(*flags.columns).agg(F.count("*").alias("_copies"))
