@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ecomlens.plans import audience, errors, flat, funnels, items, kpis, pages, quality, rollups
+from ecomlens.plans import approx, audience, errors, flat, funnels, graphs, items, kpis, models, pages, quality, rollups
 from ecomlens.plans.kpis import DEFAULT_HOST
-from ecomlens.sources import Tables
+from ecomlens.sources import Tables, shared_dir
 from ecomlens.sources.tables import DateLike
 
 
@@ -232,3 +232,40 @@ def late_arrivals(spark, tables_dir, start=None, end=None):
 
 def duplicate_transactions(spark, tables_dir, start=None, end=None):
     return quality.duplicate_transactions(_ev(spark, tables_dir, start, end))
+
+
+# ----------------------------------------------------------------- approximate reports
+
+def approx_sessions_by_page(spark, tables_dir, start=None, end=None, rsd=0.015):
+    return approx.approx_sessions_by_page(_ev(spark, tables_dir, start, end), rsd)
+
+
+def approx_dwell_quantiles(spark, tables_dir, start=None, end=None, accuracy=10_000):
+    return approx.approx_dwell_quantiles(_ev(spark, tables_dir, start, end), accuracy)
+
+
+def approx_top_pages(spark, tables_dir, start=None, end=None, phi=0.01):
+    return approx.approx_top_pages(_ev(spark, tables_dir, start, end), phi)
+
+
+# ----------------------------------------------------------------- graphs
+
+def shared_session_id_components(spark, tables_dir, start=None, end=None):
+    return graphs.shared_session_id_components(_ev(spark, tables_dir, start, end))
+
+
+def page_transition_rank(spark, tables_dir, start=None, end=None, damping=0.85):
+    return graphs.page_transition_rank(_ev(spark, tables_dir, start, end), damping)
+
+
+# ----------------------------------------------------------------- models
+
+def session_purchase_propensity(spark, tables_dir, model_dir=None, split=models.DEFAULT_SPLIT):
+    """Train on sessions before ``split``, score the rest; the model goes to ``model_dir``
+    (default: a folder under the cluster's shared checkpoint folder)."""
+    target = model_dir or f"{shared_dir(spark)}/models/session_purchase_propensity"
+    return models.session_purchase_propensity(_ev(spark, tables_dir, None, None), target, split)
+
+
+def daily_revenue_forecast(spark, tables_dir, start=None, end=None, horizon=7, history_days=28):
+    return models.daily_revenue_forecast(_ev(spark, tables_dir, start, end), horizon, history_days)
