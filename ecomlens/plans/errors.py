@@ -49,23 +49,24 @@ def checkout_error_rates(ev: DataFrame, error_id: str = CHECKOUT_ERROR) -> DataF
     })
 
 
-def error_state(ev: DataFrame, error_id: str = CHECKOUT_ERROR) -> DataFrame:
+def error_state(ev: DataFrame, error_id: str = CHECKOUT_ERROR, keep_all: bool = False) -> DataFrame:
     """Per user (rows without a user form one group): the first error and the last purchase.
 
     ``first`` is the smallest (timestamp, event day, market) among the user's error
     events, so ties go to the earliest day, then the smallest market with NULL first.
     ``last_purchase_ts`` is the latest timestamp of a purchase event. Both are plain
-    aggregates, so a very active user is combined map-side.
+    aggregates, so a very active user is combined map-side. With ``keep_all`` users
+    without an error stay (their purchases matter when state is merged incrementally).
     """
     is_error = has_param_string("error_id", error_id)
-    return (ev.select("user_pseudo_id",
+    state = (ev.select("user_pseudo_id",
                       F.when(is_error, F.struct(F.col("event_timestamp").alias("ts"),
                                                 F.col("event_date"),
                                                 param_str("market_id").alias("market_id"))).alias("err"),
                       F.when(F.col("event_name") == "purchase", F.col("event_timestamp")).alias("purchase_ts"))
               .groupBy("user_pseudo_id")
-              .agg(F.min("err").alias("first"), F.max("purchase_ts").alias("last_purchase_ts"))
-              .filter(F.col("first").isNotNull()))
+              .agg(F.min("err").alias("first"), F.max("purchase_ts").alias("last_purchase_ts")))
+    return state if keep_all else state.filter(F.col("first").isNotNull())
 
 
 def first_checkout_error(ev: DataFrame, error_id: str = CHECKOUT_ERROR) -> DataFrame:
@@ -83,6 +84,7 @@ def first_checkout_error(ev: DataFrame, error_id: str = CHECKOUT_ERROR) -> DataF
 
 def cohorts_from_state(state: DataFrame) -> DataFrame:
     """Cohort table from per-user error state (see :func:`error_state`)."""
+    state = state.filter(F.col("first").isNotNull())
     recovered = F.coalesce(F.col("last_purchase_ts") > F.col("first.ts"), F.lit(False))
     return (state.select(event_day(F.col("first.event_date")).alias("first_error_date"),
                          F.col("first.market_id").alias("market_id"),
