@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ecomlens.plans import approx, audience, errors, flat, funnels, graphs, items, kpis, models, pages, quality, rollups
+from ecomlens.plans import (approx, audience, errors, flat, funnels, graphs, items, kpis, models, pages, quality,
+                            rebuild, rollups)
 from ecomlens.plans.kpis import DEFAULT_HOST
 from ecomlens.sources import Tables, shared_dir
 from ecomlens.sources.tables import DateLike
@@ -269,3 +270,13 @@ def session_purchase_propensity(spark, tables_dir, model_dir=None, split=models.
 
 def daily_revenue_forecast(spark, tables_dir, start=None, end=None, horizon=7, history_days=28):
     return models.daily_revenue_forecast(_ev(spark, tables_dir, start, end), horizon, history_days)
+
+
+# ----------------------------------------------------------------- daily rebuild
+
+def daily_rebuild_all(spark, tables_dir, output_root=None, starts=None, end=None):
+    """Rebuild and replace every stored report; ``starts`` defaults to all history (pass
+    ``rebuild.SITE_STARTS`` for one site's configured windows). Tables go under
+    ``output_root`` (default: ``reports`` under the cluster's shared folder)."""
+    root = output_root or f"{shared_dir(spark)}/reports"
+    return rebuild.rebuild_all(spark, tables_dir, root, starts, end)

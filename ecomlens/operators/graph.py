@@ -13,10 +13,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ecomlens.sources.sinks import shared_dir
+
 
 def _require_checkpoint_dir(df: DataFrame) -> None:
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        raise RuntimeError("set spark.checkpoint.dir (SparkContext.setCheckpointDir) to a shared folder")
+    shared_dir(df.sparkSession)
 
 
 def connected_components(memberships: DataFrame, node: str, group: str, max_iterations: int = 1_000) -> DataFrame:

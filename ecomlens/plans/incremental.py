@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from ecomlens.functions import param_int, param_str, valid_transaction
 from ecomlens.plans.errors import CHECKOUT_ERROR, cohorts_from_state, error_state
 from ecomlens.plans.kpis import DEFAULT_HOST, daily_kpis
-from ecomlens.sources.sinks import overwrite_days, replace_table
+from ecomlens.sources.sinks import overwrite_days, replace_table, shared_dir
 
 def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     try:
@@ -79,6 +79,7 @@ def _apply(spark: SparkSession, batch: DataFrame, root: str,
            merge: Callable[[DataFrame, DataFrame | None, int], None]) -> bool:
     """Shared commit protocol. ``merge(new_rows, previous_state_root, version)`` writes
     the next state and the published table. Returns False when nothing was new."""
+    shared_dir(spark)
     ledger = ShardLedger(spark, root)
     new = ledger.new_rows(batch)
     days = new.select("shard_date").distinct().checkpoint()

@@ -46,11 +46,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     State of incremental and streaming jobs, saved models and lineage cuts live here,
-    never on a machine-local path. Raises when the session does not name one.
+    never on a machine-local path. A session running in local mode without the setting
+    (a single machine, as in tests) gets a fresh temporary folder; on a cluster the
+    setting is required.
     """
-    d = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ecomlens-checkpoints-"))
+        d = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     return d.rstrip("/")
