@@ -120,7 +120,7 @@ def daily_market_revenue(ev: DataFrame) -> DataFrame:
                  .agg(F.sum(F.coalesce(F.col("r.revenue"), F.lit(0.0))).alias("revenue")))
 
 
-def daily_revenue_forecast(ev: DataFrame, horizon: int = 7, history_days: int = 28) -> DataFrame:
+def daily_revenue_forecast(ev: DataFrame, horizon: int = 7, history_days: int = 56) -> DataFrame:
     """Forecast each market's purchase revenue for the ``horizon`` days after its history.
 
     History ends on the last event day of ``ev``. Model: a level (mean daily revenue
