@@ -8,9 +8,7 @@ executor recomputes at most one iteration.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ecomlens.sources.sinks import shared_dir
@@ -20,6 +18,17 @@ def _require_checkpoint_dir(df: DataFrame) -> None:
     shared_dir(df.sparkSession)
 
 
+def _cut(df: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """Checkpoint ``df`` after caching it, so the frame is computed once (the write
+    reads the cache) and later iterations start from the checkpoint files."""
+    df = df.persist()
+    out = df.checkpoint()
+    df.unpersist()
+    if previous is not None:
+        previous.unpersist()
+    return out
+
+
 def connected_components(memberships: DataFrame, node: str, group: str, max_iterations: int = 1_000) -> DataFrame:
     """Connected components of nodes that share a group value (a bipartite graph).
 
@@ -31,11 +40,11 @@ def connected_components(memberships: DataFrame, node: str, group: str, max_iter
     Returns (node, component) for every node.
     """
     _require_checkpoint_dir(memberships)
-    pairs = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct().checkpoint()
-    labels = pairs.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
+    pairs = _cut(memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct())
+    labels = _cut(pairs.select("n").distinct().withColumn("label", F.col("n")))
     for _ in range(max_iterations):
         group_min = (pairs.join(labels, "n").groupBy("g").agg(F.min("label").alias("glabel")))
-        new = (pairs.join(group_min, "g").groupBy("n").agg(F.min("glabel").alias("label"))).checkpoint()
+        new = _cut(pairs.join(group_min, "g").groupBy("n").agg(F.min("glabel").alias("label")))
         changed = (new.join(labels.withColumnRenamed("label", "old"), "n")
                       .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = new
@@ -50,48 +59,68 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
              block: int = 10, max_iterations: int = 1_000) -> DataFrame:
     """PageRank with teleport and dangling mass spread uniformly over all nodes.
 
-    ``nodes`` has column ``node``; ``edges`` has ``src``, ``dst`` and ``weight``. Uses the
-    equivalent un-normalised system x = (1-d)/n + d * P'x, where dangling nodes simply
-    lose their mass, and normalises x to sum 1 at the end: with uniform teleport and
-    uniform dangling redistribution this gives exactly the PageRank vector, and no
-    iteration needs a global sum. Iterates in blocks of ``block`` steps between
-    checkpoints and stops once the contraction bound guarantees every rank is within
-    ``tol`` relative of the fixed point.
+    ``nodes`` has one row per distinct ``node``; ``edges`` has ``src``, ``dst`` and
+    ``weight``. Uses the equivalent un-normalised system x = (1-d)/n + d * P'x, where
+    dangling nodes simply lose their mass, and normalises x to sum 1 at the end: with
+    uniform teleport and uniform dangling redistribution this gives exactly the PageRank
+    vector, and no iteration needs a global sum.
+
+    Nodes are keyed by a 64-bit hash of the node value (the value itself if two nodes
+    ever share a hash), and the transition table, the node list and the rank vector are
+    all hash-partitioned on that key with the same partition count. Joining the ranks to
+    the transitions and the new contributions to the node list is then partition-local,
+    so one step shuffles only the partially aggregated contributions by target node
+    (small sides may still be broadcast by Spark's own size check).
+
+    Stopping rule: for any vector y with residual r = y - (b + dP'y), the error is
+    y - x* = sum_j (dP')^j r, so |r| <= tol * b in every node gives |y - x*| <= tol * x*
+    in every node (P' is non-negative and x* = sum_j (dP')^j b). The loop iterates in
+    blocks of ``block`` steps between checkpoints and returns the first checked y whose
+    largest one-step change is below ``tol`` times the teleport term (1-d)/n.
     Returns (node, rank, out_weight).
     """
     _require_checkpoint_dir(nodes)
-    n = nodes.count()
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stats = nodes.agg(F.count("*").alias("n"), F.count_distinct(F.xxhash64("node")).alias("keys")).first()
+    n = stats["n"]
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"), F.lit(0).cast("bigint").alias("out_weight"))
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    trans = (edges.join(out_w, "src")
-                  .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
-                  .checkpoint())
+
+    def key(c: str):
+        return F.xxhash64(c) if stats["keys"] == n else F.col(c)
+
+    keys = _cut(nodes.select("node", key("node").alias("k")).repartition(parts, "k"))
+    by_src = Window.partitionBy("s")
+    trans = _cut(edges.select(key("src").alias("s"), key("dst").alias("t"), "weight")
+                      .repartition(parts, "s")
+                      .withColumn("out_weight", F.sum("weight").over(by_src))
+                      .select("s", "t", "weight", (F.col("weight") / F.col("out_weight")).alias("p")))
     base = (1.0 - damping) / n
-    x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
-    # Every rank is at least (1 - d) / n; stop when the bound d/(1-d) * |x_k - x_{k-1}|_1
-    # on the remaining error is below tol times that floor.
-    target = tol * base * (1.0 - damping) / damping
+    target = tol * base
+
     def step(cur: DataFrame) -> DataFrame:
-        contrib = (trans.join(cur.withColumnRenamed("node", "src"), "src")
-                        .groupBy("dst").agg(F.sum(F.col("p") * F.col("x")).alias("c")))
-        return (nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-                     .select("node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("x")))
+        contrib = (trans.join(cur.withColumnRenamed("k", "s"), "s")
+                        .groupBy("t").agg(F.sum(F.col("p") * F.col("x")).alias("c")))
+        return (keys.join(contrib.withColumnRenamed("t", "k"), "k", "left")
+                    .select("k", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("x")))
 
+    x = keys.select("k", F.lit(1.0 / n).alias("x"))
     steps = 0
     while True:
         for _ in range(max(block - 1, 0)):
             x = step(x)
-        x_prev = x.checkpoint()
-        x = step(x_prev).checkpoint()
+        x_prev = _cut(x)
+        x = _cut(step(x_prev))
         steps += max(block, 1)
-        delta = (x.join(x_prev.withColumnRenamed("x", "x0"), "node")
-                  .agg(F.sum(F.abs(F.col("x") - F.col("x0")))).first()[0] or 0.0)
-        if delta <= target:
+        residual = (x.join(x_prev.withColumnRenamed("x", "x0"), "k")
+                     .agg(F.max(F.abs(F.col("x") - F.col("x0")))).first()[0] or 0.0)
+        if residual <= target:
+            x = x_prev
             break
         if steps >= max_iterations:
             raise RuntimeError("pagerank did not converge")
     total = x.agg(F.sum("x")).first()[0]
-    return (x.join(out_w.withColumnRenamed("src", "node"), "node", "left")
-             .select("node", (F.col("x") / F.lit(total)).alias("rank"),
-                     F.coalesce(F.col("out_weight"), F.lit(0)).cast("bigint").alias("out_weight")))
+    out_w = trans.groupBy("s").agg(F.sum("weight").alias("out_weight"))
+    return (keys.join(x, "k").join(out_w.withColumnRenamed("s", "k"), "k", "left")
+                .select("node", (F.col("x") / F.lit(total)).alias("rank"),
+                        F.coalesce(F.col("out_weight"), F.lit(0)).cast("bigint").alias("out_weight")))
