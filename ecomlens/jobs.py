@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ecomlens.plans import (approx, audience, errors, flat, funnels, graphs, items, kpis, models, pages, quality,
-                            rebuild, rollups)
+                            rebuild, rollups, search)
 from ecomlens.plans.kpis import DEFAULT_HOST
 from ecomlens.sources import Tables, shared_dir
 from ecomlens.sources.tables import DateLike
@@ -36,6 +36,10 @@ def search_user_kpis(spark, tables_dir, start=None, end=None, host=DEFAULT_HOST)
     return kpis.search_user_kpis(_ev(spark, tables_dir, start, end), host)
 
 
+def search_term_performance(spark, tables_dir, start=None, end=None):
+    return search.search_term_performance(_ev(spark, tables_dir, start, end))
+
+
 def pdp_funnel(spark, tables_dir, start=None, end=None, host=DEFAULT_HOST):
     return funnels.pdp_funnel(_ev(spark, tables_dir, start, end), host)
 

@@ -263,3 +263,30 @@ def test_sku_source_differs_between_page_reports(spark):
                        event("view_item", url=PDP, ts=2, items=[item(item_id="A", params=[param("item_sku", i=7)])])])
     assert rows(pages.page_performance(ev, rules, slugs), "item_sku") == [("A",)]
     assert rows(pages.page_performance_by_sku_param(ev, rules, slugs), "item_sku") == [("7",)]
+
+
+def test_search_terms_credit_only_later_outcomes(spark):
+    from ecomlens.plans import search
+
+    def searched(term, ts, user="u1", sid=100, market="US"):
+        return event("view_search_results", user=user, sid=sid, ts=ts, market=market,
+                     params=[param("search_term", s=term)])
+
+    ev = frame(spark, [
+        # u1/100: " Drill " and "drill" are one term; first search at ts 10, cart at 20 after it,
+        # purchase at 5 before it (does not count).
+        searched(" Drill ", 10), searched("drill", 30),
+        event("add_to_cart", ts=20), event("purchase", ts=5, txn="T1"),
+        # u1/101: searches drill, then buys with an unusable transaction id: not a purchase.
+        searched("drill", 1, sid=101), event("purchase", sid=101, ts=2, txn="(not set)"),
+        # u2/100: same bare session id as u1 but another session; buys after searching.
+        searched("DRILL", 1, user="u2"), event("purchase", user="u2", ts=3, txn="T2"),
+        # Blank term and a search without session id are ignored.
+        searched("   ", 1, user="u3"), searched("saw", 1, user="u4", sid=None),
+        # Cart at the very same timestamp as the search is not after it.
+        searched("saw", 7, user="u5", market=None), event("add_to_cart", user="u5", ts=7),
+    ])
+    got = {(r.market_id, r.search_term): (r.search_sessions, r.search_users, r.searches,
+                                          r.sessions_with_add_to_cart_after, r.sessions_with_purchase_after)
+           for r in search.search_term_performance(ev).collect()}
+    assert got == {("US", "drill"): (3, 2, 4, 1, 1), (None, "saw"): (1, 1, 1, 0, 0)}
