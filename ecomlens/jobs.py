@@ -9,6 +9,9 @@ report DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ecomlens.plans import (approx, audience, errors, flat, funnels, graphs, items, kpis, models, pages, quality,
@@ -267,8 +270,9 @@ def page_transition_rank(spark, tables_dir, start=None, end=None, damping=0.85):
 
 def session_purchase_propensity(spark, tables_dir, model_dir=None, split=models.DEFAULT_SPLIT):
     """Train on sessions before ``split``, score the rest; the model goes to ``model_dir``
-    (default: a folder under the cluster's shared checkpoint folder)."""
-    target = model_dir or f"{shared_dir(spark)}/models/session_purchase_propensity"
+    (default: a new folder per run under the cluster's shared checkpoint folder)."""
+    run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    target = model_dir or f"{shared_dir(spark)}/models/session_purchase_propensity/{run}"
     return models.session_purchase_propensity(_ev(spark, tables_dir, None, None), target, split)
 
 

@@ -11,24 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ecomlens.sources.sinks import shared_dir
+from ecomlens.sources.sinks import checkpointed as _cut, shared_dir
 
 
 def _require_checkpoint_dir(df: DataFrame) -> None:
     shared_dir(df.sparkSession)
 
 
-def _cut(df: DataFrame, previous: DataFrame | None = None) -> DataFrame:
-    """Checkpoint ``df`` after caching it, so the frame is computed once (the write
-    reads the cache) and later iterations start from the checkpoint files."""
-    df = df.persist()
-    out = df.checkpoint()
-    df.unpersist()
-    if previous is not None:
-        previous.unpersist()
-    return out
-
-
 def connected_components(memberships: DataFrame, node: str, group: str, max_iterations: int = 1_000) -> DataFrame:
     """Connected components of nodes that share a group value (a bipartite graph).
 

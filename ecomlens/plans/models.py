@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ecomlens.functions import event_day, param_int, param_str, valid_transaction
 from ecomlens.plans.funnels import session_attributes
+from ecomlens.sources.sinks import checkpointed
 
 # Events that reveal the outcome itself; features never look at them.
 LEAKING_EVENTS = ["purchase", "add_payment_info", "add_shipping_info"]
@@ -87,21 +88,24 @@ def session_purchase_propensity(ev: DataFrame, model_dir: str, split: str | dt.d
     """Score the sessions starting on or after ``split`` with their probability of a
     purchase, using a model trained only on sessions starting before it.
 
-    The fitted pipeline is saved to ``model_dir`` with a ``training.json`` note of its
-    training range; labels of scored sessions are never read by the model.
+    The fitted pipeline is saved to ``model_dir`` (which must not hold a model yet) with
+    a ``training.json`` note of its training range; labels of scored sessions are never
+    read by the model.
     """
     split_day = dt.date.fromisoformat(str(split))
-    sessions = session_features(ev)
+    # Fitting reads the training set several times (indexers, tree metadata, boosting
+    # rounds) and scoring once more; compute the session features once.
+    sessions = checkpointed(session_features(ev))
     train = sessions.filter(F.col("start_date") < F.lit(split_day))
     scored = sessions.filter(F.col("start_date") >= F.lit(split_day)).drop("label")
     model = fit_propensity(train)
-    model.write().overwrite().save(f"{model_dir}/model")
+    model.write().save(f"{model_dir}/model")
     rng = train.agg(F.min("start_date").alias("first"), F.max("start_date").alias("last"),
                     F.count("*").alias("sessions")).first()
     note = {"split": split_day.isoformat(), "first_start_date": str(rng["first"]),
             "last_start_date": str(rng["last"]), "training_sessions": rng["sessions"]}
     ev.sparkSession.createDataFrame([(json.dumps(note),)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(f"{model_dir}/training.json")
+        .write.mode("errorifexists").text(f"{model_dir}/training.json")
     return score_sessions(model, scored)
 
 

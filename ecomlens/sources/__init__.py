@@ -14,6 +14,7 @@ from ecomlens.sources.sinks import (
     publish_view,
     shared_dir,
     read_table,
+    checkpointed,
 )
 
 __all__ = [
@@ -30,4 +31,5 @@ __all__ = [
     "publish_view",
     "shared_dir",
     "read_table",
+    "checkpointed",
 ]

@@ -61,3 +61,19 @@ def shared_dir(spark: SparkSession) -> str:
     elif not sc.getCheckpointDir():
         sc.setCheckpointDir(d)
     return d.rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the shared checkpoint folder, with its
+    lineage cut there.
+
+    The frame is cached while the checkpoint is written, so the count that materialises
+    it and the checkpoint write read the same computed partitions instead of running the
+    plan twice. A lost executor then recomputes from the checkpoint files, not from the
+    source scan.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
