@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ecomlens.functions import base_url, param_int, param_str
 from ecomlens.operators.graph import connected_components, pagerank
 
+# Width of the time buckets that split a session when pairing each page with its predecessor.
+TRANSITION_BUCKET_MICROS = 3_600_000_000
+
 
 def shared_session_id_components(ev: DataFrame) -> DataFrame:
     """Users linked when they have rows with the same bare session id on the same event
@@ -31,8 +34,19 @@ def page_transitions(ev: DataFrame) -> tuple[DataFrame, DataFrame]:
               .select("user_pseudo_id", param_int("ga_session_id").alias("sid"), "event_timestamp",
                       base_url(param_str("page_location")).alias("base"))
               .filter(F.col("user_pseudo_id").isNotNull() & F.col("sid").isNotNull() & F.col("base").isNotNull()))
-    w = Window.partitionBy("user_pseudo_id", "sid").orderBy("event_timestamp", "base")
-    moves = (rows.withColumn("src", F.lag("base").over(w))
+    session = ["user_pseudo_id", "sid"]
+    # A session is split into hourly buckets: the predecessor of a page row is found
+    # inside its bucket, and for a bucket's first row it is the previous bucket's last row,
+    # so no window partition holds more than one hour of one session.
+    rows = rows.withColumn("_bucket", F.floor(F.col("event_timestamp") / F.lit(TRANSITION_BUCKET_MICROS)))
+    within = Window.partitionBy(*session, "_bucket").orderBy("event_timestamp", "base")
+    rows = rows.withColumn("_prev_in", F.lag("base").over(within))
+    buckets = (rows.groupBy(*session, "_bucket")
+                   .agg(F.max(F.struct("event_timestamp", "base")).alias("_last")))
+    earlier = Window.partitionBy(*session).orderBy("_bucket")
+    buckets = buckets.select(*session, "_bucket", F.lag(F.col("_last.base")).over(earlier).alias("_prev_bucket_last"))
+    moves = (rows.join(buckets, [*session, "_bucket"])
+                 .withColumn("src", F.coalesce("_prev_in", "_prev_bucket_last"))
                  .filter(F.col("src").isNotNull() & (F.col("src") != F.col("base"))))
     edges = moves.groupBy("src", F.col("base").alias("dst")).agg(F.count("*").alias("weight"))
     nodes = rows.select(F.col("base").alias("node")).distinct()

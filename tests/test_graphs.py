@@ -105,3 +105,15 @@ def test_page_rank_of_a_tiny_graph(spark):
     got = {r.base_url.rsplit("/", 1)[1]: r.page_rank for r in graphs.page_transition_rank(ev).collect()}
     ranks, _ = _dense_pagerank({"a", "b", "c"}, {("a", "b"): 2, ("b", "c"): 1, ("c", "a"): 1})
     assert all(abs(got[k] - ranks[k]) < 1e-9 for k in ranks)
+
+
+def test_page_moves_cross_hour_buckets(spark):
+    hour = 3_600_000_000
+    pages = [("a", 0), ("b", hour - 1), ("b", hour + 5), ("c", 3 * hour), ("a", 3 * hour), ("c", 3 * hour + 1)]
+    ev = frame(spark, [event("page_view", ts=ts, url=f"https://{HOST}/{p}?x=1") for p, ts in pages]
+               + [event("page_view", user="u2", ts=hour, url=f"https://{HOST}/c")])
+    nodes, edges = graphs.page_transitions(ev)
+    # Order within the session: a, b, b, a, c, c (ties broken by URL) -> a>b, b>a, a>c.
+    got = {(r.src.rsplit("/", 1)[1], r.dst.rsplit("/", 1)[1]): r.weight for r in edges.collect()}
+    assert got == {("a", "b"): 1, ("b", "a"): 1, ("a", "c"): 1}
+    assert sorted(r.node.rsplit("/", 1)[1] for r in nodes.collect()) == ["a", "b", "c"]
