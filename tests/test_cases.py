@@ -290,3 +290,26 @@ def test_search_terms_credit_only_later_outcomes(spark):
                                           r.sessions_with_add_to_cart_after, r.sessions_with_purchase_after)
            for r in search.search_term_performance(ev).collect()}
     assert got == {("US", "drill"): (3, 2, 4, 1, 1), (None, "saw"): (1, 1, 1, 0, 0)}
+
+
+def test_device_funnel_counts_a_user_on_each_device(spark):
+    from ecomlens.plans import devices
+
+    def on(device, browser, row):
+        row["device"] = {"category": device, "web_info": {"browser": browser, "hostname": HOST}}
+        return row
+
+    ev = frame(spark, [
+        on("mobile", "b1", event("view_item", ts=1)),
+        on("mobile", "b1", event("add_to_cart", ts=2, sid=101)),
+        on("desktop", "b2", event("purchase", ts=3, txn="T1")),
+        on("desktop", "b2", event("begin_checkout", user="u2", with_session=False)),
+        on("desktop", "b2", event("page_view", user=None)),
+        on(None, None, event("purchase", user="u3", txn="(not set)")),
+    ])
+    got = {(r.device_category, r.browser): (r.total_users, r.sessions, r.view_item_users, r.add_to_cart_users,
+                                            r.begin_checkout_users, r.purchase_users)
+           for r in devices.device_funnel(ev).collect()}
+    assert got == {("mobile", "b1"): (1, 2, 1, 1, 0, 0),
+                   ("desktop", "b2"): (2, 1, 0, 0, 1, 1),
+                   (None, None): (1, 1, 0, 0, 0, 0)}
