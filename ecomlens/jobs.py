@@ -127,6 +127,10 @@ def item_cart_volume(spark, tables_dir, start=None, end=None):
     return items.item_cart_volume(_ev(spark, tables_dir, start, end))
 
 
+def item_cart_removals(spark, tables_dir, start=None, end=None):
+    return items.item_cart_removals(_ev(spark, tables_dir, start, end))
+
+
 def item_cart_source_sessions(spark, tables_dir, start=None, end=None, sources=None):
     return items.item_cart_source_sessions(_ev(spark, tables_dir, start, end), sources)
 

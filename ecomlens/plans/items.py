@@ -292,3 +292,28 @@ def item_coview_pairs(ev: DataFrame, min_sessions: int = 2, salt_buckets: int =
                  .filter(F.col("item_a") < F.col("item_b")))
     return (pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("sessions"))
                  .filter(F.col("sessions") >= min_sessions))
+
+
+def item_cart_removals(ev: DataFrame) -> DataFrame:
+    """Per day, market (as stored), item name and category: units and sessions that added
+    the item to the cart beside units and sessions that removed it, and the share of
+    added units that were removed (NULL when nothing was added).
+
+    Only add_to_cart and remove_from_cart events count, one row per element of their
+    item arrays with a non-NULL item name; NULL quantities add nothing. Sessions are
+    user and session number (both set); repeated rows add units again but not sessions.
+    """
+    name = F.col("event_name")
+    rows = item_rows(ev.filter(name.isin("add_to_cart", "remove_from_cart"))
+                       .select(*_day_market(ev), session_key().alias("S"),
+                               (name == "add_to_cart").alias("_add"), "items"),
+                     ["item_name", "item_category", "quantity"])
+    added, removed = F.col("_add"), ~F.col("_add")
+    counts = (rows.filter(F.col("item_name").isNotNull())
+                  .groupBy("date", "market_id", "item_name", "item_category")
+                  .agg(F.coalesce(F.sum(F.when(added, F.col("quantity"))), F.lit(0)).alias("units_added"),
+                       F.coalesce(F.sum(F.when(removed, F.col("quantity"))), F.lit(0)).alias("units_removed"),
+                       F.count_distinct(F.when(added, F.col("S"))).alias("sessions_adding"),
+                       F.count_distinct(F.when(removed, F.col("S"))).alias("sessions_removing")))
+    return counts.withColumn("removal_rate",
+                             F.try_divide(F.col("units_removed").cast("double"), F.col("units_added")))

@@ -313,3 +313,17 @@ def test_device_funnel_counts_a_user_on_each_device(spark):
     assert got == {("mobile", "b1"): (1, 2, 1, 1, 0, 0),
                    ("desktop", "b2"): (2, 1, 0, 0, 1, 1),
                    (None, None): (1, 1, 0, 0, 0, 0)}
+
+
+def test_cart_removals_count_units_and_sessions(spark):
+    drill = item(name="Drill", quantity=2)
+    ev = frame(spark, [
+        event("add_to_cart", items=[drill]), event("add_to_cart", items=[drill]),  # repeated row
+        event("remove_from_cart", sid=101, items=[item(name="Drill", quantity=1)]),
+        event("remove_from_cart", sid=102, items=[item(name="Drill", quantity=None)]),
+        event("remove_from_cart", items=[item(name="Saw", quantity=3), item(name=None, quantity=9)]),
+        event("view_item", items=[drill]),  # not a cart event
+    ])
+    got = {r.item_name: (r.units_added, r.units_removed, r.sessions_adding, r.sessions_removing, r.removal_rate)
+           for r in items.item_cart_removals(ev).collect()}
+    assert got == {"Drill": (4, 1, 1, 2, 0.25), "Saw": (0, 3, 0, 1, None)}
