@@ -14,8 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ecomlens.plans import (approx, audience, devices, errors, flat, funnels, graphs, items, kpis, models, pages,
-                            quality, rebuild, rollups, search)
+from ecomlens.plans import (approx, audience, devices, errors, flat, funnels, graphs, items, kpis, landing, models,
+                            pages, quality, rebuild, rollups, search)
 from ecomlens.plans.kpis import DEFAULT_HOST
 from ecomlens.sources import Tables, shared_dir
 from ecomlens.sources.tables import DateLike
@@ -47,6 +47,10 @@ def device_funnel(spark, tables_dir, start=None, end=None):
     return devices.device_funnel(_ev(spark, tables_dir, start, end))
 
 
+def landing_page_performance(spark, tables_dir, start=None, end=None):
+    return landing.landing_page_performance(_ev(spark, tables_dir, start, end))
+
+
 def pdp_funnel(spark, tables_dir, start=None, end=None, host=DEFAULT_HOST):
     return funnels.pdp_funnel(_ev(spark, tables_dir, start, end), host)
 

@@ -327,3 +327,21 @@ def test_cart_removals_count_units_and_sessions(spark):
     got = {r.item_name: (r.units_added, r.units_removed, r.sessions_adding, r.sessions_removing, r.removal_rate)
            for r in items.item_cart_removals(ev).collect()}
     assert got == {"Drill": (4, 1, 1, 2, 0.25), "Saw": (0, 3, 0, 1, None)}
+
+
+def test_landing_page_is_first_view_of_session(spark):
+    from ecomlens.plans import landing
+
+    home, shoes = f"https://{HOST}/?utm=1", f"https://{HOST}/shoes#top"
+    ev = frame(spark, [
+        # Session 100: two views at the same instant, the smaller URL lands; it adds and buys.
+        event("page_view", ts=5, url=shoes), event("page_view", ts=5, url=home),
+        event("add_to_cart", ts=6), event("purchase", ts=7, txn="T1"),
+        # Session 101: an earlier event that is not a page view does not land; one view bounces.
+        event("scroll", sid=101, ts=1, url=home), event("page_view", sid=101, ts=2, url=shoes),
+        # Session 102 has no page view; the row without a session id is ignored.
+        event("add_to_cart", sid=102), event("page_view", user="u9", with_session=False, url=home),
+    ])
+    got = {r.landing_page: (r.sessions, r.bounced_sessions, r.add_to_cart_sessions, r.purchase_sessions)
+           for r in landing.landing_page_performance(ev).collect()}
+    assert got == {f"https://{HOST}/": (1, 0, 1, 1), f"https://{HOST}/shoes": (1, 1, 0, 0)}
