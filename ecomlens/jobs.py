@@ -51,6 +51,10 @@ def landing_page_performance(spark, tables_dir, start=None, end=None):
     return landing.landing_page_performance(_ev(spark, tables_dir, start, end))
 
 
+def login_conversion(spark, tables_dir, start=None, end=None):
+    return devices.login_conversion(_ev(spark, tables_dir, start, end))
+
+
 def pdp_funnel(spark, tables_dir, start=None, end=None, host=DEFAULT_HOST):
     return funnels.pdp_funnel(_ev(spark, tables_dir, start, end), host)
 

@@ -1,4 +1,4 @@
-"""Funnel by device: where shoppers on each device category and browser drop off."""
+"""Audience splits of the funnel: by device and browser, and by whether the user signed in."""
 
 from __future__ import annotations
 
@@ -42,3 +42,22 @@ def device_funnel(ev: DataFrame) -> DataFrame:
                     .agg(F.count("user").alias("total_users"),
                          F.sum(F.when(user, F.col("sessions")).otherwise(F.lit(0))).alias("sessions"),
                          *[F.count_if(user & F.col(c)).alias(c) for c in [*DEVICE_STEPS, "purchase_users"]]))
+
+
+def login_conversion(ev: DataFrame) -> DataFrame:
+    """Per shard day and sign-in segment ('Logged In' when the user has a login event that
+    day, else 'Not Logged In'): users, users with a usable transaction id that day, and
+    their share. Rows without a user id are left out.
+
+    One aggregate per (day, user) first, then one per (day, segment), so a very active
+    user is a single row before the second shuffle.
+    """
+    name = F.col("event_name")
+    per_user = (ev.filter(F.col("user_pseudo_id").isNotNull())
+                  .groupBy(F.col("shard_date").alias("date"), "user_pseudo_id")
+                  .agg(F.bool_or(name == "login").alias("_login"),
+                       F.bool_or(valid_transaction().isNotNull()).alias("_buy")))
+    segment = F.when(F.col("_login"), F.lit("Logged In")).otherwise(F.lit("Not Logged In"))
+    return (per_user.groupBy("date", segment.alias("login_segment"))
+                    .agg(F.count("*").alias("users"), F.count_if("_buy").alias("purchasing_users"))
+                    .withColumn("purchase_rate", F.col("purchasing_users") / F.col("users")))

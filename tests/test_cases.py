@@ -345,3 +345,18 @@ def test_landing_page_is_first_view_of_session(spark):
     got = {r.landing_page: (r.sessions, r.bounced_sessions, r.add_to_cart_sessions, r.purchase_sessions)
            for r in landing.landing_page_performance(ev).collect()}
     assert got == {f"https://{HOST}/": (1, 0, 1, 1), f"https://{HOST}/shoes": (1, 1, 0, 0)}
+
+
+def test_login_conversion_splits_users_by_same_day_login(spark):
+    from ecomlens.plans import devices
+
+    nxt = DAY + dt.timedelta(days=1)
+    ev = frame(spark, [
+        event("login"), event("purchase", txn="T1"),                      # u1 day 1: logged in, buys
+        event("purchase", day=nxt, txn="T2"),                              # u1 day 2: not logged in, buys
+        event("login", user="u2"),                                         # u2: logged in, no purchase
+        event("purchase", user="u3", txn="(not set)"),                     # u3: unusable id
+        event("login", user=None),                                         # no user: left out
+    ])
+    got = {(r.date, r.login_segment): (r.users, r.purchasing_users) for r in devices.login_conversion(ev).collect()}
+    assert got == {(DAY, "Logged In"): (2, 1), (DAY, "Not Logged In"): (1, 0), (nxt, "Not Logged In"): (1, 1)}
