@@ -145,10 +145,10 @@ def shingle_profiles(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _blocks(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(block, set_id, parts): sets that meet another one in a block, and the block's slices.
+    """(block, set_id, parts): sets that meet another one, and the number of slices of the block.
 
-    Blocks with the same members are one, so a group of copies that agree in many groups is
-    searched once.
+    All keys with the same smallest member make one block. Copies that agree in many groups
+    then meet in a few blocks, not in one for each group.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies of a text in this task send their keys once
@@ -170,13 +170,10 @@ def _blocks(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     members = Window.partitionBy("key")
     met = (docs.select("text").mapInArrow(run, "key long, set_id long, size int")
-               .withColumns({"a": F.min("set_id").over(members), "b": F.max("set_id").over(members),
-                             "members": F.bit_xor(F.xxhash64("set_id")).over(members),
-                             "weight": F.sum(F.col("size").cast("long")).over(members)})
-               .filter("a != b"))
-    return (met.select(F.xxhash64("a", "b", "members").alias("block"), "set_id",
-                       F.ceil(F.col("weight") / TILE_SHINGLES).cast("int").alias("parts"))
-               .groupBy("block", "set_id").agg(F.max("parts").alias("parts")))
+               .withColumns({"block": F.min("set_id").over(members), "last": F.max("set_id").over(members)})
+               .filter("block != last").groupBy("block", "set_id").agg(F.max("size").alias("size")))
+    weight = F.sum(F.col("size").cast("long")).over(Window.partitionBy("block"))
+    return met.select("block", "set_id", F.ceil(weight / TILE_SHINGLES).cast("int").alias("parts"))
 
 
 def _tiles(blocks: DataFrame) -> DataFrame:
