@@ -33,11 +33,12 @@ LEAF = 32
 
 
 def size_ranges(size: int, percent: int) -> list[tuple[int, int, int]]:
-    """(range number, groups, spare groups) in which a set of ``size`` has to appear.
+    """(range number, groups, empty groups that may be left out) in which a set of ``size`` has to appear.
 
     A set appears in its own range and in the next one if a partner there can still reach the
-    threshold. The number of groups exceeds the largest possible difference of two similar
-    sets of the range by one plus the spare ones.
+    threshold. With ``k`` the largest possible difference of two similar sets of the range
+    and ``e`` groups that may be left out, there are k + 1 + 2e groups: two similar sets agree
+    in at least 2e + 1 of them, and in e + 1 that neither leaves out.
     """
     out = []
     number = int(np.floor(np.log(max(size, 1)) / np.log(SIZE_STEP)))
@@ -45,28 +46,29 @@ def size_ranges(size: int, percent: int) -> list[tuple[int, int, int]]:
         low, high = np.ceil(SIZE_STEP ** r), np.ceil(SIZE_STEP ** (r + 1)) - 1
         differing = int(2 * high * (100 - percent) // (100 + percent))
         if percent * low <= 100 * size and size <= high and differing > 0:
-            spare = 1 + differing // 16
-            out.append((r, differing + 1 + spare, spare))
+            left_out = 1 + differing // 16
+            out.append((r, differing + 1 + 2 * left_out, left_out))
     return out
 
 
-def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One key per size range and group, from the shingles the group holds.
+def block_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """One key per size range and group, from the shingles the group holds, and the number of
+    keys that the set shares with each similar one at least.
 
-    Similar sets agree in more groups than there are spare ones. So a set with no more empty
-    groups than that leaves them out and still shares another group with every partner.
+    Empty groups say little and are left out, unless the set has too many of them.
     """
-    keys = [np.empty(0, np.uint64)]
-    for number, groups, spare in size_ranges(len(shingles), percent):
+    keys, shared = [np.empty(0, np.uint64)], []
+    for number, groups, left_out in size_ranges(len(shingles), percent):
         group = (shingles % np.uint64(groups)).astype(np.int64)
         content = np.zeros(groups, np.uint64)
         np.add.at(content, group, mix(shingles))
         keep = np.bincount(group, minlength=groups) > 0
-        if groups - keep.sum() > spare:
+        if groups - keep.sum() > left_out:
             keep[:] = True
         label = np.arange(groups, dtype=np.uint64) + np.uint64((number + 2) << 40)
         keys.append(mix(content + mix(label))[keep])
-    return np.concatenate(keys)
+        shared.append(left_out + 1)
+    return np.concatenate(keys), min(shared, default=0)
 
 
 class CountTree:
@@ -124,12 +126,8 @@ def _set_ids(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
-def text_key() -> Column:
-    return F.xxhash64("text")
-
-
 def shingle_profiles(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, text_key, n_shingles, set_id) per row of ``docs``; no set_id without words."""
+    """(doc_id, k1, k2, n_shingles, set_id) per row of ``docs``; no set_id without words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, ids = [], []
@@ -137,41 +135,47 @@ def shingle_profiles(docs: DataFrame, words: int) -> DataFrame:
                 for s in shingle_sets(data, offsets, words):
                     sizes.append(len(s))
                     ids.append(_set_ids(s) if len(s) else None)
-            yield pa.record_batch([batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()),
-                                   pa.array(ids, pa.int64())], ["doc_id", "text_key", "n_shingles", "set_id"])
+            yield pa.record_batch([*[batch.column(c) for c in ("doc_id", "k1", "k2")], pa.array(sizes, pa.int64()),
+                                   pa.array(ids, pa.int64())], ["doc_id", "k1", "k2", "n_shingles", "set_id"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text", text_key().alias("text_key"))
-    return rows.mapInArrow(run, "doc_id long, text_key long, n_shingles long, set_id long")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *[c.alias(k) for k, c in _row_keys(docs).items()])
+    return rows.mapInArrow(run, "doc_id long, k1 long, k2 long, n_shingles long, set_id long")
 
 
 def _blocks(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(block, set_id, parts): sets that meet another one, and the number of slices of the block.
 
-    All keys with the same smallest member make one block. Copies that agree in many groups
-    then meet in a few blocks, not in one for each group.
+    Sets that share fewer keys with all others together than they would with one similar set
+    drop out. All keys with the same smallest member make one block, so copies that agree in
+    many groups meet in a few blocks, not in one for each group.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies of a text in this task send their keys once
         for batch in batches:
             for _, data, offsets in slices(batch.column("text")):
-                keys, ids, sizes = [], [], []
+                keys, shared, ids, sizes = [], [], [], []
                 for s in shingle_sets(data, offsets, words):
                     set_id = _set_ids(s) if len(s) else None
                     if set_id is None or set_id in seen:
                         continue
                     seen.add(set_id)
-                    keys.append(block_keys(s, percent))
+                    own, least = block_keys(s, percent)
+                    keys.append(own)
+                    shared.append(least)
                     ids.append(set_id)
                     sizes.append(len(s))
                 if keys:
                     times = [len(k) for k in keys]
                     yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(ids, np.int64), times)),
-                                           pa.array(np.repeat(np.array(sizes, np.int32), times))], ["key", "set_id", "size"])
+                                           pa.array(np.repeat(np.array(sizes, np.int32), times)),
+                                           pa.array(np.repeat(np.array(shared, np.int32), times))], ["key", "set_id", "size", "least"])
 
     members = Window.partitionBy("key")
-    met = (docs.select("text").mapInArrow(run, "key long, set_id long, size int")
+    met = (docs.select("text").mapInArrow(run, "key long, set_id long, size int, least int")
                .withColumns({"block": F.min("set_id").over(members), "last": F.max("set_id").over(members)})
-               .filter("block != last").groupBy("block", "set_id").agg(F.max("size").alias("size")))
+               .filter("block != last").groupBy("block", "set_id")
+               .agg(F.max("size").alias("size"), F.max("least").alias("least"), F.count("*").alias("keys"))
+               .withColumn("keys", F.sum("keys").over(Window.partitionBy("set_id"))).filter("keys >= least"))
     weight = F.sum(F.col("size").cast("long")).over(Window.partitionBy("block"))
     return met.select("block", "set_id", F.ceil(weight / TILE_SHINGLES).cast("int").alias("parts"))
 
@@ -184,45 +188,36 @@ def _tiles(blocks: DataFrame) -> DataFrame:
                   .select(F.xxhash64("block", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "set_id"))
 
 
-def _shingles_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(set_id, shingles) for the documents in ``wanted`` (doc_id, text_key)."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, data, offsets in slices(batch.column("text")):
-                sets = [s for s in shingle_sets(data, offsets, words) if len(s)]
-                yield pa.record_batch([pa.array([_set_ids(s) for s in sets], pa.int64()),
-                                       pa.array([s.tobytes() for s in sets], pa.binary())], ["set_id", "shingles"])
-
-    rows = docs.select(F.col("doc_id").cast("long").alias("d"), text_key().alias("t"), "text")
-    return (rows.join(wanted, F.col("d").eqNullSafe(F.col("doc_id")) & (F.col("t") == F.col("text_key")), "left_semi")
-                .select("text").mapInArrow(run, "set_id long, shingles binary"))
+def _row_keys(docs: DataFrame) -> dict[str, Column]:
+    """Never-null columns that tell rows apart by doc_id and text."""
+    return {"k1": F.coalesce(docs["doc_id"].cast("long"), F.lit(-1 << 63)), "k2": F.xxhash64(docs["text"])}
 
 
-def _links(tiles: DataFrame, percent: int) -> DataFrame:
-    """(a, b): set ids of linked pairs, enough of them to connect each group within a tile."""
-    def found(ids: list[int], values: list[bytes]) -> pa.RecordBatch:
-        sets = dict(zip(ids, values))
+def _links(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """(a, b): set ids of linked pairs among the texts of each tile, enough of them to connect
+    all that are connected there. ``texts`` has tile and text."""
+    def found(tile: list[str]) -> list[tuple[int, int]]:
+        sets = {}
+        for _, data, offsets in slices(pa.array(tile, pa.string())):
+            sets |= {_set_ids(s): s for s in shingle_sets(data, offsets, words) if len(s)}
         order = sorted(sets, key=lambda i: (len(sets[i]), i))
-        pairs = []
-        if len(order) > 1:
-            pairs = list(CountTree([np.frombuffer(sets[i], np.uint64) for i in order], percent).links())
-        return pa.record_batch([pa.array([order[i] for i, _ in pairs], pa.int64()),
-                                pa.array([order[j] for _, j in pairs], pa.int64())], ["a", "b"])
+        if len(order) < 2:
+            return []
+        return [(order[i], order[j]) for i, j in CountTree([sets[i] for i in order], percent).links()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, ids, values = None, [], []
+        last, tile, pairs = None, [], []
         for batch in batches:
-            for t, i, v in zip(*(c.to_pylist() for c in batch.columns)):
-                if t != tile:
-                    yield found(ids, values)
-                    tile, ids, values = t, [], []
-                ids.append(i)
-                values.append(v)
-        yield found(ids, values)
+            for number, text in zip(batch.column("tile").to_pylist(), batch.column("text")):
+                if number != last:
+                    pairs += found(tile)
+                    last, tile = number, []
+                tile.append(text.as_py())
+        pairs += found(tile)
+        yield pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*pairs) if pairs else ([], []))], ["a", "b"])
 
-    parts = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (tiles.repartition(parts, "tile").sortWithinPartitions("tile")
-                 .select("tile", "set_id", "shingles").mapInArrow(run, "a long, b long").distinct())
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return texts.repartition(parts, "tile").sortWithinPartitions("tile").mapInArrow(run, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -232,8 +227,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     100 * |A and B| >= percent * |A or B| for their sets of ``words``-word shingles (A-Z
     lower-cased, words split at ASCII white space). Returns, for each row of ``docs``:
     doc_id, n_shingles, component_id (smallest doc_id that links reach, itself included),
-    text_key (hash of the text; null for a null text) and set_group (number of the group; null
-    for a document without words, which links with nothing).
+    set_group (number of the group; null for a document without words, which links with
+    nothing), k1 and k2 (keys of the row, from doc_id and text).
 
     A shorter document has its whole word sequence as one shingle. Repeated rows and equal
     texts are linked. Rows without a doc_id take part; their component_id is null only if no
@@ -241,11 +236,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     profiles = saved(shingle_profiles(docs, words), "shingle-profiles")
     blocks = saved(_blocks(docs, words, percent), "shingle-blocks")
-    first = profiles.filter("set_id is not null").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("first"))
-    wanted = blocks.select("set_id").distinct().join(first, "set_id").select("first.*")
-    tiles = _tiles(blocks).join(_shingles_of(docs, wanted, words), "set_id")
-    groups = components_of_links(saved(_links(tiles, percent), "shingle-links"), "a", "b")
+    # One document stands for all with the same shingles.
+    first = profiles.filter("set_id is not null").groupBy("set_id").agg(F.min(F.struct("k1", "k2")).alias("first"))
+    tiles = _tiles(blocks).join(first, "set_id").select("tile", "first.*")
+    texts = docs.select("text", *[c.alias(k) for k, c in _row_keys(docs).items()]).join(tiles, ["k1", "k2"])
+    links = saved(_links(texts.select("tile", "text"), words, percent), "shingle-links")
+    groups = components_of_links(links, "a", "b")
     sets = (profiles.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
                     .join(groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
                     .withColumn("set_group", F.coalesce("component", "set_id")))
@@ -253,7 +249,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     named = sets.select("set_id", "set_group").join(least, "set_group")
     return (profiles.join(named, "set_id", "left")
                     .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-                            "text_key", "set_group"))
+                            "set_group", "k1", "k2"))
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -261,12 +257,12 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
 
     Documents without words have no duplicates and all stay. Repeated rows count as copies.
     """
-    labels = near_duplicates(docs, words, percent).filter("set_group is not null")
-    kept = labels.groupBy("set_group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("kept"))
-    kept = kept.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_text"))
-    has_word = F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), text_key().alias("key"),
-                       has_word.alias("has_word"))
-    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("key") == F.col("kept_text"))
-    stay = rows.filter("has_word").join(kept, same, "left_semi").dropDuplicates(["id", "key"])
-    return stay.select("row").unionAll(rows.filter("not has_word").select("row")).select("row.*")
+    labels = near_duplicates(docs, words, percent)
+    kept = labels.filter("set_group is not null").groupBy("set_group").agg(F.min(F.struct(F.col("doc_id").isNull(), "k1", "k2")).alias("kept"))
+    kept = kept.select(F.col("kept.k1").alias("k1"), F.col("kept.k2").alias("k2"), F.lit(True).alias("once"))
+    wordless = labels.filter("set_group is null").select("k1", "k2", F.lit(False).alias("once")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), *[c.alias(k) for k, c in _row_keys(docs).items()])
+    rows = rows.join(kept.unionAll(wordless), ["k1", "k2"])
+    # Repeated rows get different numbers only if they have no words.
+    number = F.when(F.col("once"), F.lit(0)).otherwise(F.monotonically_increasing_id())
+    return rows.withColumn("number", number).dropDuplicates(["k1", "k2", "number"]).select("row.*")
