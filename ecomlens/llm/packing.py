@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Words that one Python worker remembers the token ids of.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 # Examples from which the next one for a sequence is chosen.
 POOL = 2048
 # Characters tokenised at once.
@@ -38,16 +38,23 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
         self.mark = self._whole(self.MARK.decode())
+        # After a Latin letter, a full stop or comma at a word's end is a token of its own.
+        self.ends = {c: self._whole(c.decode()) for c in (b".", b",")}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, words: set[bytes]) -> None:
-        joined = (b" " + self.MARK + b" ").join(words).decode()
-        ids = np.frombuffer(self._whole(joined), "<u4")
-        cuts = np.flatnonzero(ids == np.frombuffer(self.mark, "<u4")[0]).tolist()
-        for word, a, b in zip(words, [0, *[c + 1 for c in cuts]], [*cuts, len(ids)]):
-            self.known[word] = ids[a:b].tobytes()
+        ended = {w for w in words if w[-1:] in self.ends and w[-2:-1].isalpha()}
+        stems = {w[:-1] for w in ended}.union(words - ended)
+        stems = [w for w in stems if w not in self.known]
+        if stems:
+            ids = np.frombuffer(self._whole((b" " + self.MARK + b" ").join(stems).decode()), "<u4")
+            cuts = np.flatnonzero(ids == np.frombuffer(self.mark, "<u4")[0]).tolist()
+            for word, a, b in zip(stems, [0, *[c + 1 for c in cuts]], [*cuts, len(ids)]):
+                self.known[word] = ids[a:b].tobytes()
+        for word in ended:
+            self.known[word] = self.known[word[:-1]] + self.ends[word[-1:]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""

@@ -23,7 +23,7 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?+[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 SPANS = "array<struct<kind:int,start:bigint,end:bigint>>"
 TOKENS = "array<struct<start:bigint,end:bigint,value:string,before:string>>"
@@ -93,7 +93,7 @@ def identifier_tokens(text: Column) -> Column:
 
     begin = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("before"), F.array().cast(TOKENS).alias("found"))
     tokens = F.aggregate(F.split(text, r"[\x20\x09-\x0D]"), begin, step, lambda s: s["found"])
-    return F.when(text.rlike(f"[0-9][^\\x20\\x09-\\x0D]*+[0-9]"), tokens).otherwise(F.array().cast(TOKENS))
+    return F.when(text.rlike(r"[0-9][^0-9\x20\x09-\x0D]*+[0-9]"), tokens).otherwise(F.array().cast(TOKENS))
 
 
 def learned_spans(found: DataFrame, rounds: int = 3, least_seeds: int = 5, trust: float = 0.9) -> DataFrame:
@@ -107,7 +107,8 @@ def learned_spans(found: DataFrame, rounds: int = 3, least_seeds: int = 5, trust
     only sums per pattern meet.
     """
     shape = F.regexp_replace(F.regexp_replace("value", "[0-9]+", "9"), r"\p{L}+", "a")
-    kind = F.filter("spans", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))[0]["kind"]
+    kind = F.filter("spans", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
+    kind = F.get(kind, F.lit(0))["kind"]
     tokens = (found.select("text_key", "spans", F.explode("tokens").alias("t")).select("text_key", "spans", "t.*")
                    .select("text_key", "start", "end", "value", F.xxhash64("before", shape).alias("pattern"), kind.alias("kind")))
     tokens = saved(tokens, "identifier-tokens")
