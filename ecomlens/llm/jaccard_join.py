@@ -30,6 +30,8 @@ SIZE_STEP = 1.25
 TILE_SHINGLES = 2_000_000
 # Points in a leaf of the R-tree.
 LEAF = 32
+# Fewest and most groups of the counts that are kept for a document; longer ones have more.
+FEWEST_GROUPS, MOST_GROUPS = 128, 4096
 
 
 def size_ranges(size: int, percent: int) -> list[tuple[int, int, int]]:
@@ -71,17 +73,29 @@ def block_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     return np.concatenate(keys), min(shared, default=0)
 
 
+def group_number(size: int) -> int:
+    """Groups for a set of ``size``: a power of two, about one for every six shingles."""
+    return min(MOST_GROUPS, max(FEWEST_GROUPS, 1 << (size // 6).bit_length()))
+
+
+def folded(counts: np.ndarray, groups: int) -> np.ndarray:
+    """The counts for fewer groups; both numbers are powers of two."""
+    return counts.reshape(-1, groups).sum(0, dtype=np.int32)
+
+
+def group_counts(shingles: np.ndarray, groups: int) -> np.ndarray:
+    """How many of the shingles fall into each of ``groups`` groups."""
+    return np.bincount(((shingles >> np.uint64(20)) % np.uint64(groups)).astype(np.int64), minlength=groups).astype(np.int32)
+
+
 class CountTree:
-    """A packed two-level R-tree over the group counts of sets, ordered by size."""
-
-    def __init__(self, sets: list[np.ndarray], percent: int):
-        self.sets, self.percent = sets, percent
-        self.sizes = np.array([len(s) for s in sets], np.int64)
-        self.groups = int(min(2048, max(64, self.sizes.max() // 2)))
-        self.points = np.stack([np.bincount((s >> np.uint64(20)) % np.uint64(self.groups), minlength=self.groups)
-                                for s in sets]).astype(np.int32)
-        first = np.arange(0, len(sets), LEAF)
-        self.corners = np.maximum.reduceat(self.points, first)
+    """A packed two-level R-tree over the group counts of sets, which are given by rising size."""
+
+    def __init__(self, points: np.ndarray, percent: int):
+        self.points, self.percent = points, percent
+        self.sizes = points.sum(1, dtype=np.int64)
+        first = np.arange(0, len(points), LEAF)
+        self.corners = np.maximum.reduceat(points, first)
         self.smallest = self.sizes[first]
 
     def needed(self, a: int, b: np.ndarray) -> np.ndarray:
@@ -100,16 +114,25 @@ class CountTree:
         bound = np.minimum(self.points[found], self.points[i]).sum(1)
         return found[bound >= self.needed(self.sizes[i], self.sizes[found])]
 
-    def links(self) -> Iterator[tuple[int, int]]:
+    def paired(self) -> np.ndarray:
+        """Whether each set has a partner that the bound lets through."""
+        found, labels = np.zeros(len(self.points), bool), np.arange(len(self.points))
+        for i in range(1, len(self.points)):
+            partners = self.candidates(i, labels)
+            found[partners] = True
+            found[i] |= len(partners) > 0
+        return found
+
+    def links(self, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
         """Linked pairs that connect all sets of each connected group; ends of a chain of
         links are not paired again."""
-        labels = np.arange(len(self.sets))
-        for i in range(1, len(self.sets)):
+        labels = np.arange(len(sets))
+        for i in range(1, len(sets)):
             for j in self.candidates(i, labels).tolist():
                 if labels[i] == labels[j]:
                     continue
-                both = overlap(self.sets[i], self.sets[j])
-                if 100 * both >= self.percent * (self.sizes[i] + self.sizes[j] - both):
+                both = overlap(sets[i], sets[j])
+                if 100 * both >= self.percent * (len(sets[i]) + len(sets[j]) - both):
                     labels[labels == labels[j]] = labels[i]
                     yield i, j
 
@@ -127,19 +150,21 @@ def _set_ids(shingles: np.ndarray) -> int:
 
 
 def shingle_profiles(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, k1, k2, n_shingles, set_id) per row of ``docs``; no set_id without words."""
+    """(doc_id, k1, k2, n_shingles, set_id, counts) per row of ``docs``; no set_id without words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids = [], []
+            sizes, ids, counts = [], [], []
             for _, data, offsets in slices(batch.column("text")):
                 for s in shingle_sets(data, offsets, words):
                     sizes.append(len(s))
                     ids.append(_set_ids(s) if len(s) else None)
+                    counts.append(group_counts(s, group_number(len(s))).tobytes())
             yield pa.record_batch([*[batch.column(c) for c in ("doc_id", "k1", "k2")], pa.array(sizes, pa.int64()),
-                                   pa.array(ids, pa.int64())], ["doc_id", "k1", "k2", "n_shingles", "set_id"])
+                                   pa.array(ids, pa.int64()), pa.array(counts, pa.binary())],
+                                  ["doc_id", "k1", "k2", "n_shingles", "set_id", "counts"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *[c.alias(k) for k, c in _row_keys(docs).items()])
-    return rows.mapInArrow(run, "doc_id long, k1 long, k2 long, n_shingles long, set_id long")
+    return rows.mapInArrow(run, "doc_id long, k1 long, k2 long, n_shingles long, set_id long, counts binary")
 
 
 def _blocks(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -188,6 +213,36 @@ def _tiles(blocks: DataFrame) -> DataFrame:
                   .select(F.xxhash64("block", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "set_id"))
 
 
+def _paired(tiles: DataFrame, percent: int) -> DataFrame:
+    """Rows (tile, k1, k2) of ``tiles`` whose counts allow a partner in the same tile."""
+    def found(tile: int, rows: list[tuple]) -> list[tuple[int, int, int]]:
+        rows = [(np.frombuffer(counts, np.int32), k1, k2) for counts, k1, k2 in set(rows)]
+        if len(rows) < 2:
+            return []
+        rows.sort(key=lambda r: int(r[0].sum()))
+        groups = min(len(r[0]) for r in rows)
+        keep = CountTree(np.stack([folded(r[0], groups) for r in rows]), percent).paired()
+        return [(tile, k1, k2) for (_, k1, k2), kept in zip(rows, keep) if kept]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, rows = None, []
+        for batch in batches:
+            out = []
+            for number, *row in zip(*(batch.column(c).to_pylist() for c in ("tile", "counts", "k1", "k2"))):
+                if number != last:
+                    out += found(last, rows)
+                    last, rows = number, []
+                rows.append(tuple(row))
+            yield as_batch(out)
+        yield as_batch(found(last, rows))
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else ([], [], []))], ["tile", "k1", "k2"])
+
+    parts = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tiles.repartition(parts, "tile").sortWithinPartitions("tile").mapInArrow(run, "tile long, k1 long, k2 long")
+
+
 def _row_keys(docs: DataFrame) -> dict[str, Column]:
     """Never-null columns that tell rows apart by doc_id and text."""
     return {"k1": F.coalesce(docs["doc_id"].cast("long"), F.lit(-1 << 63)), "k2": F.xxhash64(docs["text"])}
@@ -203,7 +258,9 @@ def _links(texts: DataFrame, words: int, percent: int) -> DataFrame:
         order = sorted(sets, key=lambda i: (len(sets[i]), i))
         if len(order) < 2:
             return []
-        return [(order[i], order[j]) for i, j in CountTree([sets[i] for i in order], percent).links()]
+        ordered = [sets[i] for i in order]
+        points = np.stack([group_counts(s, group_number(len(ordered[-1]))) for s in ordered])
+        return [(order[i], order[j]) for i, j in CountTree(points, percent).links(ordered)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, tile, pairs = None, [], []
@@ -237,8 +294,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     profiles = saved(shingle_profiles(docs, words), "shingle-profiles")
     blocks = saved(_blocks(docs, words, percent), "shingle-blocks")
     # One document stands for all with the same shingles.
-    first = profiles.filter("set_id is not null").groupBy("set_id").agg(F.min(F.struct("k1", "k2")).alias("first"))
-    tiles = _tiles(blocks).join(first, "set_id").select("tile", "first.*")
+    first = profiles.filter("set_id is not null").groupBy("set_id").agg(F.min(F.struct("k1", "k2", "counts")).alias("first"))
+    tiles = saved(_paired(_tiles(blocks).join(first, "set_id").select("tile", "first.*"), percent), "shingle-tiles")
     texts = docs.select("text", *[c.alias(k) for k, c in _row_keys(docs).items()]).join(tiles, ["k1", "k2"])
     links = saved(_links(texts.select("tile", "text"), words, percent), "shingle-links")
     groups = components_of_links(links, "a", "b")
