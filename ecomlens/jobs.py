@@ -299,8 +299,8 @@ def daily_revenue_forecast(spark, tables_dir, start=None, end=None, horizon=7, h
 # ----------------------------------------------------------------- daily rebuild
 
 def daily_rebuild_all(spark, tables_dir, output_root=None, starts=None, end=None):
-    """Rebuild and replace every stored report; ``starts`` defaults to all history (pass
-    ``rebuild.SITE_STARTS`` for one site's configured windows). Tables go under
+    """Rebuild and replace every stored report; ``starts`` maps reports to their first
+    shard day (default: all history). Tables go under
     ``output_root`` (default: ``reports`` under the cluster's shared folder)."""
     root = output_root or f"{shared_dir(spark)}/reports"
     return rebuild.rebuild_all(spark, tables_dir, root, starts, end)

@@ -110,7 +110,10 @@ def apply_daily_kpis_batch(spark: SparkSession, batch: DataFrame, root: str,
 
 
 def read_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
-    df = spark.read.parquet(f"{root}/table")
+    counts = ["total_users", "sessions", "users_with_add_to_cart", "users_with_view_cart", "users_with_begin_CheckOut",
+              "users_with_transaction"]
+    # The stated schema also reads a table that no batch has given a row yet.
+    df = spark.read.schema(", ".join([f"{c} bigint" for c in counts] + ["event_date date"])).parquet(f"{root}/table")
     return df.select("event_date", "total_users", "sessions", "users_with_add_to_cart", "users_with_view_cart",
                      "users_with_begin_CheckOut", "users_with_transaction")
 

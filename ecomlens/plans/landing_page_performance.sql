@@ -4,13 +4,14 @@ WITH e AS (
          list_filter(event_params, lambda p: p.key = 'ga_session_id')[1].value.int_value AS sid,
          event_name, event_timestamp AS ts,
          try_strptime(event_date, '%Y%m%d')::DATE AS date,
-         regexp_extract(list_filter(event_params, lambda p: p.key = 'page_location')[1].value.string_value, '^[^?#]*') AS base,
+         list_filter(event_params, lambda p: p.key = 'page_location')[1].value.string_value AS url,
+         regexp_extract(url, '^[^?#]*') AS base,
          ecommerce.transaction_id IS NOT NULL AND ecommerce.transaction_id <> '(not set)' AS txn
   FROM ga_events
 ),
 s AS (
   SELECT u, sid,
-         count(*) FILTER (WHERE event_name = 'page_view') AS page_views,
+         count(DISTINCT {'t': ts, 'u': url}) FILTER (WHERE event_name = 'page_view') AS page_views,
          bool_or(event_name = 'add_to_cart') AS cart,
          bool_or(txn) AS buy
   FROM e WHERE u IS NOT NULL AND sid IS NOT NULL GROUP BY u, sid

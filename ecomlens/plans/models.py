@@ -49,6 +49,7 @@ def session_features(ev: DataFrame) -> DataFrame:
                  F.count_if(clean).cast("double").alias("n_events"),
                  ((F.max(F.when(clean, F.col("event_timestamp"))) - F.min(F.when(clean, F.col("event_timestamp"))))
                   / F.lit(1e6)).alias("duration_s"),
+                 F.pmod(F.floor(F.min(F.when(clean, F.col("event_timestamp"))) / 3_600_000_000), F.lit(24)).cast("double").alias("start_hour"),
                  F.count_distinct(F.when(clean, url)).cast("double").alias("n_pages"),
                  F.sum(F.when(clean, param_int("engagement_time_msec"))).cast("double").alias("engagement_ms"),
                  F.max(F.when(clean, param_int("ga_session_number"))).cast("double").alias("session_number"),
@@ -56,7 +57,6 @@ def session_features(ev: DataFrame) -> DataFrame:
                  F.max(F.when(clean, param_str("market_id"))).alias("market_id"),
                  F.max(F.when(clean, F.col("device.category"))).alias("device_category"))
             .withColumn("start_date", event_day(F.col("_first.event_date")))
-            .withColumn("start_hour", F.hour(F.timestamp_micros(F.col("_first.event_timestamp"))).cast("double"))
             .drop("_first")
             .fillna(0.0))
 

@@ -17,26 +17,6 @@ from pyspark.sql import functions as F
 from ecomlens.plans import errors, funnels, items, kpis, pages
 from ecomlens.sources import Tables, publish_view, replace_table
 
-# Start dates of one site's reporting windows, by stored report.
-SITE_STARTS = {
-    "daily_kpis": "2025-01-01",
-    "search_user_kpis": "2025-01-01",
-    "pdp_funnel": "2025-01-01",
-    "pcp_funnel": "2025-01-01",
-    "catalog_funnel": "2025-01-01",
-    "market_purchase_funnel": "2025-04-01",
-    "segment_funnel": "2025-02-01",
-    "revenue_per_user": "2025-03-01",
-    "checkout_errors": "2025-09-15",
-    "error_recovery": "2025-05-01",
-    "cart_adds_by_page": "2025-08-05",
-    "item_cart_volume": "2025-05-01",
-    "item_cart_source_sessions": "2025-08-05",
-    "item_totals": "2025-08-05",
-    "page_performance": "2025-12-01",
-    "page_performance_by_sku_param": "2025-12-01",
-}
-
 
 def _stored_reports(tables: Tables) -> dict[str, Callable[[DataFrame], DataFrame]]:
     return {

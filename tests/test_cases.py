@@ -360,3 +360,16 @@ def test_login_conversion_splits_users_by_same_day_login(spark):
     ])
     got = {(r.date, r.login_segment): (r.users, r.purchasing_users) for r in devices.login_conversion(ev).collect()}
     assert got == {(DAY, "Logged In"): (2, 1), (DAY, "Not Logged In"): (1, 0), (nxt, "Not Logged In"): (1, 1)}
+
+
+def test_a_page_view_delivered_twice_still_bounces(spark):
+    from ecomlens.plans import landing
+    view = event("page_view", url=f"https://{HOST}/a", ts=5)
+    row = landing.landing_page_performance(frame(spark, [view, view])).first()
+    assert (row.sessions, row.bounced_sessions) == (1, 1)
+
+
+def test_first_kpi_batch_without_rows_on_the_host(spark, scratch_dir):
+    from ecomlens.plans import incremental
+    batch = frame(spark, [event("page_view")])
+    assert incremental.apply_daily_kpis_batch(spark, batch, scratch_dir, "elsewhere.example.com").count() == 0

@@ -41,8 +41,7 @@ def test_features_never_read_outcome_events(spark, data_root):
     same = {(r.user_pseudo_id, r.ga_session_id): r for r in b}
     for r in a:
         if (r.user_pseudo_id, r.ga_session_id) in same:
-            assert r.asDict() == {**same[(r.user_pseudo_id, r.ga_session_id)].asDict(), "start_date": r.start_date,
-                                  "start_hour": r.start_hour}
+            assert r.asDict() == {**same[(r.user_pseudo_id, r.ga_session_id)].asDict(), "start_date": r.start_date}
 
 
 @pytest.mark.parametrize("cutoff", [dt.date(2024, 10, 10), dt.date(2024, 10, 17), dt.date(2024, 10, 24)])
