@@ -1,20 +1,18 @@
 """Reusable DataFrame -> DataFrame building blocks shared by the reports."""
 
 from ecomlens.operators.items import item_rows, ITEM_FIELDS
-from ecomlens.operators.joins import broadcast_if_small, null_safe_join
-from ecomlens.operators.taxonomy import brand_column, classify_urls, page_type_column, slug_column
-from ecomlens.operators.rollups import fill_within, expand_segments, normalize_rollup, with_rates
+from ecomlens.operators.joins import null_safe_join
+from ecomlens.operators.taxonomy import classify_urls, page_type_column, slug_column, with_brand
+from ecomlens.operators.rollups import expand_segments, normalize_rollup, with_rates
 
 __all__ = [
     "item_rows",
     "ITEM_FIELDS",
-    "broadcast_if_small",
     "null_safe_join",
-    "brand_column",
     "classify_urls",
     "page_type_column",
     "slug_column",
-    "fill_within",
+    "with_brand",
     "expand_segments",
     "normalize_rollup",
     "with_rates",

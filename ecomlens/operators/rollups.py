@@ -1,24 +1,10 @@
-"""Roll-up helpers: group maxima spread back to rows, segment expansion, key cleaning."""
+"""Roll-up helpers: segment expansion, key cleaning."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ecomlens.operators.joins import null_safe_join
-
-
-def fill_within(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """Replace each of ``cols`` by its maximum over rows with equal ``keys`` (NULLs equal).
-
-    Computed as a grouped aggregate joined back on the keys rather than as a window:
-    the aggregate combines map-side, and a hot key (e.g. all rows without a user) is a
-    skewed join partition that adaptive execution can split, whereas a window
-    partition cannot be split.
-    """
-    maxima = df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in cols])
-    return null_safe_join(df.drop(*cols), maxima, keys, "left")
-
 
 def expand_segments(df: DataFrame, segments: dict[str, Column | str], out_col: str = "Segment") -> DataFrame:
     """One row per segment whose flag is true; flags are dropped afterwards."""

@@ -55,11 +55,13 @@ def error_state(ev: DataFrame, error_id: str = CHECKOUT_ERROR, keep_all: bool =
     ``first`` is the smallest (timestamp, event day, market) among the user's error
     events, so ties go to the earliest day, then the smallest market with NULL first.
     ``last_purchase_ts`` is the latest timestamp of a purchase event. Both are plain
-    aggregates, so a very active user is combined map-side. With ``keep_all`` users
-    without an error stay (their purchases matter when state is merged incrementally).
+    aggregates, so a very active user is combined map-side. Only errors and purchases are
+    grouped. With ``keep_all`` buyers without an error stay (their purchases matter when
+    state is merged incrementally).
     """
     is_error = has_param_string("error_id", error_id)
-    state = (ev.select("user_pseudo_id",
+    state = (ev.filter(is_error | (F.col("event_name") == "purchase"))
+              .select("user_pseudo_id",
                       F.when(is_error, F.struct(F.col("event_timestamp").alias("ts"),
                                                 F.col("event_date"),
                                                 param_str("market_id").alias("market_id"))).alias("err"),

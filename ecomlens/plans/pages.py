@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ecomlens.functions import base_url, event_day, param_int, param_str, session_key
-from ecomlens.operators import broadcast_if_small, classify_urls, item_rows, null_safe_join
-from ecomlens.operators.taxonomy import NON_CATEGORY_PAGE, OTHER, OTHER_CATEGORY, brand_column, slug_column
+from ecomlens.operators import classify_urls, item_rows, null_safe_join
+from ecomlens.operators.taxonomy import NON_CATEGORY_PAGE, OTHER, OTHER_CATEGORY, slug_column, with_brand
 
 _PAGE_EVENTS = ["page_view", "screen_view"]
 _ENRICH_EVENTS = ["page_view", "screen_view", "view_item", "add_to_cart"]
@@ -126,19 +126,16 @@ def _page_counts(rows: DataFrame, ev: DataFrame, dims: list[str]) -> DataFrame:
 def brand_daily_performance(ev: DataFrame, brand_rules: DataFrame) -> DataFrame:
     """Per day and brand of the viewed page: page views, sessions and cart sessions.
 
-    The brand is evaluated on every page row by one CASE of the ordered rules, which
-    costs no shuffle; a NULL URL has a NULL brand.
+    Each distinct URL is matched with the rules once; a NULL URL has a NULL brand.
     """
-    rows = _page_rows(ev).withColumn("PDP_Brand", brand_column(brand_rules, F.col("url")))
-    return _page_counts(rows, ev, ["PDP_Brand"])
+    return _page_counts(with_brand(_page_rows(ev), "url", brand_rules), ev, ["PDP_Brand"])
 
 
-def category_daily_performance(ev: DataFrame, category_slugs: DataFrame, max_lookup_rows: int = 100_000) -> DataFrame:
+def category_daily_performance(ev: DataFrame, category_slugs: DataFrame) -> DataFrame:
     """Per day, division and category label of the viewed page: page views, sessions
-    and cart sessions. The slug lookup is broadcast after its size is checked."""
-    lookup = broadcast_if_small(
-        category_slugs.select(F.col("slug").alias("_slug"), F.col("category_label").alias("_label"),
-                              F.col("master_category").alias("_master")), max_lookup_rows)
+    and cart sessions."""
+    lookup = category_slugs.select(F.col("slug").alias("_slug"), F.col("category_label").alias("_label"),
+                                   F.col("master_category").alias("_master"))
     rows = _page_rows(ev).withColumn("_slug_key", slug_column(F.col("url")))
     rows = rows.join(lookup, rows["_slug_key"] == lookup["_slug"], "left")
     in_cat = F.coalesce(F.col("url").contains("/categories/"), F.lit(False))

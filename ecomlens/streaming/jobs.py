@@ -139,16 +139,18 @@ def error_recovery_stream(spark: SparkSession, source: str, checkpoint: str, out
                           error_id: str = CHECKOUT_ERROR, trigger: dict | None = None) -> StreamingQuery:
     """Keep checkout-error cohorts and their recovery current.
 
-    A streaming aggregate per user holds the first error (earliest time, then day, then
+    A streaming aggregate per user with an error or a purchase holds the first error (earliest time, then day, then
     market) and the last purchase time. Updated users are merged into a per-user table
     at ``output``/users, bucketed by a hash of the user so only touched buckets are
     rewritten; the cohort table at ``output``/cohorts is rebuilt from it.
     """
     ev = read_events_stream(spark, source)
-    err = F.when(has_param_string("error_id", error_id),
+    is_error = has_param_string("error_id", error_id)
+    err = F.when(is_error,
                  F.struct(F.col("event_timestamp").alias("ts"), F.col("event_date"),
                           param_str("market_id").alias("market_id")))
-    agg = (ev.select("user_pseudo_id", err.alias("err"),
+    agg = (ev.filter(is_error | (F.col("event_name") == "purchase"))
+             .select("user_pseudo_id", err.alias("err"),
                      F.when(F.col("event_name") == "purchase", F.col("event_timestamp")).alias("purchase_ts"))
              .groupBy("user_pseudo_id")
              .agg(F.min("err").alias("first"), F.max("purchase_ts").alias("last_purchase_ts")))
@@ -157,7 +159,8 @@ def error_recovery_stream(spark: SparkSession, source: str, checkpoint: str, out
     def publish(batch: DataFrame, _batch_id: int) -> None:
         changed = batch.withColumn("bucket", F.pmod(F.xxhash64("user_pseudo_id"), F.lit(USER_BUCKETS)))
         _upsert_days(spark, changed, users, ["user_pseudo_id"], "bucket")
-        state = spark.read.parquet(users)
+        # The stated schema also reads a table that no batch has given a row yet.
+        state = spark.read.schema(changed.schema).parquet(users)
         replace_table(cohorts_from_state(state), f"{output}/cohorts")
 
     return _start(agg, "update", checkpoint, publish, trigger)

@@ -373,3 +373,43 @@ def test_first_kpi_batch_without_rows_on_the_host(spark, scratch_dir):
     from ecomlens.plans import incremental
     batch = frame(spark, [event("page_view")])
     assert incremental.apply_daily_kpis_batch(spark, batch, scratch_dir, "elsewhere.example.com").count() == 0
+
+
+def test_brand_rules_of_any_number_match_token_prefixes(spark):
+    from ecomlens.operators import with_brand
+
+    h = f"https://{HOST}/categories"
+    cases = {f"{h}/tools/Acme/9": "Slash", f"{h}//b12x": "B12", f"{h}/b12": None, f"{h}/tools/x/B7/": "B7",
+             f"{h}/tools/none": "Non-Brand", "/x/b7": None, None: None}
+    rules = spark.createDataFrame([(i + 10, f"b{i}", f"B{i}") for i in range(12_000) if i in (7, 12) or i > 12] +
+                                  [(1, "acme/9", "Slash"), (2, "ACME", "Acme"), (3, None, "No token")],
+                                  "rule_order bigint, token string, brand string")
+    urls = spark.createDataFrame([(u,) for u in cases] * 2, "u string")
+    got = with_brand(urls, "u", rules).collect()
+    assert len(got) == 2 * len(cases) and {r.u: r.PDP_Brand for r in got} == cases
+
+
+def test_recovery_state_holds_only_errors_and_purchases(spark, scratch_dir):
+    from ecomlens.plans import incremental
+
+    nxt = DAY + dt.timedelta(days=1)
+    first = frame(spark, [event("page_view"), event("scroll", user="u2")])
+    assert incremental.apply_error_recovery_batch(spark, first, scratch_dir).count() == 0
+    second = frame(spark, [event("site_error", day=nxt, ts=5, params=[param("error_id", s="checkout")]), event("purchase", day=nxt, ts=6),
+                           event("page_view", day=nxt, user="u3")])
+    assert rows(incremental.apply_error_recovery_batch(spark, second, scratch_dir), "total_users_with_error", "recovered_users") == [(1, 1)]
+    assert spark.read.parquet(f"{scratch_dir}/state/version=2").count() == 1
+
+
+def test_segment_funnel_counts_sessions_in_every_segment_they_visit(spark):
+    ev = frame(spark, [
+        # u1 views a product and adds it on the cart page; u3 views it and begins checkout.
+        event("page_view", url=PDP), event("view_item", url=PDP, items=[item()]), event("add_to_cart", url=f"https://{HOST}/cart/"),
+        event("page_view", user="u3", url=PDP), event("view_item", user="u3", url=PDP, items=[item()]), event("begin_checkout", user="u3"),
+        event("purchase", user="u2", txn="(not set)"),  # no usable transaction id
+        event("page_view", user="u4", url=PDP, host="elsewhere.example.com"),
+    ])
+    got = {(r.item_sku, r.product_class, r.Segment): (r.total_users, r.sessions, r.atc_users, r.checkout_users, r.purchase_users)
+           for r in funnels.segment_funnel(ev).collect()}
+    assert got == {("A", "Cat", "1. Overall"): (2, 2, 1, 1, 0), ("A", "Cat", "4. Product"): (2, 2, 1, 1, 0),
+                   ("A", "Cat", "5. Cart"): (1, 1, 1, 0, 0), ("(not set)", "(not set)", "1. Overall"): (1, 1, 0, 0, 0)}
