@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ecomlens.plans import (approx, audience, devices, errors, flat, funnels, graphs, items, kpis, landing, models,
-                            pages, quality, rebuild, rollups, search)
+                            pages, quality, rebuild, rollups, search, timing)
 from ecomlens.plans.kpis import DEFAULT_HOST
 from ecomlens.sources import Tables, shared_dir
 from ecomlens.sources.tables import DateLike
@@ -55,6 +55,10 @@ def login_conversion(spark, tables_dir, start=None, end=None):
     return devices.login_conversion(_ev(spark, tables_dir, start, end))
 
 
+def checkout_step_timing(spark, tables_dir, start=None, end=None):
+    return timing.checkout_step_timing(_ev(spark, tables_dir, start, end))
+
+
 def pdp_funnel(spark, tables_dir, start=None, end=None, host=DEFAULT_HOST):
     return funnels.pdp_funnel(_ev(spark, tables_dir, start, end), host)
 

@@ -413,3 +413,22 @@ def test_segment_funnel_counts_sessions_in_every_segment_they_visit(spark):
            for r in funnels.segment_funnel(ev).collect()}
     assert got == {("A", "Cat", "1. Overall"): (2, 2, 1, 1, 0), ("A", "Cat", "4. Product"): (2, 2, 1, 1, 0),
                    ("A", "Cat", "5. Cart"): (1, 1, 1, 0, 0), ("(not set)", "(not set)", "1. Overall"): (1, 1, 0, 0, 0)}
+
+
+def test_checkout_steps_are_timed_from_the_first_begin(spark):
+    from ecomlens.plans import timing
+
+    nxt, second = DAY + dt.timedelta(days=1), 1_000_000
+    begin = event("begin_checkout", ts=10 * second, market=" us\t")
+    ev = frame(spark, [
+        begin, begin, event("begin_checkout", ts=30 * second),                         # a repeated row and a later start
+        event("add_shipping_info", ts=5 * second), event("add_shipping_info", ts=10 * second),  # not later than the start
+        event("purchase", ts=14 * second, day=nxt), event("purchase", ts=90 * second),  # past midnight; only the first counts
+        event("begin_checkout", sid=101), event("purchase", sid=101, ts=second // 2),
+        event("begin_checkout", sid=102, market=None), event("purchase", sid=103),      # no step; no start
+        event("begin_checkout", user=None),
+    ])
+    got = {(r.market_id, r.step): (r.date, r.checkout_sessions, r.step_sessions, r.median_seconds, r.p90_seconds and round(r.p90_seconds, 6))
+           for r in timing.checkout_step_timing(ev).collect()}
+    assert got == {("US", "purchase"): (DAY, 2, 2, 2.25, 3.65), **{(m, s): (DAY, n, 0, None, None) for m, n in (("US", 2), (None, 1))
+                   for s in timing.STEPS if (m, s) != ("US", "purchase")}}
