@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ REMEMBERED_WORDS = 1_000_000
 # Examples from which the next one for a sequence is chosen.
 POOL = 2048
 # Characters tokenised at once.
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 22
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -25,7 +26,7 @@ class WordTokenizer:
     """Token ids of texts for a vocabulary that tokenises words one by one.
 
     Works for a tokenizer file whose tokens never cross white space. The ids of each word are
-    remembered, so a text costs one look-up per word; unknown words go to the tokenizer
+    remembered, so texts cost one look-up per distinct word; unknown words go to the tokenizer
     together, parted by a control character that is a token of its own.
     """
 
@@ -42,39 +43,45 @@ class WordTokenizer:
         self.ends = {c: self._whole(c.decode()) for c in (b".", b",")}
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _learn(self, words: set[bytes]) -> None:
         ended = {w for w in words if w[-1:] in self.ends and w[-2:-1].isalpha()}
         stems = {w[:-1] for w in ended}.union(words - ended)
         stems = [w for w in stems if w not in self.known]
         if stems:
-            ids = np.frombuffer(self._whole((b" " + self.MARK + b" ").join(stems).decode()), "<u4")
-            cuts = np.flatnonzero(ids == np.frombuffer(self.mark, "<u4")[0]).tolist()
-            for word, a, b in zip(stems, [0, *[c + 1 for c in cuts]], [*cuts, len(ids)]):
-                self.known[word] = ids[a:b].tobytes()
+            ids = self._whole((b" " + self.MARK + b" ").join(stems).decode())
+            cuts = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.mark, "<u4")[0])).tolist()
+            self.known.update((word, ids[a:b]) for word, a, b in zip(stems, [0, *[c + 4 for c in cuts]], [*cuts, len(ids)]))
         for word in ended:
             self.known[word] = self.known[word[:-1]] + self.ends[word[-1:]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        split, missing = [], set()
-        for text in texts:
+        plain, whole = [], {}
+        for k, text in enumerate(texts):
             data = text.encode("utf-8", "replace")
             if self.MARK in data or b"<|" in data:  # parting marks or special tokens in the text itself
-                split.append(None)
-                continue
+                whole[k] = self._whole(text)
+                data = b""
             # Lower-casing first is safe unless an accent that stands alone could join its letter.
-            words = (data if b"\xcc" in data else data.lower()).split()
-            split.append(words)
-            missing.update(words)
+            plain.append(data if b"\xcc" in data else data.lower())
+        words = pc.ascii_split_whitespace(pa.array(plain, pa.large_string()))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        missing = {w for w in missing if w not in self.known}
+        found = [self.known.get(w) for w in distinct]
+        missing = [k for k, ids in enumerate(found) if ids is None]
         if missing:
-            self._learn(missing)
-        known = self.known
-        return [self._whole(t) if w is None else b"".join([known[x] for x in w]) for t, w in zip(texts, split)]
+            self._learn({distinct[k] for k in missing})
+            for k in missing:
+                found[k] = self.known[distinct[k]]
+        ids = pa.array(found, pa.large_binary()).take(coded.indices)
+        # The ids of all words lie one after another; each text is a stretch of them.
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy())])[words.offsets.to_numpy()].tolist()
+        joined = ids.buffers()[2].to_pybytes() if ends[-1] else b""
+        return [whole[k] if k in whole else joined[a:b] for k, (a, b) in enumerate(zip(ends, ends[1:]))]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
