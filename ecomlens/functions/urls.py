@@ -27,9 +27,14 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def trim_pattern() -> str:
+    """Java pattern of the white space that :func:`trim_space` strips."""
+    return "^" + _WS + "+|" + _WS + r"+\z"
+
+
 def trim_space(col: Column | str) -> Column:
     """Strip leading and trailing Unicode white space (spaces, tabs, no-break spaces)."""
-    return F.regexp_replace(_c(col), "^" + _WS + "+|" + _WS + r"+\z", "")
+    return F.regexp_replace(_c(col), trim_pattern(), "")
 
 
 def base_url(col: Column | str) -> Column:

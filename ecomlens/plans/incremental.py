@@ -19,25 +19,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ecomlens.functions import param_int, param_str, valid_transaction
 from ecomlens.plans.errors import CHECKOUT_ERROR, cohorts_from_state, error_state
 from ecomlens.plans.kpis import DEFAULT_HOST, daily_kpis
-from ecomlens.sources.sinks import overwrite_days, replace_table, shared_dir
-
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    try:
-        r = spark.read
-        if schema is not None:
-            r = r.schema(schema)
-        df = r.parquet(path)
-        return df if df.columns else None
-    except AnalysisException:
-        return None
+from ecomlens.sources.sinks import overwrite_days, read_or_none, replace_table, shared_dir
 
 
 class ShardLedger:
@@ -49,7 +37,7 @@ class ShardLedger:
         self.path = f"{self.root}/_ledger"
 
     def entries(self) -> DataFrame | None:
-        df = _read_or_none(self.spark, self.path)
+        df = read_or_none(self.spark, self.path)
         if df is None:
             return None
         return df.select(F.col("shard_date").cast("date"), F.col("version").cast("int"))

@@ -22,18 +22,22 @@ _STEP_NAMES = {
 }
 
 
-def _session_days(ev: DataFrame, host: str | None) -> DataFrame:
-    """One row per (shard day, user, session key) on ``host`` with step flags."""
+def _host_rows(ev: DataFrame, host: str | None) -> DataFrame:
+    """Day, user, session key and step flags of each event on ``host``."""
     e = ev if host is None else ev.filter(F.col("device.web_info.hostname") == F.lit(host))
     name = F.col("event_name")
-    return (e.select(
-                F.col("shard_date").alias("event_date"),
-                F.col("user_pseudo_id").alias("user"),
-                session_key().alias("S"),
-                *[(name == F.lit(n)).alias(flag) for flag, n in _STEP_NAMES.items()],
-                valid_transaction().isNotNull().alias("txn"),
-                (name == F.lit("view_search_results")).alias("search"))
-             .groupBy("event_date", "user", "S")
+    return e.select(
+        F.col("shard_date").alias("event_date"),
+        F.col("user_pseudo_id").alias("user"),
+        session_key().alias("S"),
+        *[(name == F.lit(n)).alias(flag) for flag, n in _STEP_NAMES.items()],
+        valid_transaction().isNotNull().alias("txn"),
+        (name == F.lit("view_search_results")).alias("search"))
+
+
+def _session_days(ev: DataFrame, host: str | None) -> DataFrame:
+    """One row per (shard day, user, session key) on ``host`` with step flags."""
+    return (_host_rows(ev, host).groupBy("event_date", "user", "S")
              .agg(*[F.bool_or(c).alias(c) for c in [*_STEP_NAMES, "txn", "search"]]))
 
 
@@ -64,8 +68,9 @@ def daily_kpis(ev: DataFrame, host: str | None = DEFAULT_HOST) -> DataFrame:
 
 def approx_daily_kpis(ev: DataFrame, host: str | None = DEFAULT_HOST, rsd: float = 0.015) -> DataFrame:
     """:func:`daily_kpis` with HyperLogLog++ distinct counts (relative standard error
-    ``rsd``), for dashboards over long ranges. Day rows are exact."""
-    return _count_kpis(_session_days(ev, host), "users_with_begin_CheckOut", approx_rsd=rsd)
+    ``rsd``), for dashboards over long ranges. Day rows are exact. Each task sketches the
+    events it reads, so only sketches are shuffled."""
+    return _count_kpis(_host_rows(ev, host), "users_with_begin_CheckOut", approx_rsd=rsd)
 
 
 def search_user_kpis(ev: DataFrame, host: str | None = DEFAULT_HOST) -> DataFrame:

@@ -11,34 +11,25 @@ from ecomlens.functions import event_day, has_repeated_key, param_double, param_
 def event_quality_checks(ev: DataFrame) -> DataFrame:
     """Per shard: rows, duplicate rows and rows breaking the export's expectations.
 
-    Duplicates are found by grouping on every column (NULLs equal), which combines
-    identical rows map-side before the shuffle; the other checks are row predicates
-    summed in the same pass.
+    Duplicates are rows that equal an earlier one in every column (NULLs equal). Only a hash
+    of each row is shuffled to find them; whole rows are compared where a hash repeats.
     """
-    sid = param_int("ga_session_id")
-    flags = ev.select(
-        *ev.columns,
-        F.col("user_pseudo_id").isNull().alias("_null_user"),
-        sid.isNull().alias("_missing_session"),
-        has_repeated_key().alias("_repeated"),
-        F.coalesce(F.col("shard_date") > event_day(), F.lit(False)).alias("_late"),
-        (param_double("value").isNull() & param_int("value").isNotNull()).alias("_int_value"),
-        ((F.col("event_name") == "purchase") & valid_transaction().isNull()).alias("_bad_txn"),
-    )
-    distinct_rows = flags.groupBy(*flags.columns).agg(F.count("*").alias("_copies"))
-    n = F.col("_copies")
-    return (distinct_rows.groupBy("shard_date")
-            .agg(F.sum(n).alias("row_count"),
-                 F.sum(n - 1).alias("duplicate_rows"),
-                 F.sum(F.when(F.col("_null_user"), n).otherwise(0)).alias("null_user_rows"),
-                 F.sum(F.when(F.col("_missing_session"), n).otherwise(0)).alias("missing_session_rows"),
-                 F.sum(F.when(F.col("_repeated"), n).otherwise(0)).alias("repeated_key_rows"),
-                 F.sum(F.when(F.col("_late"), n).otherwise(0)).alias("late_rows"),
-                 F.sum(F.when(F.col("_int_value"), n).otherwise(0)).alias("int_slot_value_rows"),
-                 F.sum(F.when(F.col("_bad_txn"), n).otherwise(0)).alias("invalid_transaction_purchases"))
-            .select("shard_date", *[F.col(c).cast("bigint") for c in [
-                "row_count", "duplicate_rows", "null_user_rows", "missing_session_rows", "repeated_key_rows",
-                "late_rows", "int_slot_value_rows", "invalid_transaction_purchases"]]))
+    checks = ev.groupBy("shard_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("user_pseudo_id").isNull()).alias("null_user_rows"),
+        F.count_if(param_int("ga_session_id").isNull()).alias("missing_session_rows"),
+        F.count_if(has_repeated_key()).alias("repeated_key_rows"),
+        F.count_if(F.col("shard_date") > event_day()).alias("late_rows"),
+        F.count_if(param_double("value").isNull() & param_int("value").isNotNull()).alias("int_slot_value_rows"),
+        F.count_if((F.col("event_name") == "purchase") & valid_transaction().isNull()).alias("invalid_transaction_purchases"))
+    hashed = ev.withColumn("_row", F.xxhash64(*ev.columns))
+    repeated = hashed.groupBy("_row").count().filter("count > 1").select("_row")
+    copies = (hashed.join(repeated, "_row", "left_semi").groupBy(*ev.columns).agg((F.count("*") - 1).alias("duplicate_rows"))
+                    .select("shard_date", "duplicate_rows"))
+    counts = ["row_count", "duplicate_rows", "null_user_rows", "missing_session_rows", "repeated_key_rows", "late_rows",
+              "int_slot_value_rows", "invalid_transaction_purchases"]
+    return (checks.unionByName(copies, allowMissingColumns=True).groupBy("shard_date")
+                  .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts]))
 
 
 def late_arrivals(ev: DataFrame) -> DataFrame:

@@ -2,24 +2,27 @@
 replace its table.
 
 Each stored report has a start date; the window ends yesterday (UTC). Late rows are
-picked up because every run rebuilds the whole window. ``item_source_performance`` is
-published as a view over the two stored tables it combines.
+picked up because every run rebuilds the whole window. Reports are read through catalog
+views of their names; ``item_source_performance`` is a view over the two it combines.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecomlens.plans import errors, funnels, items, kpis, pages
-from ecomlens.sources import Tables, publish_view, replace_table
+from ecomlens.functions.urls import trim_pattern
+from ecomlens.plans import errors, funnels, items, kpis, pages, quality
+from ecomlens.sources import Tables, publish_table
 
 
 def _stored_reports(tables: Tables) -> dict[str, Callable[[DataFrame], DataFrame]]:
     return {
+        "event_quality_checks": quality.event_quality_checks,
         "daily_kpis": kpis.daily_kpis,
         "search_user_kpis": kpis.search_user_kpis,
         "pdp_funnel": funnels.pdp_funnel,
@@ -44,34 +47,46 @@ def yesterday() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
 
 
+def item_source_view() -> str:
+    """SQL of :func:`ecomlens.plans.items.item_source_performance` over the stored reports."""
+    def cleaned(column: str, case: str = "upper") -> str:
+        return f"{case}(regexp_replace({column}, r'{trim_pattern()}', '')) AS {column}"
+
+    def total(column: str) -> str:
+        return f"sum(coalesce({column}, 0)) AS {column}"
+
+    keys = ", ".join(["date", *map(cleaned, ["market_id", "item_category", "item_name"])])
+    return f"""
+        WITH totals AS (
+          SELECT {keys}, {total("view_item_sessions")}, {total("sessions_purchase")}, {total("item_revenue")}
+          FROM item_totals GROUP BY ALL),
+        sources AS (
+          SELECT {keys}, {cleaned("add_to_cart_type", "lower")}, {total("sessions_add_to_cart")}
+          FROM item_cart_source_sessions GROUP BY ALL)
+        SELECT t.date, t.market_id, s.add_to_cart_type, t.item_category, t.item_name, t.view_item_sessions,
+               coalesce(s.sessions_add_to_cart, 0) AS sessions_add_to_cart, t.sessions_purchase,
+               CAST(t.item_revenue AS DOUBLE) AS item_revenue
+        FROM totals t LEFT JOIN sources s
+          ON t.date = s.date AND t.market_id = s.market_id AND t.item_category = s.item_category AND t.item_name = s.item_name"""
+
+
 def rebuild_all(spark: SparkSession, tables_dir: str, output_root: str,
                 starts: dict[str, str | None] | None = None, end: dt.date | str | None = None) -> DataFrame:
-    """Replace every stored report under ``output_root/<report>`` and return one row per
-    stored table or view: report, start, end, rows.
+    """Replace every stored report and return one row per table or view: report, start,
+    end, rows, path (NULL for the view).
 
-    ``starts`` maps report name to its first shard day (missing or None: all history);
-    ``end`` defaults to yesterday.
+    Each report is written to a new folder under ``output_root/<report>`` and read through
+    the catalog view of its name. ``starts`` maps report name to its first shard day
+    (missing or None: all history); ``end`` defaults to yesterday.
     """
     tables = Tables(spark, tables_dir)
     last = end or yesterday()
     starts = starts or {}
-    summary = []
-    for name, build in _stored_reports(tables).items():
-        first = starts.get(name)
-        path = f"{output_root}/{name}"
-        replace_table(build(tables.events(first, last)), path)
-        summary.append((name, first, path))
-    view = items.item_source_performance(spark.read.parquet(f"{output_root}/item_totals"),
-                                         spark.read.parquet(f"{output_root}/item_cart_source_sessions"))
-    publish_view(view, "item_source_performance")
-    counted = [spark.read.parquet(p).agg(F.count("*").alias("rows"))
-               .select(F.lit(n).alias("report"), F.lit(s).cast("string").alias("start"),
-                       F.lit(str(last)).alias("end"), "rows")
-               for n, s, p in summary]
-    counted.append(spark.table("item_source_performance").agg(F.count("*").alias("rows"))
-                   .select(F.lit("item_source_performance").alias("report"), F.lit(None).cast("string").alias("start"),
-                           F.lit(str(last)).alias("end"), "rows"))
-    out = counted[0]
-    for df in counted[1:]:
-        out = out.unionByName(df)
-    return out
+    stored = [(name, starts.get(name), publish_table(build(tables.events(starts.get(name), last)), output_root, name))
+              for name, build in _stored_reports(tables).items()]
+    spark.sql(f"CREATE OR REPLACE VIEW item_source_performance AS {item_source_view()}")
+    counted = [spark.table(name).agg(F.count("*").alias("rows"))
+                    .select(F.lit(name).alias("report"), F.lit(first).cast("string").alias("start"), F.lit(str(last)).alias("end"),
+                            "rows", F.lit(path).cast("string").alias("path"))
+               for name, first, path in [*stored, ("item_source_performance", None, None)]]
+    return reduce(DataFrame.unionByName, counted)

@@ -11,9 +11,9 @@ from ecomlens.sources.tables import Tables, read_events, day_range
 from ecomlens.sources.sinks import (
     replace_table,
     overwrite_days,
-    publish_view,
+    publish_table,
     shared_dir,
-    read_table,
+    read_or_none,
     checkpointed,
 )
 
@@ -28,8 +28,8 @@ __all__ = [
     "day_range",
     "replace_table",
     "overwrite_days",
-    "publish_view",
+    "publish_table",
     "shared_dir",
-    "read_table",
+    "read_or_none",
     "checkpointed",
 ]

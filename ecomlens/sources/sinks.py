@@ -7,6 +7,10 @@ incremental refresh overwrites only the day partitions present in the new rows
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,20 +30,31 @@ def overwrite_days(df: DataFrame, path: str, day_col: str) -> None:
        .parquet(path))
 
 
-def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    r = spark.read
-    if schema is not None:
-        r = r.schema(schema)
-    return r.parquet(path)
-
+def publish_table(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` to a new folder under ``root/name`` and point the catalog view ``name`` at it.
 
-def publish_view(df: DataFrame, name: str, global_view: bool = False) -> DataFrame:
-    """Publish ``df`` under a view name, evaluated on every read."""
-    if global_view:
-        df.createOrReplaceGlobalTempView(name)
-    else:
-        df.createOrReplaceTempView(name)
-    return df
+    The view changes only once all rows are written, so readers see the former table until
+    then, and a failed write leaves it as it was. The view outlives the session wherever the
+    catalog does. Former folders stay until the caller's own retention removes them. Returns
+    the new folder.
+    """
+    build = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    path = f"{root}/{name}/{build}"
+    df.write.parquet(path)
+    quoted = path.replace("`", "``")
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{quoted}`")
+    return path
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet. Other errors are raised."""
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    return df if df.columns else None
 
 
 def shared_dir(spark: SparkSession) -> str:

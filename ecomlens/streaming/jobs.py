@@ -9,7 +9,6 @@ checkpoint neither loses nor repeats input.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,9 +18,11 @@ from ecomlens.operators import item_rows, null_safe_join
 from ecomlens.plans.errors import CHECKOUT_ERROR, cohorts_from_state
 from ecomlens.plans.kpis import DEFAULT_HOST
 from ecomlens.sources import EVENT_SCHEMA
-from ecomlens.sources.sinks import overwrite_days, replace_table, shared_dir
+from ecomlens.sources.sinks import overwrite_days, read_or_none, replace_table, shared_dir
 
 USER_BUCKETS = 64
+# State of users and sessions only grows, so it is kept on the executors' disks, not in their memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 _KPI_KINDS = {
     "total_users": "user",
@@ -42,18 +43,17 @@ def read_events_stream(spark: SparkSession, source: str, max_files_per_trigger:
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, sink, trigger: dict | None) -> StreamingQuery:
-    shared_dir(df.sparkSession)
+    spark = df.sparkSession
+    shared_dir(spark)
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     w = w.trigger(**(trigger or {"processingTime": "1 minute"}))
-    return w.start()
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    # A query keeps the settings that its session has when it starts.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     try:
-        df = spark.read.parquet(path)
-        return df if df.columns else None
-    except AnalysisException:
-        return None
+        return w.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 # --------------------------------------------------------------------------- daily KPIs
@@ -106,7 +106,7 @@ def _upsert_days(spark: SparkSession, changed: DataFrame, table: str, keys: list
     """Replace the rows of ``changed`` (matched on ``keys``, NULLs equal) in the day
     partitions they touch; other days are not rewritten."""
     changed = changed.checkpoint()
-    old = _read_or_none(spark, table)
+    old = read_or_none(spark, table)
     if old is not None:
         days = changed.select(day_col).distinct()
         kept = null_safe_join(old.join(days, day_col, "left_semi"), changed.select(*keys), keys, "left_anti")
