@@ -296,8 +296,8 @@ def session_purchase_propensity(spark, tables_dir, model_dir=None, split=models.
     return models.session_purchase_propensity(_ev(spark, tables_dir, None, None), target, split)
 
 
-def daily_revenue_forecast(spark, tables_dir, start=None, end=None, horizon=7, history_days=56):
-    return models.daily_revenue_forecast(_ev(spark, tables_dir, start, end), horizon, history_days)
+def daily_revenue_forecast(spark, tables_dir, start=None, end=None, horizon=7, half_life=112.0):
+    return models.daily_revenue_forecast(_ev(spark, tables_dir, start, end), horizon, half_life)
 
 
 # ----------------------------------------------------------------- daily rebuild

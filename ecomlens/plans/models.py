@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ecomlens.functions import event_day, param_int, param_str, valid_transaction
+from ecomlens.functions.urls import trim_space
 from ecomlens.plans.funnels import session_attributes
 from ecomlens.sources.sinks import checkpointed
 
@@ -112,50 +113,41 @@ def session_purchase_propensity(ev: DataFrame, model_dir: str, split: str | dt.d
 # --------------------------------------------------------------------------- forecast
 
 def daily_market_revenue(ev: DataFrame) -> DataFrame:
-    """Purchase revenue per event day and market, each transaction counted once (its
-    earliest row), so re-sent purchases do not double revenue."""
+    """Purchase revenue per event day and market (NULL forming a group), each order counted
+    once by its earliest row, so re-sent purchases do not double revenue. Purchases without
+    a usable transaction id are left out."""
     txn = valid_transaction()
     first = (ev.filter((F.col("event_name") == "purchase") & txn.isNotNull())
                .groupBy(txn.alias("transaction_id"))
                .agg(F.min(F.struct("event_timestamp", F.col("event_date"),
-                                   F.upper(F.trim(param_str("market_id"))).alias("market_id"),
+                                   F.upper(trim_space(param_str("market_id"))).alias("market_id"),
                                    F.col("ecommerce.purchase_revenue").alias("revenue"))).alias("r")))
     return (first.groupBy(event_day(F.col("r.event_date")).alias("date"), F.col("r.market_id").alias("market_id"))
                  .agg(F.sum(F.coalesce(F.col("r.revenue"), F.lit(0.0))).alias("revenue")))
 
 
-def daily_revenue_forecast(ev: DataFrame, horizon: int = 7, history_days: int = 56) -> DataFrame:
+def daily_revenue_forecast(ev: DataFrame, horizon: int = 7, half_life: float = 112.0) -> DataFrame:
     """Forecast each market's purchase revenue for the ``horizon`` days after its history.
 
-    History ends on the last event day of ``ev``. Model: a level (mean daily revenue
-    over the last ``history_days`` days, missing
-    days counting as zero) times a day-of-week factor (the weekday's mean over that
-    window divided by the level, shrunk halfway towards 1). Everything is a grouped
-    aggregate over the per-day series, so it runs per market in parallel.
+    History is every event day of ``ev``; a day weighs half as much as one ``half_life``
+    days later. Model: a level (weighted mean daily revenue, days without a purchase counting
+    as zero) times a weekday factor (the weekday's weighted mean divided by the level, shrunk
+    halfway towards 1; 1 for a weekday that the history lacks). An empty log gives no rows.
     Output: market_id, date, forecast_revenue, level, weekday_factor, history_end.
     """
-    daily = daily_market_revenue(ev)
-    last_day = ev.agg(F.max(event_day()).alias("d")).first()["d"]
-    bounds = (daily.select("market_id").distinct()
-                   .withColumn("history_end", F.lit(last_day)))
-    days = (bounds.select("market_id", "history_end",
-                          F.explode(F.sequence(F.date_sub("history_end", history_days - 1), F.col("history_end")))
-                           .alias("date")))
-    series = days.join(daily, ["market_id", "date"], "left").fillna(0.0, subset=["revenue"])
-    level = series.groupBy("market_id").agg(F.avg("revenue").alias("level"))
-    weekday = (series.groupBy("market_id", F.dayofweek("date").alias("dow"))
-                     .agg(F.avg("revenue").alias("dow_mean")))
-    factors = (weekday.join(level, "market_id")
-                      .select("market_id", "dow",
-                              (0.5 + 0.5 * F.coalesce(F.try_divide(F.col("dow_mean"), F.col("level")), F.lit(1.0)))
-                              .alias("weekday_factor")))
-    future = bounds.select("market_id", "history_end",
-                           F.explode(F.sequence(F.date_add("history_end", 1), F.date_add("history_end", horizon)))
-                            .alias("date"))
-    return (future.join(level, "market_id")
-                  .join(factors, [future["market_id"] == factors["market_id"],
-                                  F.dayofweek(future["date"]) == factors["dow"]], "left")
-                  .select(future["market_id"], "date",
-                          (F.col("level") * F.coalesce(F.col("weekday_factor"), F.lit(1.0))).alias("forecast_revenue"),
-                          "level", F.coalesce(F.col("weekday_factor"), F.lit(1.0)).alias("weekday_factor"),
-                          "history_end"))
+    span = ev.agg(F.min(event_day()).alias("first"), F.max(event_day()).alias("last")).first()
+    last = F.lit(span["last"]).cast("date")
+    # Total weight of the calendar days of each weekday, Sunday first as in Spark's dayofweek.
+    weights = [0.0] * 7
+    for age in range((span["last"] - span["first"]).days + 1 if span["last"] else 0):
+        weights[(span["last"] - dt.timedelta(days=age)).isoweekday() % 7] += 0.5 ** (age / half_life)
+    weighted = F.col("revenue") * F.pow(F.lit(0.5), F.date_diff(last, F.col("date")) / F.lit(half_life))
+    means = [F.try_divide(F.coalesce(F.sum(F.when(F.dayofweek("date") == day + 1, weighted)), F.lit(0.0)), F.lit(weight))
+             for day, weight in enumerate(weights)]
+    markets = (daily_market_revenue(ev).filter("date is not null").groupBy("market_id")
+               .agg(F.try_divide(F.sum(weighted), F.lit(sum(weights))).alias("level"), F.array(*means).alias("means")))
+    share = F.try_divide(F.get("means", F.dayofweek("date") - 1), F.col("level"))
+    return (markets.withColumn("date", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon))))
+                   .withColumn("weekday_factor", 0.5 + 0.5 * F.coalesce(share, F.lit(1.0)))
+                   .select("market_id", "date", (F.col("level") * F.col("weekday_factor")).alias("forecast_revenue"),
+                           "level", "weekday_factor", last.alias("history_end")))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from events import DAY, event, frame
 from ecomlens.plans import models
 from ecomlens.sources import Tables
 
@@ -50,7 +51,7 @@ def test_forecast_week_beats_zero_and_last_week(spark, data_root, cutoff):
     ev = Tables(spark, os.path.join(data_root, "sf0.1")).events()
     history = ev.filter(F.col("event_date") <= cutoff.strftime("%Y%m%d"))
     fc = models.daily_revenue_forecast(history, horizon=7).toPandas()
-    assert (fc.forecast_revenue >= 0).all() and len(fc) == 7 * fc.market_id.nunique()
+    assert (fc.forecast_revenue >= 0).all() and len(fc) == 7 * fc.market_id.nunique(dropna=False)
     assert fc.date.min() == cutoff + dt.timedelta(days=1)
     daily = models.daily_market_revenue(ev).toPandas()
     week = daily[(daily.date > cutoff) & (daily.date <= cutoff + dt.timedelta(days=7))]
@@ -61,3 +62,21 @@ def test_forecast_week_beats_zero_and_last_week(spark, data_root, cutoff):
     err = np.abs(j.forecast_revenue - j.revenue).sum()
     assert err < j.revenue.abs().sum()
     assert err < np.abs(j.last_week - j.revenue).sum()
+
+
+def test_forecast_keeps_orders_without_market(spark):
+    rows = [event("purchase", txn="T1", revenue=10.0, market="\u00a0us\t"), event("purchase", txn="T1", revenue=10.0, ts=5),
+            event("purchase", revenue=4.0, ts=1),
+            event("purchase", txn="T2", revenue=8.0, market=None)]
+    daily = {r.market_id: r.revenue for r in models.daily_market_revenue(frame(spark, rows)).collect()}
+    assert daily == {"US": 10.0, None: 8.0}
+    forecast = models.daily_revenue_forecast(frame(spark, rows), horizon=2).collect()
+    assert sorted((r.market_id or "", (r.date - DAY).days, r.level) for r in forecast) == [("", 1, 8.0), ("", 2, 8.0), ("US", 1, 10.0), ("US", 2, 10.0)]
+    assert models.daily_revenue_forecast(frame(spark, [])).count() == 0
+
+
+def test_forecast_reads_all_history_and_favours_recent_days(spark):
+    old = DAY - dt.timedelta(days=28)
+    rows = [event("purchase", txn="T1", revenue=30.0, day=old), event("page_view")]
+    level = models.daily_revenue_forecast(frame(spark, rows), horizon=1, half_life=28.0).first().level
+    assert level == pytest.approx(15.0 / sum(0.5 ** (age / 28) for age in range(29)))
