@@ -52,31 +52,47 @@ def text_statistics(text: Column) -> Column:
         _let(words, repeated_words).alias("n_repeat_words"))
 
 
-def depleted_texts(docs: DataFrame, max_texts: int = MAX_TEXTS_PER_LINE) -> DataFrame:
-    """(host, text_key) of texts that lose more than half of their words with the host's boilerplate.
+def _host() -> Column:
+    return F.xxhash64(F.col("source").isNull(), F.col("source"))
 
-    Lines are compared lower-cased, with digits as 0 and white space collapsed. A line is
-    boilerplate if more than ``max_texts`` different texts of the same ``source`` hold it;
-    exact copies of a document count once, and the document with the smallest doc_id keeps
-    the line, so one text of a group of copies survives.
+
+def _text_key() -> Column:
+    """Key of a text within its host; rows without a source are one host."""
+    return F.xxhash64(_host(), F.col("text"))
+
+
+def _plain(line: Column) -> Column:
+    """A line as it is compared: lower-cased, with digits as 0 and white space collapsed."""
+    return F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, "[0-9]", "0")), f"[{SPACE}]+", " "))
+
+
+def lost_lines(docs: DataFrame, max_texts: int = MAX_TEXTS_PER_LINE) -> DataFrame:
+    """(text_key, lost, lines): the boilerplate of each text that has some, as words and line hashes.
+
+    A line is boilerplate if more than ``max_texts`` different texts of the same ``source``
+    hold it; exact copies of a document count once, and the document with the smallest doc_id
+    keeps the line, so one text of a group of copies survives.
     """
-    text = F.lower(F.regexp_replace("text", "[0-9]", "0"))
-    line = F.trim(F.regexp_replace("line", f"[{SPACE}]+", " "))
-    lines = (docs.select(F.col("source").alias("host"), F.xxhash64("text").alias("text_key"), F.col("doc_id").cast("long").alias("id"),
-                         F.explode(F.split(text, "\n")).alias("line"))
-                 .select("host", "text_key", "id", line.alias("line")).filter("line != ''")
+    lines = (docs.select(_host().alias("host"), _text_key().alias("text_key"), F.col("doc_id").cast("long").alias("id"),
+                         F.explode(F.split("text", "\n")).alias("line"))
+                 .select("host", "text_key", "id", _plain(F.col("line")).alias("line")).filter("line != ''")
                  .select("host", "text_key", "id", F.xxhash64("line").alias("line"),
                          (F.length("line") - F.length(F.translate("line", " ", "")) + 1).cast("long").alias("words"))
-                 .groupBy("host", "line", "text_key").agg(F.min("id").alias("id"), F.max("words").alias("words"),
-                                                           F.count("*").alias("times")))
+                 .groupBy("host", "line", "text_key").agg(F.min("id").alias("id"), (F.max("words") * F.count("*")).alias("words")))
     common = (lines.groupBy("host", "line").agg(F.count("*").alias("texts"), F.min(F.struct("id", "text_key")).alias("first"))
-                   .filter(F.col("texts") > max_texts)
-                   .select(F.col("host").alias("h"), F.col("line").alias("l"), F.col("first.text_key").alias("keeper")))
-    here = F.col("host").eqNullSafe(F.col("h")) & (F.col("line") == F.col("l"))
-    lost = F.when(F.col("keeper").isNotNull() & (F.col("keeper") != F.col("text_key")), F.col("words")).otherwise(0)
-    return (lines.join(common, here, "left").groupBy("host", "text_key")
-                 .agg(F.sum(lost * F.col("times")).alias("lost"), F.sum(F.col("words") * F.col("times")).alias("all"))
-                 .filter("2 * lost > all").select("host", "text_key"))
+                   .filter(F.col("texts") > max_texts).select("host", "line", F.col("first.text_key").alias("keeper")))
+    return (lines.join(common, ["host", "line"]).filter("keeper != text_key")
+                 .groupBy("text_key").agg(F.sum("words").alias("lost"), F.collect_list("line").alias("lines")))
+
+
+def _judged_rows(docs: DataFrame, columns: list, min_words: int, max_repeated: int, max_texts: int) -> DataFrame:
+    """``columns`` of every row with its statistics ``s``, base_failed, depleted and the hashes of its lost ``lines``."""
+    lost = lost_lines(docs, max_texts).withColumnRenamed("text_key", "k")
+    rows = docs.select(*columns, _text_key().alias("text_key"), text_statistics(F.col("text")).alias("s"))
+    failed = (F.col("s.n_words") < min_words) | (100 * F.col("s.n_repeat_words") > max_repeated * F.col("s.n_words"))
+    return (rows.join(lost, F.col("text_key") == F.col("k"), "left")
+                .select(*[c for c in rows.columns if c != "text_key"], failed.alias("base_failed"),
+                        F.coalesce(2 * F.col("lost") > F.col("s.n_words"), F.lit(False)).alias("depleted"), "lines"))
 
 
 def judged(docs: DataFrame, min_words: int = 50, max_repeated: int = 50, max_texts: int = MAX_TEXTS_PER_LINE) -> DataFrame:
@@ -90,19 +106,22 @@ def judged(docs: DataFrame, min_words: int = 50, max_repeated: int = 50, max_tex
     A null text has no words and fails. Repeated rows get equal verdicts. Rows without a
     source are judged as one host. An empty table gives no rows.
     """
-    poor = depleted_texts(docs, max_texts).withColumnRenamed("host", "h").withColumnRenamed("text_key", "k")
-    rows = docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"), text_statistics(F.col("text")).alias("s"))
-    rows = rows.join(poor, F.col("source").eqNullSafe(F.col("h")) & (F.col("text_key") == F.col("k")), "left")
-    failed = (F.col("s.n_words") < min_words) | (100 * F.col("s.n_repeat_words") > max_repeated * F.col("s.n_words"))
-    return rows.select("doc_id", "s.*", failed.alias("base_failed"), F.col("k").isNotNull().alias("depleted"),
-                       (~failed & F.col("k").isNull()).alias("kept"))
+    rows = _judged_rows(docs, ["doc_id"], min_words, max_repeated, max_texts)
+    return rows.select("doc_id", "s.*", "base_failed", "depleted", (~F.col("base_failed") & ~F.col("depleted")).alias("kept"))
 
 
 def passing(docs: DataFrame, min_words: int = 50, max_repeated: int = 50, max_texts: int = MAX_TEXTS_PER_LINE) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``judged`` keeps."""
-    poor = depleted_texts(docs, max_texts)
-    rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("s"), F.xxhash64("text").alias("k"),
-                       text_statistics(F.col("text")).alias("stats"))
-    good = (F.col("stats.n_words") >= min_words) & (100 * F.col("stats.n_repeat_words") <= max_repeated * F.col("stats.n_words"))
-    depleted = F.col("s").eqNullSafe(F.col("host")) & (F.col("k") == F.col("text_key"))
-    return rows.filter(good).join(poor, depleted, "left_anti").select("row.*")
+    """The rows of ``docs`` that ``judged`` keeps, without their boilerplate lines.
+
+    The other lines stay as they are and in order; ``n_chars`` is counted anew where lines
+    went.
+    """
+    rows = _judged_rows(docs, [F.struct("*").alias("row")], min_words, max_repeated, max_texts)
+    rows = rows.filter("not base_failed and not depleted").select("row.*", F.col("lines").alias("_lost"))
+    rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_lost", F.xxhash64(_plain(line))))
+    rows = rows.withColumn("_text", F.when(F.col("_lost").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
+    changed = {"text": F.col("_text").alias("text")}
+    if "n_chars" in docs.columns:
+        count = F.when(F.col("_lost").isNull(), F.col("n_chars")).otherwise(F.length("_text"))
+        changed["n_chars"] = count.cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return rows.select(*[changed.get(c, F.col(f"`{c}`")) for c in docs.columns])

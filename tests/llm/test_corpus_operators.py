@@ -219,6 +219,15 @@ def test_boilerplate_depletes_documents_but_one(spark):
     assert {r.doc_id for r in line_rules.passing(docs).collect()} == {0, 99}
 
 
+def test_boilerplate_lines_are_cut_from_kept_documents(spark):
+    shared = prose(10, 40)
+    own = [(prose(200 + i, 30), prose(300 + i, 30)) for i in range(30)]
+    docs = table(spark, [(i, f"{a}\n\n {shared.upper()}  \n{b}", "a") for i, (a, b) in enumerate(own)])
+    got = {r.doc_id: r for r in line_rules.passing(docs).collect()}
+    assert len(got) == 30 and shared.upper() in got[0].text and got[0].n_chars is None
+    assert all((got[i].text, got[i].n_chars) == (f"{a}\n\n{b}", len(a) + len(b) + 2) for i, (a, b) in enumerate(own) if i)
+
+
 def test_licenses_in_odd_places(spark):
     texts = {1: "Released under the MIT license.", 2: "x apache  license, VERSION 2.0 and CC BY-NC 4.0", 3: "under the mit", 4: None, 5: "",
              6: prose(12, 3000) + " This work is licensed under the GNU public license, version 3. " + prose(13, 50), 7: "the license of version 3"}
