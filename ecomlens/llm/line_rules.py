@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ecomlens.llm.tables import saved
+
 SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 
@@ -66,33 +69,62 @@ def _plain(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, "[0-9]", "0")), f"[{SPACE}]+", " "))
 
 
-def lost_lines(docs: DataFrame, max_texts: int = MAX_TEXTS_PER_LINE) -> DataFrame:
+def _keepers(held: DataFrame) -> DataFrame:
+    """(line, text_key) of the one text that keeps each shared line.
+
+    ``held`` has the shared lines of the texts that pass the other rules: line, text_key, id,
+    words, and needed, the words of shared lines that the text must keep so as not to be
+    depleted. In each round every line goes to a text that survives already, or else to the
+    one with the smallest id. Texts that got what they need survive and keep their lines; the
+    other lines are given out again, without texts that can no longer get enough. The smallest
+    id of a round always gets all it asks for, so the rounds end: then each line has a surviving
+    holder, or no holder could survive even with all lines that are still free.
+    """
+    kept = []
+    while True:
+        first = held.groupBy("line").agg(F.min(F.struct(F.col("needed") > 0, "id", "text_key"))["text_key"].alias("keeper"))
+        got = held.join(first, "line").withColumn("got", F.col("keeper") == F.col("text_key"))
+        sums = got.groupBy("text_key").agg(F.sum(F.when(F.col("got"), F.col("words")).otherwise(0)).alias("won"))
+        given = saved(got.drop("keeper").join(sums, "text_key").withColumn("survives", F.col("won") >= F.col("needed")), "given-lines")
+        kept.append(given.filter("got and survives").select("line", "text_key"))
+        free = given.join(kept[-1].select("line"), "line", "left_anti")
+        most = free.groupBy("text_key").agg(F.sum("words").alias("most"))
+        free = free.withColumn("needed", F.when(F.col("survives"), 0).otherwise(F.col("needed"))).join(most, "text_key")
+        held = saved(free.filter("most >= needed").select(*held.columns), "free-lines")
+        if held.isEmpty():
+            return reduce(DataFrame.unionAll, kept)
+
+
+def lost_lines(docs: DataFrame, texts: DataFrame, max_texts: int = MAX_TEXTS_PER_LINE) -> DataFrame:
     """(text_key, lost, lines): the boilerplate of each text that has some, as words and line hashes.
 
     A line is boilerplate if more than ``max_texts`` different texts of the same ``source``
-    hold it; exact copies of a document count once, and the document with the smallest doc_id
-    keeps the line, so one text of a group of copies survives.
+    hold it; exact copies of a document count once. One text keeps the line, chosen among those
+    that survive with it. ``texts`` has the text_key and n_words of the texts that may.
     """
     lines = (docs.select(_host().alias("host"), _text_key().alias("text_key"), F.col("doc_id").cast("long").alias("id"),
                          F.explode(F.split("text", "\n")).alias("line"))
                  .select("host", "text_key", "id", _plain(F.col("line")).alias("line")).filter("line != ''")
-                 .select("host", "text_key", "id", F.xxhash64("line").alias("line"),
+                 .select("text_key", "id", F.xxhash64("host", "line").alias("line"),
                          (F.length("line") - F.length(F.translate("line", " ", "")) + 1).cast("long").alias("words"))
-                 .groupBy("host", "line", "text_key").agg(F.min("id").alias("id"), (F.max("words") * F.count("*")).alias("words")))
-    common = (lines.groupBy("host", "line").agg(F.count("*").alias("texts"), F.min(F.struct("id", "text_key")).alias("first"))
-                   .filter(F.col("texts") > max_texts).select("host", "line", F.col("first.text_key").alias("keeper")))
-    return (lines.join(common, ["host", "line"]).filter("keeper != text_key")
-                 .groupBy("text_key").agg(F.sum("words").alias("lost"), F.collect_list("line").alias("lines")))
-
-
-def _judged_rows(docs: DataFrame, columns: list, min_words: int, max_repeated: int, max_texts: int) -> DataFrame:
-    """``columns`` of every row with its statistics ``s``, base_failed, depleted and the hashes of its lost ``lines``."""
-    lost = lost_lines(docs, max_texts).withColumnRenamed("text_key", "k")
-    rows = docs.select(*columns, _text_key().alias("text_key"), text_statistics(F.col("text")).alias("s"))
+                 .groupBy("line", "text_key").agg(F.min("id").alias("id"), (F.max("words") * F.count("*")).alias("words")))
+    common = lines.groupBy("line").agg(F.count("*").alias("texts")).filter(F.col("texts") > max_texts).select("line")
+    shared = saved(lines.join(common, "line"), "shared-lines")
+    sums = shared.groupBy("text_key").agg(F.sum("words").alias("shared"))
+    needed = texts.join(sums, "text_key").select("text_key", (F.col("shared") - F.floor(F.col("n_words") / 2)).alias("needed"))
+    keepers = _keepers(shared.join(needed, "text_key"))
+    return (shared.join(keepers, ["line", "text_key"], "left_anti")
+                  .groupBy("text_key").agg(F.sum("words").alias("lost"), F.collect_list("line").alias("lines")))
+
+
+def _verdicts(docs: DataFrame, min_words: int, max_repeated: int, max_texts: int) -> DataFrame:
+    """doc_id, text_key, statistics ``s``, base_failed, depleted and the hashes of lost ``lines`` for every row."""
     failed = (F.col("s.n_words") < min_words) | (100 * F.col("s.n_repeat_words") > max_repeated * F.col("s.n_words"))
-    return (rows.join(lost, F.col("text_key") == F.col("k"), "left")
-                .select(*[c for c in rows.columns if c != "text_key"], failed.alias("base_failed"),
-                        F.coalesce(2 * F.col("lost") > F.col("s.n_words"), F.lit(False)).alias("depleted"), "lines"))
+    rows = saved(docs.select("doc_id", _text_key().alias("text_key"), text_statistics(F.col("text")).alias("s")),
+                 "text-statistics").withColumn("base_failed", failed)
+    texts = rows.filter("not base_failed").select("text_key", "s.n_words").dropDuplicates(["text_key"])
+    return (rows.join(lost_lines(docs, texts, max_texts), "text_key", "left")
+                .withColumn("depleted", F.coalesce(2 * F.col("lost") > F.col("s.n_words"), F.lit(False))))
 
 
 def judged(docs: DataFrame, min_words: int = 50, max_repeated: int = 50, max_texts: int = MAX_TEXTS_PER_LINE) -> DataFrame:
@@ -106,7 +138,7 @@ def judged(docs: DataFrame, min_words: int = 50, max_repeated: int = 50, max_tex
     A null text has no words and fails. Repeated rows get equal verdicts. Rows without a
     source are judged as one host. An empty table gives no rows.
     """
-    rows = _judged_rows(docs, ["doc_id"], min_words, max_repeated, max_texts)
+    rows = _verdicts(docs, min_words, max_repeated, max_texts)
     return rows.select("doc_id", "s.*", "base_failed", "depleted", (~F.col("base_failed") & ~F.col("depleted")).alias("kept"))
 
 
@@ -116,9 +148,10 @@ def passing(docs: DataFrame, min_words: int = 50, max_repeated: int = 50, max_te
     The other lines stay as they are and in order; ``n_chars`` is counted anew where lines
     went.
     """
-    rows = _judged_rows(docs, [F.struct("*").alias("row")], min_words, max_repeated, max_texts)
-    rows = rows.filter("not base_failed and not depleted").select("row.*", F.col("lines").alias("_lost"))
-    rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_lost", F.xxhash64(_plain(line))))
+    good = (_verdicts(docs, min_words, max_repeated, max_texts).filter("not base_failed and not depleted")
+            .select(F.col("text_key").alias("k"), F.col("lines").alias("_lost")).dropDuplicates(["k"]))
+    rows = docs.select(F.struct("*").alias("row"), _text_key().alias("t")).join(good, F.col("t") == F.col("k")).select("row.*", "_lost")
+    rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_lost", F.xxhash64(_host(), _plain(line))))
     rows = rows.withColumn("_text", F.when(F.col("_lost").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
     changed = {"text": F.col("_text").alias("text")}
     if "n_chars" in docs.columns:

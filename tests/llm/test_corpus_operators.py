@@ -228,6 +228,14 @@ def test_boilerplate_lines_are_cut_from_kept_documents(spark):
     assert all((got[i].text, got[i].n_chars) == (f"{a}\n\n{b}", len(a) + len(b) + 2) for i, (a, b) in enumerate(own) if i)
 
 
+def test_every_shared_line_stays_in_a_surviving_document(spark):
+    a, b, c, d = (prose(400 + i, 40) for i in range(4))
+    docs = table(spark, [(0, d, "a"), (1, f"{a}\n{prose(500, 5)}", "a"), (2, f"{b}\n{prose(501, 5)}", "a")]
+                 + [(i, f"{a}\n{b}\n{c}\n{d}\n{prose(510 + i, 8)}", "a") for i in range(3, 33)])
+    kept = {r.doc_id: r.text for r in line_rules.passing(docs).collect()}
+    assert set(kept) == {3} and all(line in kept[3] for line in (a, b, c, d))
+
+
 def test_licenses_in_odd_places(spark):
     texts = {1: "Released under the MIT license.", 2: "x apache  license, VERSION 2.0 and CC BY-NC 4.0", 3: "under the mit", 4: None, 5: "",
              6: prose(12, 3000) + " This work is licensed under the GNU public license, version 3. " + prose(13, 50), 7: "the license of version 3"}
