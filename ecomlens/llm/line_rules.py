@@ -13,8 +13,10 @@ from ecomlens.llm.tables import saved
 SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 
-# A line that more than this many different texts of a host share is boilerplate there.
-MAX_TEXTS_PER_LINE = 20
+# A line is boilerplate if more than this percentage of a host's different texts share it, and
+# more than this many of them.
+MAX_PERCENT_PER_LINE = 1
+MAX_TEXTS_PER_LINE = 5
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -95,39 +97,45 @@ def _keepers(held: DataFrame) -> DataFrame:
             return reduce(DataFrame.unionAll, kept)
 
 
-def lost_lines(docs: DataFrame, texts: DataFrame, max_texts: int = MAX_TEXTS_PER_LINE) -> DataFrame:
+def lost_lines(docs: DataFrame, texts: DataFrame, max_percent: float = MAX_PERCENT_PER_LINE,
+               max_texts: int = MAX_TEXTS_PER_LINE) -> DataFrame:
     """(text_key, lost, lines): the boilerplate of each text that has some, as words and line hashes.
 
-    A line is boilerplate if more than ``max_texts`` different texts of the same ``source``
-    hold it; exact copies of a document count once. One text keeps the line, chosen among those
-    that survive with it. ``texts`` has the text_key and n_words of the texts that may.
+    A line is boilerplate if more than ``max_percent`` percent of the different texts of its
+    ``source`` hold it, and more than ``max_texts`` of them; exact copies of a document count
+    once. One text keeps the line, chosen among those that survive with it. ``texts`` has host,
+    text_key, n_words and base_failed of each different text.
     """
     lines = (docs.select(_host().alias("host"), _text_key().alias("text_key"), F.col("doc_id").cast("long").alias("id"),
                          F.explode(F.split("text", "\n")).alias("line"))
                  .select("host", "text_key", "id", _plain(F.col("line")).alias("line")).filter("line != ''")
-                 .select("text_key", "id", F.xxhash64("host", "line").alias("line"),
+                 .select("host", "text_key", "id", F.xxhash64("host", "line").alias("line"),
                          (F.length("line") - F.length(F.translate("line", " ", "")) + 1).cast("long").alias("words"))
-                 .groupBy("line", "text_key").agg(F.min("id").alias("id"), (F.max("words") * F.count("*")).alias("words")))
-    common = lines.groupBy("line").agg(F.count("*").alias("texts")).filter(F.col("texts") > max_texts).select("line")
-    shared = saved(lines.join(common, "line"), "shared-lines")
+                 .groupBy("host", "line", "text_key").agg(F.min("id").alias("id"), (F.max("words") * F.count("*")).alias("words")))
+    # Smaller hosts have the limit max_texts, so few hosts are left to send to every task.
+    limits = texts.groupBy("host").agg((F.count("*") * max_percent / 100).alias("limit")).filter(F.col("limit") > max_texts)
+    common = (lines.groupBy("host", "line").agg(F.count("*").alias("texts")).filter(F.col("texts") > max_texts)
+                   .join(F.broadcast(limits), "host", "left").filter("limit is null or texts > limit").select("host", "line"))
+    shared = saved(lines.join(common, ["host", "line"]).drop("host"), "shared-lines")
     sums = shared.groupBy("text_key").agg(F.sum("words").alias("shared"))
-    needed = texts.join(sums, "text_key").select("text_key", (F.col("shared") - F.floor(F.col("n_words") / 2)).alias("needed"))
+    needed = texts.filter("not base_failed").join(sums, "text_key").select("text_key", (F.col("shared") - F.floor(F.col("n_words") / 2)).alias("needed"))
     keepers = _keepers(shared.join(needed, "text_key"))
     return (shared.join(keepers, ["line", "text_key"], "left_anti")
                   .groupBy("text_key").agg(F.sum("words").alias("lost"), F.collect_list("line").alias("lines")))
 
 
-def _verdicts(docs: DataFrame, min_words: int, max_repeated: int, max_texts: int) -> DataFrame:
+def _verdicts(docs: DataFrame, min_words: int, max_repeated: int, max_percent: float, max_texts: int) -> DataFrame:
     """doc_id, text_key, statistics ``s``, base_failed, depleted and the hashes of lost ``lines`` for every row."""
     failed = (F.col("s.n_words") < min_words) | (100 * F.col("s.n_repeat_words") > max_repeated * F.col("s.n_words"))
-    rows = saved(docs.select("doc_id", _text_key().alias("text_key"), text_statistics(F.col("text")).alias("s")),
+    rows = saved(docs.select("doc_id", _host().alias("host"), _text_key().alias("text_key"), text_statistics(F.col("text")).alias("s")),
                  "text-statistics").withColumn("base_failed", failed)
-    texts = rows.filter("not base_failed").select("text_key", "s.n_words").dropDuplicates(["text_key"])
-    return (rows.join(lost_lines(docs, texts, max_texts), "text_key", "left")
+    texts = rows.select("host", "text_key", "s.n_words", "base_failed").dropDuplicates(["text_key"])
+    return (rows.join(lost_lines(docs, texts, max_percent, max_texts), "text_key", "left")
                 .withColumn("depleted", F.coalesce(2 * F.col("lost") > F.col("s.n_words"), F.lit(False))))
 
 
-def judged(docs: DataFrame, min_words: int = 50, max_repeated: int = 50, max_texts: int = MAX_TEXTS_PER_LINE) -> DataFrame:
+def judged(docs: DataFrame, min_words: int = 50, max_repeated: int = 50, max_percent: float = MAX_PERCENT_PER_LINE,
+           max_texts: int = MAX_TEXTS_PER_LINE) -> DataFrame:
     """Statistics and verdict of the quality rules for every row of ``docs``.
 
     ``docs`` needs doc_id, text and source. Returns doc_id, the five columns of
@@ -138,17 +146,18 @@ def judged(docs: DataFrame, min_words: int = 50, max_repeated: int = 50, max_tex
     A null text has no words and fails. Repeated rows get equal verdicts. Rows without a
     source are judged as one host. An empty table gives no rows.
     """
-    rows = _verdicts(docs, min_words, max_repeated, max_texts)
+    rows = _verdicts(docs, min_words, max_repeated, max_percent, max_texts)
     return rows.select("doc_id", "s.*", "base_failed", "depleted", (~F.col("base_failed") & ~F.col("depleted")).alias("kept"))
 
 
-def passing(docs: DataFrame, min_words: int = 50, max_repeated: int = 50, max_texts: int = MAX_TEXTS_PER_LINE) -> DataFrame:
+def passing(docs: DataFrame, min_words: int = 50, max_repeated: int = 50, max_percent: float = MAX_PERCENT_PER_LINE,
+            max_texts: int = MAX_TEXTS_PER_LINE) -> DataFrame:
     """The rows of ``docs`` that ``judged`` keeps, without their boilerplate lines.
 
     The other lines stay as they are and in order; ``n_chars`` is counted anew where lines
     went.
     """
-    good = (_verdicts(docs, min_words, max_repeated, max_texts).filter("not base_failed and not depleted")
+    good = (_verdicts(docs, min_words, max_repeated, max_percent, max_texts).filter("not base_failed and not depleted")
             .select(F.col("text_key").alias("k"), F.col("lines").alias("_lost")).dropDuplicates(["k"]))
     rows = docs.select(F.struct("*").alias("row"), _text_key().alias("t")).join(good, F.col("t") == F.col("k")).select("row.*", "_lost")
     rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_lost", F.xxhash64(_host(), _plain(line))))

@@ -236,6 +236,18 @@ def test_every_shared_line_stays_in_a_surviving_document(spark):
     assert set(kept) == {3} and all(line in kept[3] for line in (a, b, c, d))
 
 
+def test_line_limits_follow_the_size_of_the_host(spark):
+    rare, frequent = prose(14, 60), prose(15, 60)
+
+    def kept(n):  # of each 1000 documents, 8 hold one line and 30 another
+        lines = [rare if i % 1000 < 8 else frequent if i % 1000 < 38 else prose(5000 + i, 60) for i in range(n)]
+        docs = table(spark, [(i, f"{line}\nno {prose(9000 + i, 9)}", "a") for i, line in enumerate(lines)])
+        return {r.doc_id for r in line_rules.judged(docs).filter("kept").collect()}
+
+    for n in (1000, 3000):
+        assert kept(n) == {i for i in range(n) if i == 8 or not 8 <= i % 1000 < 38}
+
+
 def test_licenses_in_odd_places(spark):
     texts = {1: "Released under the MIT license.", 2: "x apache  license, VERSION 2.0 and CC BY-NC 4.0", 3: "under the mit", 4: None, 5: "",
              6: prose(12, 3000) + " This work is licensed under the GNU public license, version 3. " + prose(13, 50), 7: "the license of version 3"}
