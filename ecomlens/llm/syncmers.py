@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from ecomlens.llm.words import mix, slices
 
 # Bytes of a substring and of the inner substrings whose minimum selects it.
-OUTER = 24
+OUTER = 40
 INNER = 9
-# Anchors in a fingerprint, and the hex digits of an anchor's hash and position.
-ANCHORS = 64
+# Hex digits of an anchor's hash and position.
 HASH_DIGITS = 8
 PLACE_DIGITS = 8
 # Bytes by which a common anchor's shift may differ from the most frequent shift.
@@ -51,7 +50,7 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketch(data: np.ndarray) -> str:
-    """The ANCHORS smallest distinct hashes with the first position of each."""
+    """All anchors in the order of the text, each as hash and position."""
     if not len(data):
         return ""
     if len(data) < OUTER:  # too short for a substring: the text itself is the only anchor
@@ -62,14 +61,14 @@ def _sketch(data: np.ndarray) -> str:
         if not len(at):  # no substring qualifies: its smallest inner hash stands for the text
             at, hashes = np.zeros(1, np.int64), mix(_inner_hashes(data).min(keepdims=True))
     short = hashes >> np.uint64(64 - 4 * HASH_DIGITS)
-    values, first = np.unique(short, return_index=True)
-    return "".join([f"{h:0{HASH_DIGITS}x}{p:0{PLACE_DIGITS}x}" for h, p in zip(values[:ANCHORS].tolist(), at[first[:ANCHORS]].tolist())])
+    return np.stack([short, at.astype(np.uint64)], axis=1).astype(">u4").tobytes().hex()
 
 
 def fingerprint(text: Column | str) -> Column:
-    """Fingerprint of a text: up to ANCHORS syncmers, each 8 hex digits of hash and 8 of position.
+    """Fingerprint of a text: all its syncmers, each 8 hex digits of hash and 8 of position.
 
-    Equal texts have equal fingerprints. The whole text counts, whatever its length. A null or
+    Equal texts have equal fingerprints. A fingerprint grows with its text, by an anchor for
+    about every 16 bytes, so that a passage keeps its anchors in a text of any length. A null or
     empty text has the empty fingerprint; one shorter than OUTER bytes has one anchor.
     """
     @F.arrow_udf("string")
@@ -89,9 +88,7 @@ def _likeness(a: str, b: str) -> float:
         return 0.0
     width = HASH_DIGITS + PLACE_DIGITS
     x, y = ({s[i:i + HASH_DIGITS]: int(s[i + HASH_DIGITS:i + width], 16) for i in range(0, len(s), width)} for s in (a, b))
-    # Beyond the largest hash of a full sketch, that sketch says nothing about its text.
-    known = min((max(s) for s in (x, y) if len(s) == ANCHORS), default="g")
-    union = [h for h in x.keys() | y.keys() if h <= known]
+    union = x.keys() | y.keys()
     shifts = [round((x[h] - y[h]) / SHIFT_STEP) for h in union if h in x and h in y]
     if not shifts:
         return 0.0
@@ -103,8 +100,7 @@ def _likeness(a: str, b: str) -> float:
 def likeness(a: Column | str, b: Column | str) -> Column:
     """Share of text, from 0 to 1, that two fingerprints have in common.
 
-    Of the smallest hashes of both fingerprints together, those that stand in both and are
-    shifted alike count as common. The estimate's standard error is about 0.06.
+    Anchors that stand in both and are shifted alike count as common.
     """
     @F.pandas_udf("double")
     def run(a: pd.Series, b: pd.Series) -> pd.Series:

@@ -129,6 +129,16 @@ def test_fingerprints_tell_shared_text(spark):
     assert got[0] == got[3] == got[4] == 1 and 0.3 < got[1] < 0.7 and got[2] < 0.1 and got[5] == 0 and got[6] > 0.9
 
 
+def sketched(text):
+    return syncmers._sketch(np.frombuffer(text.encode(), np.uint8))
+
+
+def test_a_short_passage_is_found_in_long_texts():
+    passage = prose(20, 50)
+    a, b = (f"{prose(21 + i, 3000)} {passage} {prose(31 + i, 3000)}" for i in range(2))
+    assert 0.004 < syncmers._likeness(sketched(a), sketched(b)) < 0.02
+
+
 def test_syncmers_match_their_definition():
     data = np.frombuffer(prose(9, 60).encode(), np.uint8)
     inner = syncmers._inner_hashes(data)
