@@ -16,8 +16,6 @@ INNER = 9
 # Hex digits of an anchor's hash and position.
 HASH_DIGITS = 8
 PLACE_DIGITS = 8
-# Bytes by which a common anchor's shift may differ from the most frequent shift.
-SHIFT_STEP = 64
 
 
 def _inner_hashes(data: np.ndarray) -> np.ndarray:
@@ -81,26 +79,36 @@ def fingerprint(text: Column | str) -> Column:
     return run(text)
 
 
+def _longest_chain(x: list[str], y: list[str]) -> int:
+    """Length of the longest common subsequence, with a bit for each place in ``y``."""
+    both = set(x) & set(y)
+    y = [h for h in y if h in both]
+    places = dict.fromkeys(both, 0)
+    for i, h in enumerate(y):
+        places[h] |= 1 << i
+    every = free = (1 << len(y)) - 1
+    for h in x:
+        if h in both:
+            met = free & places[h]
+            free = ((free + met) | (free - met)) & every
+    return len(y) - free.bit_count()
+
+
 def _likeness(a: str, b: str) -> float:
     if a == b:
         return 1.0
     if not a or not b:
         return 0.0
     width = HASH_DIGITS + PLACE_DIGITS
-    x, y = ({s[i:i + HASH_DIGITS]: int(s[i + HASH_DIGITS:i + width], 16) for i in range(0, len(s), width)} for s in (a, b))
-    union = x.keys() | y.keys()
-    shifts = [round((x[h] - y[h]) / SHIFT_STEP) for h in union if h in x and h in y]
-    if not shifts:
-        return 0.0
-    usual = max(set(shifts), key=lambda s: (shifts.count(s), -abs(s)))
-    both = sum(abs(s - usual) <= 1 for s in shifts)
-    return 2 * both / (len(union) + both)
+    x, y = ([s[i:i + HASH_DIGITS] for i in range(0, len(s), width)] for s in (a, b))
+    return 2 * _longest_chain(x, y) / (len(x) + len(y))
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
     """Share of text, from 0 to 1, that two fingerprints have in common.
 
-    Anchors that stand in both and are shifted alike count as common.
+    The longest chain of anchors that stand in both, in the same order, counts as common, so
+    text inserted or left out anywhere costs only its own share.
     """
     @F.pandas_udf("double")
     def run(a: pd.Series, b: pd.Series) -> pd.Series:

@@ -139,6 +139,13 @@ def test_a_short_passage_is_found_in_long_texts():
     assert 0.004 < syncmers._likeness(sketched(a), sketched(b)) < 0.02
 
 
+def test_insertions_cost_only_their_own_share():
+    parts = [prose(40 + i, 300) for i in range(4)]
+    longer = f" {prose(50, 35)} ".join(parts)
+    assert syncmers._likeness(sketched(" ".join(parts)), sketched(longer)) > 0.9
+    assert syncmers._likeness(sketched(" ".join(parts)), sketched(" ".join(parts[::-1]))) < 0.4
+
+
 def test_syncmers_match_their_definition():
     data = np.frombuffer(prose(9, 60).encode(), np.uint8)
     inner = syncmers._inner_hashes(data)
