@@ -112,6 +112,7 @@ def lost_lines(docs: DataFrame, texts: DataFrame, max_percent: float = MAX_PERCE
                  .select("host", "text_key", "id", F.xxhash64("host", "line").alias("line"),
                          (F.length("line") - F.length(F.translate("line", " ", "")) + 1).cast("long").alias("words"))
                  .groupBy("host", "line", "text_key").agg(F.min("id").alias("id"), (F.max("words") * F.count("*")).alias("words")))
+    lines = saved(lines, "text-lines")
     # Smaller hosts have the limit max_texts, so few hosts are left to send to every task.
     limits = texts.groupBy("host").agg((F.count("*") * max_percent / 100).alias("limit")).filter(F.col("limit") > max_texts)
     common = (lines.groupBy("host", "line").agg(F.count("*").alias("texts")).filter(F.col("texts") > max_texts)
