@@ -1,7 +1,7 @@
 """One runnable function per step: (spark, tables_dir) -> DataFrame.
 
 ``tables_dir`` holds the Parquet tables ``documents`` (doc_id, text, lang, source, n_chars),
-``pages`` (page_id, url, html) and ``labels`` (doc_id, quality).
+``pages`` (page_id, url, html) and ``labels`` (doc_id, quality, toxic).
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecomlens.llm import (jaccard_join, licenses, line_rules, mixing, packing, personal_data, quality_model, sharding, web_archives)
+from ecomlens.llm import (jaccard_join, licenses, line_rules, mixing, packing, personal_data, quality_model, sharding,
+                          toxicity, web_archives)
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,6 +71,11 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_model.quality_scores(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels"))
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learned from the labelled ones."""
+    return toxicity.toxicity_scores(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels"))
+
+
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 16 contiguous shards of near equal bytes."""
     return (sharding.byte_balanced_shards(_read(spark, tables_dir, "documents"), 16)
