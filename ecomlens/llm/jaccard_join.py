@@ -14,6 +14,7 @@ no task holds a whole group of copies. No pair is missed, sampled or capped.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,25 +33,28 @@ TILE_SHINGLES = 2_000_000
 LEAF = 32
 # Fewest and most groups of the counts that are kept for a document; longer ones have more.
 FEWEST_GROUPS, MOST_GROUPS = 128, 4096
+# Numbers of 64 bits in the bitmap of rows that may have a partner.
+MARK_WORDS = 1 << 19
 
 
 def size_ranges(size: int, percent: int) -> list[tuple[int, int, int]]:
     """(range number, groups, empty groups that may be left out) in which a set of ``size`` has to appear.
 
-    A set appears in its own range and in the next one if a partner there can still reach the
+    A set appears in its own range and in every higher one where a partner can still reach the
     threshold. With ``k`` the largest possible difference of two similar sets of the range
     and ``e`` groups that may be left out, there are k + 1 + 2e groups: two similar sets agree
     in at least 2e + 1 of them, and in e + 1 that neither leaves out.
     """
     out = []
     number = int(np.floor(np.log(max(size, 1)) / np.log(SIZE_STEP)))
-    for r in (number - 1, number, number + 1, number + 2):
+    for r in count(number - 1):
         low, high = np.ceil(SIZE_STEP ** r), np.ceil(SIZE_STEP ** (r + 1)) - 1
+        if percent * low > 100 * size:
+            return out
         differing = int(2 * high * (100 - percent) // (100 + percent))
-        if percent * low <= 100 * size and size <= high and differing > 0:
+        if size <= high and differing > 0:
             left_out = 1 + differing // 16
             out.append((r, differing + 1 + 2 * left_out, left_out))
-    return out
 
 
 def block_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
@@ -248,6 +252,21 @@ def _row_keys(docs: DataFrame) -> dict[str, Column]:
     return {"k1": F.coalesce(docs["doc_id"].cast("long"), F.lit(-1 << 63)), "k2": F.xxhash64(docs["text"])}
 
 
+def _with_partners(rows: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The ``rows`` that may be in ``tiles``, by a bitmap over hashes of their keys.
+
+    The bitmap has at most MARK_WORDS numbers, so it can be sent to every task, and the texts
+    of rows without a partner never leave theirs. Rows that share a bit with another row stay
+    and drop out in the join that follows.
+    """
+    def word(df: DataFrame) -> DataFrame:
+        place = F.pmod(F.xxhash64("k1", "k2"), F.lit(64 * MARK_WORDS))
+        return df.withColumn("word", F.shiftright(place, 6)).withColumn("bit", F.expr("shiftleft(1L, int(pmod(xxhash64(k1, k2), 64L)))"))
+
+    marks = word(tiles.select("k1", "k2")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    return word(rows).join(F.broadcast(marks), "word").filter(F.col("bits").bitwiseAND(F.col("bit")) != 0).drop("word", "bit", "bits")
+
+
 def _links(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b): set ids of linked pairs among the texts of each tile, enough of them to connect
     all that are connected there. ``texts`` has tile and text."""
@@ -296,7 +315,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # One document stands for all with the same shingles.
     first = profiles.filter("set_id is not null").groupBy("set_id").agg(F.min(F.struct("k1", "k2", "counts")).alias("first"))
     tiles = saved(_paired(_tiles(blocks).join(first, "set_id").select("tile", "first.*"), percent), "shingle-tiles")
-    texts = docs.select("text", *[c.alias(k) for k, c in _row_keys(docs).items()]).join(tiles, ["k1", "k2"])
+    texts = _with_partners(docs.select("text", *[c.alias(k) for k, c in _row_keys(docs).items()]), tiles).join(tiles, ["k1", "k2"])
     links = saved(_links(texts.select("tile", "text"), words, percent), "shingle-links")
     groups = components_of_links(links, "a", "b")
     sets = (profiles.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))

@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -57,7 +58,7 @@ def shingles(text, n):
     return {tuple(w[i:i + n]) for i in range(len(w) - n + 1)} if len(w) >= n else ({tuple(w)} if w else set())
 
 
-@pytest.mark.parametrize("words,percent", [(3, 90), (5, 80)])
+@pytest.mark.parametrize("words,percent", [(3, 90), (5, 80), (2, 50)])
 def test_near_duplicates_match_all_pairs(docs, rows, words, percent):
     sets = {i: shingles(t, words) for i, t, _ in rows if i is not None}
     group = {i: i for i in sets}
@@ -78,6 +79,13 @@ def test_large_groups_are_cut_into_tiles_without_losing_links(spark, monkeypatch
     assert {r.component_id for r in jaccard_join.near_duplicates(docs, 3, 90).collect()} == {0}
 
 
+def test_sets_of_different_size_link_at_low_thresholds(spark):
+    words = prose(16, 230).split(" ")
+    docs = table(spark, [(n, " ".join(words[:n]), "a") for n in (102, 201, 90, 180, 44)])
+    got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs, 3, 50).collect()}
+    assert got == {102: 90, 201: 90, 90: 90, 180: 90, 44: 44}
+
+
 def test_one_document_of_each_group_stays(docs, empty):
     kept = jaccard_join.without_near_duplicates(docs)
     ids = [r.doc_id for r in kept.collect()]
@@ -124,34 +132,70 @@ def test_packing_keeps_every_limit(spark):
 def test_fingerprints_tell_shared_text(spark):
     a, b = prose(7, 800), prose(8, 800)
     half = a[:len(a) // 2] + b[len(a) // 2:]
-    rows = spark.createDataFrame([(a, a), (a, half), (a, b), ("", None), ("short", "short"), ("short", "other"), (a, "added words " + a)], "x string, y string")
-    got = [r[0] for r in rows.select(syncmers.fingerprint("x").alias("x"), syncmers.fingerprint("y").alias("y")).select(syncmers.likeness("x", "y")).collect()]
-    assert got[0] == got[3] == got[4] == 1 and 0.3 < got[1] < 0.7 and got[2] < 0.1 and got[5] == 0 and got[6] > 0.9
+    rows = spark.createDataFrame([(1, a, a), (2, a, half), (3, a, b), (4, "", None), (5, "short", "short"), (6, "short", "other"), (7, a, "added words " + a), (7, a, a)],
+                                 "doc_id long, x string, y string")
+    found = syncmers.with_fingerprints(rows, "x", ["y"])
+    assert found.columns == ["doc_id", "x", "y", "near_y"] and syncmers.with_fingerprints(rows.limit(0), "x", ["y"]).count() == 0
+    got = [r.near_y for r in found.collect()]
+    assert got[0] == got[3] == got[4] == got[7] == 1 and 0.3 < got[1] < 0.7 and got[2] < 0.1 and got[5] == 0 and got[6] > 0.9
+    assert all((r.x == r.y) == (r.near_y == 1) for r in found.collect())
 
 
 def sketched(text):
-    return syncmers._sketch(np.frombuffer(text.encode(), np.uint8))
+    return syncmers.sketch(np.frombuffer(text.encode(), np.uint8))
+
+
+def plain_common(x, y):
+    """Length of the longest common subsequence by the usual table."""
+    row = [0] * (len(y) + 1)
+    for a in x:
+        before = 0
+        for j, b in enumerate(y):
+            before, row[j + 1] = row[j + 1], before + 1 if a == b else max(row[j], row[j + 1])
+    return row[-1]
+
+
+def test_chain_is_the_longest_common_subsequence():
+    rng = np.random.default_rng(6)
+    for _ in range(200):
+        x, y = (rng.permutation(60)[:rng.integers(0, 40)].astype(np.uint32) for _ in range(2))
+        assert syncmers.longest_chain(x, y) == plain_common(x.tolist(), y.tolist())
+    x, y = (rng.integers(0, 5, 50).astype(np.uint32) for _ in range(2))  # repeated anchors: a common subsequence, perhaps a shorter one
+    assert 0 < syncmers.longest_chain(x, y) <= plain_common(x.tolist(), y.tolist())
+
+
+def test_monotonous_and_very_long_texts_stay_small():
+    assert len(sketched("a" * 100_000)) == 1 and len(sketched("abcde " * 20_000)) <= 6
+    long = prose(60, 20_000) * 90  # about 10 MB
+    tracemalloc.start()
+    x, y = sketched(long), sketched(long[5_000_000:] + long[:5_000_000])
+    assert 0.4 < syncmers.likeness(x, y) < 1
+    assert tracemalloc.get_traced_memory()[1] < 300_000_000
+    tracemalloc.stop()
 
 
 def test_a_short_passage_is_found_in_long_texts():
     passage = prose(20, 50)
     a, b = (f"{prose(21 + i, 3000)} {passage} {prose(31 + i, 3000)}" for i in range(2))
-    assert 0.004 < syncmers._likeness(sketched(a), sketched(b)) < 0.02
+    assert 0.004 < syncmers.likeness(sketched(a), sketched(b)) < 0.02
 
 
 def test_insertions_cost_only_their_own_share():
     parts = [prose(40 + i, 300) for i in range(4)]
     longer = f" {prose(50, 35)} ".join(parts)
-    assert syncmers._likeness(sketched(" ".join(parts)), sketched(longer)) > 0.9
-    assert syncmers._likeness(sketched(" ".join(parts)), sketched(" ".join(parts[::-1]))) < 0.4
+    assert syncmers.likeness(sketched(" ".join(parts)), sketched(longer)) > 0.9
+    assert syncmers.likeness(sketched(" ".join(parts)), sketched(" ".join(parts[::-1]))) < 0.4
 
 
-def test_syncmers_match_their_definition():
+def test_syncmers_match_their_definition(monkeypatch):
     data = np.frombuffer(prose(9, 60).encode(), np.uint8)
     inner = syncmers._inner_hashes(data)
     span = syncmers.OUTER - syncmers.INNER + 1
     expected = [i for i in range(len(data) - syncmers.OUTER + 1) if inner[i:i + span].min() in (inner[i], inner[i + span - 1])]
     assert syncmers.anchors(data)[0].tolist() == expected
+    whole = syncmers.anchors(data)
+    monkeypatch.setattr(syncmers, "PIECE", 50)
+    assert all((a == b).all() for a, b in zip(whole, syncmers.anchors(data)))
 
 
 def test_archives_give_back_every_page(spark):
