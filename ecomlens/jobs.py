@@ -14,8 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ecomlens.plans import (approx, audience, devices, errors, flat, funnels, graphs, items, kpis, landing, models,
-                            pages, quality, rebuild, rollups, search, timing)
+from ecomlens.plans import (approx, audience, curated, devices, errors, flat, funnels, graphs, items, kpis, landing, models,
+                            monitoring, orders, pages, quality, rebuild, rollups, search, timing)
 from ecomlens.plans.kpis import DEFAULT_HOST
 from ecomlens.sources import Tables, shared_dir
 from ecomlens.sources.tables import DateLike
@@ -262,6 +262,41 @@ def duplicate_transactions(spark, tables_dir, start=None, end=None):
     return quality.duplicate_transactions(_ev(spark, tables_dir, start, end))
 
 
+# ----------------------------------------------------------------- orders and buyers
+
+def channel_attribution(spark, tables_dir, start=None, end=None, days=30):
+    t = Tables(spark, tables_dir)
+    return orders.channel_attribution(t.events(start, end), t.session_sources(), days)
+
+
+def buyer_value_scores(spark, tables_dir, start=None, end=None):
+    return orders.buyer_value_scores(_ev(spark, tables_dir, start, end))
+
+
+def revenue_reconciliation(spark, tables_dir, start=None, end=None):
+    return orders.revenue_reconciliation(_ev(spark, tables_dir, start, end))
+
+
+# ----------------------------------------------------------------- monitoring
+
+def kpi_anomalies(spark, tables_dir, start=None, end=None, threshold=5.0):
+    return monitoring.kpi_anomalies(_ev(spark, tables_dir, start, end), threshold)
+
+
+def automated_traffic(spark, tables_dir, start=None, end=None, host=DEFAULT_HOST):
+    """Daily KPIs of people: automated visitors are found by their behaviour and left out."""
+    return monitoring.people_kpis(_ev(spark, tables_dir, start, end), host)
+
+
+# ----------------------------------------------------------------- curated events
+
+def curated_events(spark, tables_dir, start=None, end=None, root=None):
+    """Bring the curated store at ``root`` (default: a new one in the cluster's shared folder) up
+    to date with the shards of the range, and return its events."""
+    root = root or f"{shared_dir(spark)}/curated/{uuid.uuid4().hex}"
+    return curated.curated_events(curated.curate_events(spark, _ev(spark, tables_dir, start, end), root))
+
+
 # ----------------------------------------------------------------- approximate reports
 
 def approx_sessions_by_page(spark, tables_dir, start=None, end=None, rsd=0.015):

@@ -1,18 +1,11 @@
 """Incremental maintenance of stored tables from delivered batches of whole shards.
 
-A batch is a DataFrame of export rows covering whole shard days. Each job keeps, under
-its own root folder:
-
-* ``_ledger/version=N`` - the shard days applied by commit N (written last),
-* ``state/version=N`` - mergeable per-key state after commit N (when the job needs one),
-* ``table`` - the published table.
-
-Applying a batch drops shard days the ledger already holds (a re-delivered batch is a
-no-op), merges the rest into the latest state, writes the next state version, rewrites
-the published table, and only then appends the ledger entry. A crash before the ledger
-entry leaves the previous commit intact, and re-running recomputes the same next
-version, so reruns and restarts change nothing. Merges are exact because every shard
-day enters exactly once.
+A batch is a DataFrame of export rows covering whole shard days. Each job keeps its state in a
+:class:`ecomlens.sources.SnapshotStore` under its own root folder, dealt into buckets by key.
+Applying a batch drops shard days that were applied before (a re-delivered batch changes
+nothing), merges the rest into the buckets that it touches, and commits these together with
+its days. A crash before the commit leaves the former tables, and a rerun does the same work
+again. Merges are exact because every shard day enters exactly once.
 """
 
 from __future__ import annotations
@@ -25,58 +18,27 @@ from pyspark.sql import functions as F
 from ecomlens.functions import param_int, param_str, valid_transaction
 from ecomlens.plans.errors import CHECKOUT_ERROR, cohorts_from_state, error_state
 from ecomlens.plans.kpis import DEFAULT_HOST, daily_kpis
-from ecomlens.sources.sinks import overwrite_days, read_or_none, replace_table, shared_dir
+from ecomlens.sources import SnapshotStore, bucket, checkpointed
 
 
-class ShardLedger:
-    """Which shard days have been applied to the tables under ``root``, and by which commit."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.path = f"{self.root}/_ledger"
-
-    def entries(self) -> DataFrame | None:
-        df = read_or_none(self.spark, self.path)
-        if df is None:
-            return None
-        return df.select(F.col("shard_date").cast("date"), F.col("version").cast("int"))
-
-    def version(self) -> int:
-        e = self.entries()
-        if e is None:
-            return 0
-        v = e.agg(F.max("version")).first()[0]
-        return int(v or 0)
-
-    def new_rows(self, batch: DataFrame) -> DataFrame:
-        """Rows of ``batch`` whose shard day has not been applied yet."""
-        e = self.entries()
-        if e is None:
-            return batch
-        return batch.join(e.select("shard_date").distinct(), "shard_date", "left_anti")
-
-    def commit(self, version: int, shard_days: DataFrame) -> None:
-        """Record ``shard_days`` as applied by commit ``version`` (a ``version=N`` folder)."""
-        (shard_days.select(F.col("shard_date").cast("date")).distinct()
-            .coalesce(1)
-            .write.mode("overwrite").parquet(f"{self.path}/version={version}"))
+def _apply(spark: SparkSession, batch: DataFrame, root: str,
+           merge: Callable[[DataFrame, SnapshotStore], dict[str, DataFrame]]) -> SnapshotStore:
+    """Commit the tables that ``merge(new_rows, store)`` makes of the shards not applied yet."""
+    store = SnapshotStore(spark, root)
+    applied = store.applied()
+    new = batch.filter(~F.col("shard_date").isin(applied)) if applied else batch
+    days = [r[0] for r in new.select("shard_date").distinct().collect()]  # one row per shard
+    if days:
+        store.commit(merge(new, store), days)
+    return store
 
 
-def _apply(spark: SparkSession, batch: DataFrame, root: str,
-           merge: Callable[[DataFrame, DataFrame | None, int], None]) -> bool:
-    """Shared commit protocol. ``merge(new_rows, previous_state_root, version)`` writes
-    the next state and the published table. Returns False when nothing was new."""
-    shared_dir(spark)
-    ledger = ShardLedger(spark, root)
-    new = ledger.new_rows(batch)
-    days = new.select("shard_date").distinct().checkpoint()
-    if days.isEmpty():
-        return False
-    version = ledger.version() + 1
-    merge(new.join(days, "shard_date", "left_semi"), version - 1 if version > 1 else None, version)
-    ledger.commit(version, days)
-    return True
+def _merged(store: SnapshotStore, table: str, delta: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``delta`` merged with the stored rows of the buckets that its keys fall into."""
+    delta = checkpointed(delta.withColumn("part", bucket(key)))
+    old = store.read(table, [r[0] for r in delta.select("part").distinct().collect()])
+    rows = delta.drop("part")
+    return merge(rows if old is None else old.unionByName(rows)).withColumn("part", bucket(key))
 
 
 # --------------------------------------------------------------------------- daily KPIs
@@ -88,22 +50,20 @@ def apply_daily_kpis_batch(spark: SparkSession, batch: DataFrame, root: str,
     A day's KPIs depend on that shard day alone, so only the day partitions in the
     batch are recomputed and overwritten; other days stay as they are.
     """
-    table = f"{root}/table"
-
-    def merge(new: DataFrame, _prev: int | None, _version: int) -> None:
-        overwrite_days(daily_kpis(new, host), table, "event_date")
+    def merge(new: DataFrame, _store: SnapshotStore) -> dict[str, DataFrame]:
+        return {"table": daily_kpis(new, host).withColumn("part", F.col("event_date").cast("string"))}
 
     _apply(spark, batch, root, merge)
     return read_daily_kpis(spark, root)
 
 
 def read_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """The stored daily KPI table; without rows if no batch has given it any yet."""
     counts = ["total_users", "sessions", "users_with_add_to_cart", "users_with_view_cart", "users_with_begin_CheckOut",
               "users_with_transaction"]
-    # The stated schema also reads a table that no batch has given a row yet.
-    df = spark.read.schema(", ".join([f"{c} bigint" for c in counts] + ["event_date date"])).parquet(f"{root}/table")
-    return df.select("event_date", "total_users", "sessions", "users_with_add_to_cart", "users_with_view_cart",
-                     "users_with_begin_CheckOut", "users_with_transaction")
+    empty = spark.createDataFrame([], ", ".join(["event_date date", *[f"{c} bigint" for c in counts]]))
+    table = SnapshotStore(spark, root).read("table")
+    return empty if table is None else table.select(*empty.columns)
 
 
 # --------------------------------------------------------------------------- error recovery
@@ -113,19 +73,16 @@ def apply_error_recovery_batch(spark: SparkSession, batch: DataFrame, root: str,
     """Update per-user first-error and last-purchase state with ``batch`` and republish
     the cohort table. The state is keyed by user, so history is never rescanned."""
 
-    def merge(new: DataFrame, prev: int | None, version: int) -> None:
-        delta = error_state(new, error_id, keep_all=True)
-        if prev is not None:
-            old = spark.read.parquet(f"{root}/state/version={prev}")
-            delta = (old.unionByName(delta).groupBy("user_pseudo_id")
-                        .agg(F.min("first").alias("first"), F.max("last_purchase_ts").alias("last_purchase_ts")))
-        replace_table(delta, f"{root}/state/version={version}")
-        state = spark.read.parquet(f"{root}/state/version={version}")
-        replace_table(cohorts_from_state(state), f"{root}/table")
+    def merged(users: DataFrame) -> DataFrame:
+        return users.groupBy("user_pseudo_id").agg(F.min("first").alias("first"), F.max("last_purchase_ts").alias("last_purchase_ts"))
 
-    _apply(spark, batch, root, merge)
-    return spark.read.parquet(f"{root}/table").select(
-        "first_error_date", "market_id", "total_users_with_error", "recovered_users")
+    def merge(new: DataFrame, store: SnapshotStore) -> dict[str, DataFrame]:
+        return {"users": _merged(store, "users", error_state(new, error_id, keep_all=True), "user_pseudo_id", merged)}
+
+    users = _apply(spark, batch, root, merge).read("users")
+    if users is None:  # no error and no purchase so far
+        users = error_state(batch.limit(0), error_id, keep_all=True)
+    return cohorts_from_state(users)
 
 
 # --------------------------------------------------------------------------- orders
@@ -168,19 +125,15 @@ def apply_transactions_batch(spark: SparkSession, batch: DataFrame, root: str) -
     them, while ``times_reported`` counts every row.
     """
 
-    def merge(new: DataFrame, prev: int | None, version: int) -> None:
-        delta = transaction_state(new)
-        if prev is not None:
-            old = spark.read.parquet(f"{root}/state/version={prev}")
-            delta = (old.unionByName(delta).groupBy("transaction_id")
-                        .agg(F.min("first").alias("first"), F.max("last_ts").alias("last_ts"),
-                             F.sum("times_reported").alias("times_reported")))
-        replace_table(delta, f"{root}/state/version={version}")
-        replace_table(transactions_from_state(spark.read.parquet(f"{root}/state/version={version}")),
-                      f"{root}/table")
+    def merged(orders: DataFrame) -> DataFrame:
+        return orders.groupBy("transaction_id").agg(F.min("first").alias("first"), F.max("last_ts").alias("last_ts"),
+                                                    F.sum("times_reported").alias("times_reported"))
 
-    _apply(spark, batch, root, merge)
-    return spark.read.parquet(f"{root}/table")
+    def merge(new: DataFrame, store: SnapshotStore) -> dict[str, DataFrame]:
+        return {"orders": _merged(store, "orders", transaction_state(new), "transaction_id", merged)}
+
+    orders = _apply(spark, batch, root, merge).read("orders")
+    return transactions_from_state(transaction_state(batch.limit(0)) if orders is None else orders)
 
 
 # --------------------------------------------------------------------------- user profiles
@@ -214,22 +167,23 @@ def apply_user_profiles_batch(spark: SparkSession, batch: DataFrame, root: str)
     """Merge ``batch`` into one profile row per user. Distinct sessions and transactions
     are kept as (user, id) pair tables so counts stay exact across batches."""
 
-    def merge(new: DataFrame, prev: int | None, version: int) -> None:
-        p, s, t = _profile_parts(new)
-        if prev is not None:
-            base = f"{root}/state/version={prev}"
-            p = (spark.read.parquet(f"{base}/profiles").unionByName(p).groupBy("user_pseudo_id")
-                 .agg(F.min("first_seen_ts").alias("first_seen_ts"), F.max("last_seen_ts").alias("last_seen_ts"),
-                      F.sum("events").alias("events"), F.max("last_market").alias("last_market")))
-            s = spark.read.parquet(f"{base}/sessions").unionByName(s).distinct()
-            t = spark.read.parquet(f"{base}/transactions").unionByName(t).distinct()
-        out = f"{root}/state/version={version}"
-        replace_table(p, f"{out}/profiles")
-        replace_table(s, f"{out}/sessions")
-        replace_table(t, f"{out}/transactions")
-        replace_table(profiles_from_state(spark.read.parquet(f"{out}/profiles"),
-                                          spark.read.parquet(f"{out}/sessions"),
-                                          spark.read.parquet(f"{out}/transactions")), f"{root}/table")
-
-    _apply(spark, batch, root, merge)
-    return spark.read.parquet(f"{root}/table")
+    def seen(profiles: DataFrame) -> DataFrame:
+        return profiles.groupBy("user_pseudo_id").agg(F.min("first_seen_ts").alias("first_seen_ts"), F.max("last_seen_ts").alias("last_seen_ts"),
+                                                      F.sum("events").alias("events"), F.max("last_market").alias("last_market"))
+
+    def merge(new: DataFrame, store: SnapshotStore) -> dict[str, DataFrame]:
+        merges = {"profiles": seen, "sessions": DataFrame.distinct, "transactions": DataFrame.distinct}
+        tables = {name: checkpointed(_merged(store, name, delta, "user_pseudo_id", merged))
+                  for (name, merged), delta in zip(merges.items(), _profile_parts(new))}
+        # A bucket that the batch gives profiles but no new sessions or orders keeps those it has.
+        touched = {r[0] for r in tables["profiles"].select("part").distinct().collect()}
+        pairs = []
+        for name in ("sessions", "transactions"):
+            rewritten = {r[0] for r in tables[name].select("part").distinct().collect()}
+            kept = store.read(name, touched - rewritten)
+            rows = tables[name].drop("part")
+            pairs.append(rows if kept is None else rows.unionByName(kept))
+        return {**tables, "table": profiles_from_state(tables["profiles"].drop("part"), *pairs).withColumn("part", bucket("user_pseudo_id"))}
+
+    table = _apply(spark, batch, root, merge).read("table")
+    return profiles_from_state(*_profile_parts(batch.limit(0))) if table is None else table

@@ -55,7 +55,7 @@ def session_features(ev: DataFrame) -> DataFrame:
                  F.sum(F.when(clean, param_int("engagement_time_msec"))).cast("double").alias("engagement_ms"),
                  F.max(F.when(clean, param_int("ga_session_number"))).cast("double").alias("session_number"),
                  F.sum(F.when(clean & (name == "add_to_cart"), F.size("items"))).cast("double").alias("items_added"),
-                 F.max(F.when(clean, param_str("market_id"))).alias("market_id"),
+                 F.max(F.when(clean, F.upper(trim_space(param_str("market_id"))))).alias("market_id"),
                  F.max(F.when(clean, F.col("device.category"))).alias("device_category"))
             .withColumn("start_date", event_day(F.col("_first.event_date")))
             .drop("_first")
@@ -68,15 +68,17 @@ def _numeric_features() -> list[str]:
 
 
 def fit_propensity(train: DataFrame, seed: int = 7) -> PipelineModel:
-    """Gradient-boosted trees on the session features."""
+    """Gradient-boosted trees on the session features. The trees have a bin for each market and device category."""
+    train = train.fillna({"market_id": "", "device_category": ""})
+    kinds = train.agg(F.greatest(F.count_distinct("market_id"), F.count_distinct("device_category"))).first()[0]
     stages = [
         StringIndexer(inputCol="market_id", outputCol="market_idx", handleInvalid="keep"),
         StringIndexer(inputCol="device_category", outputCol="device_idx", handleInvalid="keep"),
         VectorAssembler(inputCols=_numeric_features() + ["market_idx", "device_idx"], outputCol="features",
                         handleInvalid="keep"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=seed),
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, maxBins=max(32, kinds + 1), seed=seed),
     ]
-    return Pipeline(stages=stages).fit(train.fillna({"market_id": "", "device_category": ""}))
+    return Pipeline(stages=stages).fit(train)
 
 
 def score_sessions(model: PipelineModel, sessions: DataFrame) -> DataFrame:

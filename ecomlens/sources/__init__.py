@@ -16,8 +16,11 @@ from ecomlens.sources.sinks import (
     read_or_none,
     checkpointed,
 )
+from ecomlens.sources.snapshots import SnapshotStore, bucket
 
 __all__ = [
+    "SnapshotStore",
+    "bucket",
     "EVENT_SCHEMA",
     "BRAND_RULES_SCHEMA",
     "CATEGORY_SLUGS_SCHEMA",

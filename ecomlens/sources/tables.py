@@ -72,6 +72,9 @@ class Tables:
                names: Iterable[str] | None = None) -> DataFrame:
         return read_events(self.spark, self.path("ga_events"), start, end, host, names)
 
+    def session_sources(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("session_sources"))
+
     def brand_rules(self) -> DataFrame:
         return self.spark.read.schema(BRAND_RULES_SCHEMA).parquet(self.path("brand_rules"))
 

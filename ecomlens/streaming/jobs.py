@@ -42,7 +42,7 @@ def read_events_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return r.parquet(source)
 
 
-def _start(df: DataFrame, mode: str, checkpoint: str, sink, trigger: dict | None) -> StreamingQuery:
+def start_stream(df: DataFrame, mode: str, checkpoint: str, sink, trigger: dict | None) -> StreamingQuery:
     spark = df.sparkSession
     shared_dir(spark)
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
@@ -94,7 +94,7 @@ def daily_kpis_stream(spark: SparkSession, source: str, checkpoint: str, output:
                                               for c, k in _KPI_KINDS.items()]))
         replace_table(table, output)
 
-    return _start(counts, "complete", checkpoint, publish, trigger)
+    return start_stream(counts, "complete", checkpoint, publish, trigger)
 
 
 # --------------------------------------------------------------------------- item cart volume
@@ -109,7 +109,7 @@ def _upsert_days(spark: SparkSession, changed: DataFrame, table: str, keys: list
     old = read_or_none(spark, table)
     if old is not None:
         days = changed.select(day_col).distinct()
-        kept = null_safe_join(old.join(days, day_col, "left_semi"), changed.select(*keys), keys, "left_anti")
+        kept = null_safe_join(null_safe_join(old, days, [day_col], "left_semi"), changed.select(*keys), keys, "left_anti")
         changed = kept.unionByName(changed).checkpoint()
     overwrite_days(changed, table, day_col)
 
@@ -130,7 +130,7 @@ def item_cart_volume_stream(spark: SparkSession, source: str, checkpoint: str, o
     def publish(batch: DataFrame, _batch_id: int) -> None:
         _upsert_days(spark, batch, output, _ITEM_KEYS, "date")
 
-    return _start(agg, "update", checkpoint, publish, trigger)
+    return start_stream(agg, "update", checkpoint, publish, trigger)
 
 
 # --------------------------------------------------------------------------- error recovery
@@ -163,4 +163,4 @@ def error_recovery_stream(spark: SparkSession, source: str, checkpoint: str, out
         state = spark.read.schema(changed.schema).parquet(users)
         replace_table(cohorts_from_state(state), f"{output}/cohorts")
 
-    return _start(agg, "update", checkpoint, publish, trigger)
+    return start_stream(agg, "update", checkpoint, publish, trigger)

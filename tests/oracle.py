@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 PLANS = Path(__file__).resolve().parent.parent / "ecomlens" / "plans"
-TABLES = ["ga_events", "brand_rules", "category_slugs"]
+TABLES = ["ga_events", "session_sources", "brand_rules", "category_slugs"]
 
 
 def data_dir(scale: str) -> str:
