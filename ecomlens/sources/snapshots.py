@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ecomlens.sources.sinks import read_or_none
 
 PART = "part"
-BUCKETS = 64
+BUCKETS = 32
 _APPLIED = "_applied"
+_MANIFEST = f"version long, table string, {PART} string, folder string, schema string"
 
 
 def bucket(*keys: str) -> Column:
@@ -34,14 +38,17 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def _latest(self) -> tuple[int, dict[tuple[str, str], str]]:
-        """The number of the last commit and the folder per (table, part): one entry per part and day."""
-        manifest = read_or_none(self.spark, f"{self.root}/_manifest")
-        if manifest is None:
-            return 0, {}
-        version = manifest.agg(F.max("version")).first()[0]
-        rows = manifest.filter(F.col("version") == version).collect()
-        return version, {(r["table"], r[PART]): r.folder for r in rows}
+    def _latest(self) -> tuple[int, dict[tuple[str, str], Row]]:
+        """The number of the last commit and its entry per (table, part): one for each part and day."""
+        try:
+            commits = self.spark.read.schema(_MANIFEST).parquet(f"{self.root}/_manifest")
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return 0, {}
+            raise
+        last = (commits.groupBy("version").agg(F.collect_list(F.struct("table", PART, "folder", "schema")).alias("entries"))
+                       .orderBy(F.desc("version")).limit(1).collect())
+        return (last[0].version, {(e["table"], e[PART]): e for e in last[0].entries}) if last else (0, {})
 
     def applied(self) -> set[dt.date]:
         """The shard days that commits have applied."""
@@ -50,9 +57,11 @@ class SnapshotStore:
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame | None:
         """The current rows of ``table``, or of some of its parts; None if there are none."""
         wanted = None if parts is None else set(parts)
-        folders = [f"{self.root}/{folder}" for (name, part), folder in self._latest()[1].items()
-                   if name == table and (wanted is None or part in wanted)]
-        return self.spark.read.parquet(*folders) if folders else None
+        found = [e for (name, part), e in self._latest()[1].items() if name == table and (wanted is None or part in wanted)]
+        if not found:
+            return None
+        schema = StructType.fromJson(json.loads(found[-1].schema))
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{e.folder}" for e in found])
 
     def commit(self, tables: dict[str, DataFrame], applied: Iterable[dt.date] = ()) -> None:
         """Replace the parts that occur in ``tables``, whose rows name theirs in the column PART,
@@ -65,8 +74,8 @@ class SnapshotStore:
             written = read_or_none(self.spark, f"{self.root}/{folder}")
             if written is not None and PART in written.columns:
                 found = written.select(F.col(PART).cast("string")).distinct().collect()
-                entries |= {(name, r[0]): f"{folder}/{PART}={r[0]}" for r in found}
-        entries |= {(_APPLIED, day.isoformat()): "" for day in applied}
-        rows = [(version + 1, *key, folder) for key, folder in entries.items()]
-        manifest = self.spark.createDataFrame(rows, f"version long, table string, {PART} string, folder string")
+                schema = rows.drop(PART).schema.json()
+                entries |= {(name, r[0]): Row(table=name, part=r[0], folder=f"{folder}/{PART}={r[0]}", schema=schema) for r in found}
+        entries |= {(_APPLIED, day.isoformat()): Row(table=_APPLIED, part=day.isoformat(), folder="", schema="") for day in applied}
+        manifest = self.spark.createDataFrame([(version + 1, *entry) for entry in entries.values()], _MANIFEST)
         manifest.coalesce(1).write.mode("append").parquet(f"{self.root}/_manifest")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from events import DAY, HOST, event, frame, item, param
 from ecomlens.functions import trim_space
 from ecomlens.plans import errors, funnels, items, kpis, pages
-from ecomlens.sources import read_events
+from ecomlens.sources import SnapshotStore, read_events
 
 PDP = f"https://{HOST}/categories/tools/acme-drill/"
 
@@ -398,7 +398,7 @@ def test_recovery_state_holds_only_errors_and_purchases(spark, scratch_dir):
     second = frame(spark, [event("site_error", day=nxt, ts=5, params=[param("error_id", s="checkout")]), event("purchase", day=nxt, ts=6),
                            event("page_view", day=nxt, user="u3")])
     assert rows(incremental.apply_error_recovery_batch(spark, second, scratch_dir), "total_users_with_error", "recovered_users") == [(1, 1)]
-    assert spark.read.parquet(f"{scratch_dir}/state/version=2").count() == 1
+    assert SnapshotStore(spark, scratch_dir).read("users").count() == 1
 
 
 def test_segment_funnel_counts_sessions_in_every_segment_they_visit(spark):
