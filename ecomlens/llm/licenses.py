@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +19,45 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Usual notices, with the label of the licence they grant.
-TEMPLATES = {
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "licensed under the apache license version 2 0": "apache-2",
-    "you may not use this file except in compliance with the license": "apache-2",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
-    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
-    "this work is licensed under the gnu general public license version 3": "gpl-3",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-}
+class Notice(NamedTuple):
+    """A usual notice. A block of text that holds most of it grants the licence ``label`` only if it
+    has all words of ``names`` and none of ``never``, which tell it from notices alike."""
+
+    label: str
+    text: str
+    names: str
+    never: str = ""
+
+
+NOTICES = [
+    Notice("mit", "released under the mit license", "mit"),
+    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "permission charge copy"),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "purpose fee"),
+    Notice("apache-2", "licensed under the apache license version 2 0", "apache 2"),
+    Notice("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license", "apache compliance"),
+    Notice("bsd", "released under the bsd license", "bsd"),
+    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+           "redistribution source binary"),
+    Notice("gpl", "released under the gpl license", "gpl"),
+    Notice("gpl-2", "licensed under the gnu general public license version 2", "gnu 2", "lesser affero library 3"),
+    Notice("gpl-3", "licensed under the gnu general public license version 3", "gnu 3", "lesser affero 2"),
+    Notice("gpl-2", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2",
+           "gnu 2", "lesser affero library 3"),
+    Notice("gpl-3", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3",
+           "gnu 3", "lesser affero 2"),
+    Notice("lgpl", "licensed under the gnu lesser general public license", "gnu lesser"),
+    Notice("agpl-3", "licensed under the gnu affero general public license version 3", "gnu affero"),
+    Notice("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla 2"),
+    Notice("cc-by", "licensed under cc by 4 0", "cc by", "nc sa nd"),
+    Notice("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa", "nc"),
+    Notice("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd", "nc"),
+    Notice("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
+    Notice("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", "commons attribution", "noncommercial sharealike noderivatives"),
+    Notice("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license", "attribution sharealike", "noncommercial"),
+    Notice("cc-by-nd", "this work is licensed under a creative commons attribution noderivatives 4 0 international license", "attribution noderivatives", "noncommercial"),
+    Notice("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license", "attribution noncommercial"),
+    Notice("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered domain"),
+]
 
 RESULT = ("doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, "
           "labels string, score double")
@@ -73,10 +101,11 @@ class TemplateIndex:
     are looked at.
     """
 
-    def __init__(self, templates: dict[str, str], percent: int, frequency: dict[int, int]):
-        self.sets = [np.unique(word_hashes(t)) for t in templates]
-        self.labels = list(templates.values())
-        self.lengths = [len(word_hashes(t)) for t in templates]
+    def __init__(self, notices: list[Notice], percent: int, frequency: dict[int, int]):
+        self.sets = [np.unique(word_hashes(n.text)) for n in notices]
+        self.labels = [n.label for n in notices]
+        self.lengths = [len(word_hashes(n.text)) for n in notices]
+        self.names = [(np.unique(word_hashes(n.names)), word_hashes(n.never)) for n in notices]
         self.needs = [-(-percent * len(s) // 100) for s in self.sets]
         self.tokens = np.unique(np.concatenate(self.sets))
         prefix: dict[int, list[tuple[int, int]]] = {}
@@ -108,32 +137,39 @@ class TemplateIndex:
                 rest = {t for t in hits.tolist() if self.ranks[k][t] >= place}
                 if len(rest) + place < need:
                     continue
-                best = self._best(near, self.sets[k], span)
+                best = self._best(near, self.sets[k], span, *self.names[k])
                 if best >= need:
                     found[self.labels[k]] = max(found.get(self.labels[k], 0.0), best / size)
         return found
 
     @staticmethod
-    def _best(words: np.ndarray, tokens: np.ndarray, span: int) -> int:
-        """Most distinct ``tokens`` in any ``span`` consecutive words."""
-        inside = np.flatnonzero(np.isin(words, tokens))
-        return max((len(np.unique(words[inside[(inside >= s) & (inside < s + span)]])) for s in inside.tolist()), default=0)
-
-
-def scan_licenses(docs: DataFrame, percent: int = 80, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+    def _best(words: np.ndarray, tokens: np.ndarray, span: int, names: np.ndarray, never: np.ndarray) -> int:
+        """Most distinct ``tokens`` in any ``span`` consecutive words that have all ``names`` and none of ``never``."""
+        best = 0
+        for s in np.flatnonzero(np.isin(words, tokens)).tolist():
+            block = words[s:s + span]
+            wrong = np.flatnonzero(np.isin(block, never))
+            block = block[:wrong[0]] if len(wrong) else block
+            if np.isin(names, block).all():
+                best = max(best, len(np.intersect1d(block, tokens)))
+        return best
+
+
+def scan_licenses(docs: DataFrame, percent: int = 80, phrases: dict[str, str] = PHRASES, notices: list[Notice] = NOTICES) -> DataFrame:
     """Licences that each document's text names or grants.
 
     Words are runs of digits, Latin letters and non-ASCII characters, A-Z lower-cased. Base
     labels come from places where a phrase's words stand consecutively. Further labels come
-    from every block of text that holds at least ``percent`` of a template's distinct words.
+    from every block of text that holds at least ``percent`` of a notice's distinct words and
+    the words that name its licence.
 
     ``docs`` needs doc_id and text. Returns doc_id, n_words, n_base (all places of phrases),
     first_word and last_word (smallest and largest start, else null), base_labels, labels
     (both distinct, sorted, comma-joined) and score (highest containment; 1 with a phrase). A
     null text has no words. Repeated rows get equal results; an empty table gives no rows.
     """
-    vocabulary = np.concatenate([word_hashes(t) for t in templates])
-    index = TemplateIndex(templates, percent, token_frequencies(docs, vocabulary))
+    vocabulary = np.concatenate([word_hashes(n.text) for n in notices])
+    index = TemplateIndex(notices, percent, token_frequencies(docs, vocabulary))
     sequences = [(len(h := word_hashes(p)), sequence_hashes(h, len(h))[0], label) for p, label in phrases.items()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -319,21 +319,35 @@ def test_licenses_in_odd_places(spark):
 
 
 def test_license_search_finds_what_a_full_scan_finds():
-    index = licenses.TemplateIndex(licenses.TEMPLATES, 80, {})
+    index = licenses.TemplateIndex(licenses.NOTICES, 80, {})
     rng = random.Random(3)
-    for _ in range(60):
+    for _ in range(100):
         words = (prose(rng.randint(0, 99), 30) + " ").split()
-        template, label = rng.choice(list(licenses.TEMPLATES.items()))
-        words[10:10] = [w for w in template.split() if rng.random() < 0.85]
+        words[10:10] = [w for w in rng.choice(licenses.NOTICES).text.split() if rng.random() < 0.9]
         hashes = licenses.word_hashes(" ".join(words))
         expected = set()
-        for tokens, length, need, name in zip(index.sets, index.lengths, index.needs, index.labels):
-            span = length + length // 4
-            if any(len(np.intersect1d(hashes[i:i + span], tokens)) >= need for i in range(len(hashes))):
-                expected.add(name)
+        for n in licenses.NOTICES:
+            tokens, size = set(n.text.split()), len(n.text.split())
+            for start in range(len(words)):
+                for end in range(start + 1, start + size + size // 4 + 1):  # every block, also shorter ones
+                    block = set(words[start:end])
+                    if 100 * len(block & tokens) >= 80 * len(tokens) and block >= set(n.names.split()) and not block & set(n.never.split()):
+                        expected.add(n.label)
         assert set(index.search(hashes)) == expected
 
 
+def test_notices_get_their_own_license_only(spark):
+    texts = {"Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-SA 4.0.": "cc-by-sa", "Licensed under CC BY-NC 4.0.": "cc-by-nc", "Released under the BSD license": "bsd",
+             "released under the GPL license": "gpl", "released under the parks license": "", "Licensed under the GNU Lesser General Public License": "lgpl"}
+    for n in licenses.NOTICES:  # every notice in an altered copy
+        words = n.text.split()
+        if len(words) > 9:
+            words.remove(next(w for w in words if w not in n.names.split()))
+            texts[f"{prose(70, 40)} {' '.join(words).upper()} {prose(71, 40)}"] = n.label
+    got = licenses.scan_licenses(table(spark, [(i, t, "a") for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.labels for r in got} == dict(enumerate(texts.values()))
+
+
 def test_quality_scores_hold_on_unseen_documents(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{tables}/labels.parquet")
