@@ -74,17 +74,18 @@ def _plain(line: Column) -> Column:
 def _keepers(held: DataFrame) -> DataFrame:
     """(line, text_key) of the one text that keeps each shared line.
 
-    ``held`` has the shared lines of the texts that pass the other rules: line, text_key, id,
+    ``held`` has the shared lines of the texts that pass the other rules: line, text_key,
     words, and needed, the words of shared lines that the text must keep so as not to be
     depleted. In each round every line goes to a text that survives already, or else to the
-    one with the smallest id. Texts that got what they need survive and keep their lines; the
+    one with the smallest key. Keys are hashes, so long chains of texts that share lines break
+    up at many places at once, and the number of rounds grows with the logarithm of their length. Texts that got what they need survive and keep their lines; the
     other lines are given out again, without texts that can no longer get enough. The smallest
-    id of a round always gets all it asks for, so the rounds end: then each line has a surviving
+    key of a round always gets all it asks for, so the rounds end: then each line has a surviving
     holder, or no holder could survive even with all lines that are still free.
     """
     kept = []
     while True:
-        first = held.groupBy("line").agg(F.min(F.struct(F.col("needed") > 0, "id", "text_key"))["text_key"].alias("keeper"))
+        first = held.groupBy("line").agg(F.min(F.struct(F.col("needed") > 0, "text_key"))["text_key"].alias("keeper"))
         got = held.join(first, "line").withColumn("got", F.col("keeper") == F.col("text_key"))
         sums = got.groupBy("text_key").agg(F.sum(F.when(F.col("got"), F.col("words")).otherwise(0)).alias("won"))
         given = saved(got.drop("keeper").join(sums, "text_key").withColumn("survives", F.col("won") >= F.col("needed")), "given-lines")
@@ -106,17 +107,16 @@ def lost_lines(docs: DataFrame, texts: DataFrame, max_percent: float = MAX_PERCE
     once. One text keeps the line, chosen among those that survive with it. ``texts`` has host,
     text_key, n_words and base_failed of each different text.
     """
-    lines = (docs.select(_host().alias("host"), _text_key().alias("text_key"), F.col("doc_id").cast("long").alias("id"),
-                         F.explode(F.split("text", "\n")).alias("line"))
-                 .select("host", "text_key", "id", _plain(F.col("line")).alias("line")).filter("line != ''")
-                 .select("host", "text_key", "id", F.xxhash64("host", "line").alias("line"),
+    lines = (docs.select(_host().alias("host"), _text_key().alias("text_key"), F.explode(F.split("text", "\n")).alias("line"))
+                 .select("host", "text_key", _plain(F.col("line")).alias("line")).filter("line != ''")
+                 .select("host", "text_key", F.xxhash64("host", "line").alias("line"),
                          (F.length("line") - F.length(F.translate("line", " ", "")) + 1).cast("long").alias("words"))
-                 .groupBy("host", "line", "text_key").agg(F.min("id").alias("id"), (F.max("words") * F.count("*")).alias("words")))
+                 .groupBy("host", "line", "text_key").agg((F.max("words") * F.count("*")).alias("words")))
     lines = saved(lines, "text-lines")
-    # Smaller hosts have the limit max_texts, so few hosts are left to send to every task.
+    # Smaller hosts have the limit max_texts.
     limits = texts.groupBy("host").agg((F.count("*") * max_percent / 100).alias("limit")).filter(F.col("limit") > max_texts)
     common = (lines.groupBy("host", "line").agg(F.count("*").alias("texts")).filter(F.col("texts") > max_texts)
-                   .join(F.broadcast(limits), "host", "left").filter("limit is null or texts > limit").select("host", "line"))
+                   .join(limits, "host", "left").filter("limit is null or texts > limit").select("host", "line"))
     shared = saved(lines.join(common, ["host", "line"]).drop("host"), "shared-lines")
     sums = shared.groupBy("text_key").agg(F.sum("words").alias("shared"))
     needed = texts.filter("not base_failed").join(sums, "text_key").select("text_key", (F.col("shared") - F.floor(F.col("n_words") / 2)).alias("needed"))

@@ -277,7 +277,8 @@ def test_quality_statistics_match_a_plain_count(docs, rows, empty):
 def test_boilerplate_depletes_documents_but_one(spark):
     shared = prose(10, 60)
     docs = table(spark, [(i, f"{shared}\n{prose(100 + i, 10)}", "a") for i in range(30)] + [(99, prose(11, 80), "a")])
-    assert {r.doc_id for r in line_rules.passing(docs).collect()} == {0, 99}
+    kept = {r.doc_id for r in line_rules.passing(docs).collect()}
+    assert len(kept) == 2 and 99 in kept
 
 
 def test_boilerplate_lines_are_cut_from_kept_documents(spark):
@@ -285,8 +286,9 @@ def test_boilerplate_lines_are_cut_from_kept_documents(spark):
     own = [(prose(200 + i, 30), prose(300 + i, 30)) for i in range(30)]
     docs = table(spark, [(i, f"{a}\n\n {shared.upper()}  \n{b}", "a") for i, (a, b) in enumerate(own)])
     got = {r.doc_id: r for r in line_rules.passing(docs).collect()}
-    assert len(got) == 30 and shared.upper() in got[0].text and got[0].n_chars is None
-    assert all((got[i].text, got[i].n_chars) == (f"{a}\n\n{b}", len(a) + len(b) + 2) for i, (a, b) in enumerate(own) if i)
+    holder, = (i for i in got if shared.upper() in got[i].text)
+    assert len(got) == 30 and got[holder].n_chars is None
+    assert all((got[i].text, got[i].n_chars) == (f"{a}\n\n{b}", len(a) + len(b) + 2) for i, (a, b) in enumerate(own) if i != holder)
 
 
 def test_every_shared_line_stays_in_a_surviving_document(spark):
@@ -294,7 +296,19 @@ def test_every_shared_line_stays_in_a_surviving_document(spark):
     docs = table(spark, [(0, d, "a"), (1, f"{a}\n{prose(500, 5)}", "a"), (2, f"{b}\n{prose(501, 5)}", "a")]
                  + [(i, f"{a}\n{b}\n{c}\n{d}\n{prose(510 + i, 8)}", "a") for i in range(3, 33)])
     kept = {r.doc_id: r.text for r in line_rules.passing(docs).collect()}
-    assert set(kept) == {3} and all(line in kept[3] for line in (a, b, c, d))
+    assert all(any(line in text for text in kept.values()) for line in (a, b, c, d)) and len(kept) < 5
+
+
+def test_a_chain_of_texts_ends_in_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(line_rules, "saved", lambda df, name: rounds.append(name) or df.checkpoint())
+    n = 2000  # text i shares a line with each neighbour and needs both
+    held = spark.range(n).select(F.xxhash64("id").alias("text_key"), F.explode(F.array("id", F.col("id") + 1)).alias("line"), F.lit(10).alias("words"), F.lit(20).alias("needed"))
+    kept = line_rules._keepers(held).toPandas()
+    assert rounds.count("given-lines") < 20 and (kept.groupby("text_key").size() == 2).all() and kept.line.is_unique
+    holders = {hash_: i for i, hash_ in enumerate(r[0] for r in spark.range(n).select(F.xxhash64("id")).collect())}
+    alive = sorted(holders[k] for k in kept.text_key.unique())
+    assert alive[0] <= 1 and alive[-1] >= n - 2 and all(b - a in (2, 3) for a, b in zip(alive, alive[1:]))  # no text could be added
 
 
 def test_line_limits_follow_the_size_of_the_host(spark):
@@ -306,7 +320,8 @@ def test_line_limits_follow_the_size_of_the_host(spark):
         return {r.doc_id for r in line_rules.judged(docs).filter("kept").collect()}
 
     for n in (1000, 3000):
-        assert kept(n) == {i for i in range(n) if i == 8 or not 8 <= i % 1000 < 38}
+        found = kept(n)
+        assert found >= {i for i in range(n) if not 8 <= i % 1000 < 38} and len(found) == n - 30 * n // 1000 + 1
 
 
 def test_licenses_in_odd_places(spark):
