@@ -9,6 +9,8 @@ patterns are reported too.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,15 @@ OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 SPANS = "array<struct<kind:int,start:bigint,end:bigint>>"
 TOKENS = "array<struct<start:bigint,end:bigint,value:string,before:string>>"
 
-# Digits that a token needs to be taken for an identifier.
-LEAST_DIGITS = 6
+# What may be personal data if its context says so: an address, plain or spelt out, or a number
+# of at least seven digits with up to three separators between two.
+CANDIDATE = (r"(?<![^\x20\x09-\x0D@])[^\x20\x09-\x0D@]++@[^\x20\x09-\x0D@]++"
+             r"|(?<![\p{L}0-9._-])[\p{L}0-9._-]++\x20[\[(]?(?:at|AT)[\])]?\x20[\p{L}0-9-]++(?:\x20[\[(]?(?:dot|DOT)[\])]?\x20[\p{L}0-9-]++)++"
+             r"|(?<![0-9])[+(]{0,2}[0-9](?:[\x20().-]{0,3}+[0-9]){6,}+")
+MAYBE = r"@|[ (\[](?:dot|DOT)[ )\]]|[0-9](?:[\x20().-]{0,3}+[0-9]){6}"
+
+# Matches whose places are added up together.
+CHUNK = 256
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -39,24 +48,42 @@ def passes_luhn(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda s, d: s + F.coalesce(d, F.lit(0))) % 10 == 0
 
 
-def _matches(text: Column, kind: int, pattern: str, accepted) -> Column:
-    """Spans of the accepted matches, in order, as code-point positions.
+def _collected(text: Column, pattern: str, kind: str, make: Callable[[Column, Column, Column], Column]) -> Column:
+    """What ``make(pair, start, end)``, an array of type ``kind``, gives for each match of ``pattern``, in one array.
 
-    The pieces between matches and the matches themselves add up to the text, so their lengths
-    give every position in one pass.
+    A pair is a match and the gap before it. Gaps and matches add up to the text, so their
+    lengths give every position in code points. They are added up in chunks, so a text full of
+    matches takes time in proportion to its length.
     """
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+    def length(pair: Column) -> Column:
+        return (F.length(pair["gap"]) + F.coalesce(F.length(pair["match"]), F.lit(0))).cast("long")
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["match"])
-        span = F.array(F.struct(F.lit(kind).alias("kind"), start.cast("long").alias("start"), end.cast("long").alias("end")))
-        ok = pair["match"].isNotNull() & accepted(pair["match"])
-        return F.struct(F.coalesce(end, start).cast("long").alias("at"),
-                        F.when(ok, F.concat(state["found"], span)).otherwise(state["found"]).cast(SPANS).alias("found"))
+        found = F.when(pair["match"].isNotNull(), make(pair, start, start + F.length(pair["match"]))).otherwise(F.array().cast(kind))
+        return F.struct((state["at"] + length(pair)).alias("at"), F.concat(state["found"], found.cast(kind)).cast(kind).alias("found"))
+
+    def places(pairs: Column) -> Column:
+        last = F.floor((F.size(pairs) - 1) / CHUNK).cast("int")
+        chunks = F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(pairs, k * CHUNK + 1, F.lit(CHUNK)))
+        none = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<bigint>").alias("starts"))
+        starts = F.aggregate(chunks, none, lambda s, c: F.struct(
+            (s["at"] + F.aggregate(c, F.lit(0).cast("long"), lambda t, pair: t + length(pair))).alias("at"),
+            F.concat(s["starts"], F.array(s["at"])).alias("starts")), lambda s: s["starts"])
+        return F.flatten(F.zip_with(chunks, starts, lambda c, at: F.aggregate(
+            c, F.struct(at.alias("at"), F.array().cast(kind).alias("found")), step, lambda s: s["found"])))
+
+    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+    return F.transform(F.array(pairs), places)[0]  # the pairs are made once
+
+
+def _matches(text: Column, kind: int, pattern: str, accepted: Callable[[Column], Column]) -> Column:
+    """Spans of the accepted matches, in order, as code-point positions."""
+    def span(pair: Column, start: Column, end: Column) -> Column:
+        one = F.array(F.struct(F.lit(kind).alias("kind"), start.cast("long").alias("start"), end.cast("long").alias("end")))
+        return F.when(accepted(pair["match"]), one).otherwise(F.array().cast(SPANS))
 
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("found"))
-    return F.aggregate(pairs, begin, step, lambda s: s["found"])
+    return _collected(text, pattern, SPANS, span)
 
 
 def fixed_spans(text: Column) -> Column:
@@ -74,44 +101,37 @@ def fixed_spans(text: Column) -> Column:
     ip = _matches(text, 1, IP, lambda m: m.rlike(rf"^{OCTET}\.{OCTET}\.{OCTET}\.{OCTET}$"))
     card = _matches(text, 2, CARD, lambda m: F.length(digits(m)).between(16, 19) & passes_luhn(digits(m)))
     phone = F.when(F.contains(text, F.lit("+")), _matches(text, 3, PHONE, lambda m: F.length(digits(m)).between(8, 15))).otherwise(none)
-    numbers = F.when(text.rlike("[0-9]{2}|[0-9][.\x20-][0-9]"), F.concat(ip, card, phone)).otherwise(none)
-    return F.concat(email, numbers)
+    numbers = F.when(text.rlike("[0-9]{2}|[0-9][.\x20-][0-9]"), F.concat(ip, card)).otherwise(none)
+    return F.concat(email, numbers, phone)
 
 
-def identifier_tokens(text: Column) -> Column:
-    """Tokens with at least LEAST_DIGITS digits: core without outer punctuation, its span and
-    the word before it."""
-    def step(state: Column, token: Column) -> Column:
-        core = F.regexp_extract(token, r"[A-Za-z0-9](?:.*[A-Za-z0-9])?", 0)
-        start = state["at"] + F.instr(token, core) - 1
-        found = F.array(F.struct(start.cast("long").alias("start"), (start + F.length(core)).cast("long").alias("end"),
-                                 core.alias("value"), state["before"].alias("before")))
-        enough = token.rlike(f"(?:[0-9][^0-9]*+){{{LEAST_DIGITS}}}")
-        return F.struct((state["at"] + F.length(token) + 1).cast("long").alias("at"),
-                        F.when(token == "", state["before"]).otherwise(F.lower(F.right(token, F.lit(40)))).alias("before"),
-                        F.when(enough, F.concat(state["found"], found)).otherwise(state["found"]).cast(TOKENS).alias("found"))
+def candidates(text: Column) -> Column:
+    """Everything that CANDIDATE matches: value, span and the word before it, lower-cased, without outer punctuation."""
+    def token(pair: Column, start: Column, end: Column) -> Column:
+        value = F.regexp_extract(pair["match"], r"^(?:.*[^.,;:!?)\]>'\"])", 0)
+        before = F.regexp_extract(F.right(pair["gap"], F.lit(40)), r"([\p{L}0-9]+)[^\p{L}0-9]*$", 1)
+        return F.array(F.struct(start.cast("long").alias("start"), (start + F.length(value)).cast("long").alias("end"),
+                                value.alias("value"), F.lower(before).alias("before")))
 
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("before"), F.array().cast(TOKENS).alias("found"))
-    tokens = F.aggregate(F.split(text, r"[\x20\x09-\x0D]"), begin, step, lambda s: s["found"])
-    return F.when(text.rlike(r"[0-9][^0-9\x20\x09-\x0D]*+[0-9]"), tokens).otherwise(F.array().cast(TOKENS))
+    return F.when(text.rlike(MAYBE), _collected(text, CANDIDATE, TOKENS, token)).otherwise(F.array().cast(TOKENS))
 
 
 def learned_spans(found: DataFrame, rounds: int = 3, least_seeds: int = 5, trust: float = 0.9) -> DataFrame:
     """(text_key, learned): spans in trusted contexts that no fixed pattern accepts.
 
-    ``found`` has text_key, spans and tokens. A pattern is the word before a token with the
-    token's shape (runs of digits and letters shortened). Seeds, tokens that lie in a fixed
+    ``found`` has text_key, spans and tokens. A pattern is the word before a token and whether
+    the token is a number or an address. Seeds, tokens that lie in a fixed
     span, have trust 1. In each round a pattern's trust is the mean trust of the distinct
     values it holds, and a value's trust is the highest of its patterns with at least
     ``least_seeds`` different seeds. Values are spread over tasks by pattern and value, and
     only sums per pattern meet.
     """
-    shape = F.regexp_replace(F.regexp_replace("value", "[0-9]+", "9"), r"\p{L}+", "a")
+    shape = F.col("value").rlike(r"\p{L}")
     kind = F.filter("spans", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
     kind = F.get(kind, F.lit(0))["kind"]
     tokens = (found.select("text_key", "spans", F.explode("tokens").alias("t")).select("text_key", "spans", "t.*")
                    .select("text_key", "start", "end", "value", F.xxhash64("before", shape).alias("pattern"), kind.alias("kind")))
-    tokens = saved(tokens, "identifier-tokens")
+    tokens = saved(tokens.filter("before != ''"), "identifier-tokens")
     edges = tokens.groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
     values = edges.groupBy("value").agg(F.max(F.col("kind").isNotNull().cast("double")).alias("trust"))
 
@@ -140,7 +160,7 @@ def personal_spans(docs: DataFrame, **options) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = saved(docs.select("doc_id", F.xxhash64(text).alias("text_key"), fixed_spans(text).alias("spans"),
-                              identifier_tokens(text).alias("tokens")), "personal-data")
+                              candidates(text).alias("tokens")), "personal-data")
     per_text = found.filter(F.size("tokens") > 0).dropDuplicates(["text_key"])
     learned = learned_spans(per_text, **options)
     every = F.sort_array(F.concat("spans", F.coalesce("learned", F.array().cast(SPANS))))

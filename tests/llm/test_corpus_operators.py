@@ -247,6 +247,41 @@ def test_contexts_of_known_numbers_reveal_unknown_ones(spark):
     assert got[99] == "card:15:31" and got[100] == ""
 
 
+def plain_spans(text):
+    """The fixed patterns by a plain scan."""
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(digits[::-1])) % 10 == 0
+
+    def count(m):
+        return len(re.sub("[^0-9]", "", m[0]))
+
+    rules = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= count(m) <= 19 and luhn(re.sub("[^0-9]", "", m[0]))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= count(m) <= 15)}
+    return ",".join(f"{k}:{m.start()}:{m.end()}" for k, (p, ok) in rules.items() for m in re.finditer(p, text or "") if ok(m))
+
+
+def test_base_spans_equal_a_plain_scan(spark, data_root):
+    # Made-up numbers and addresses, strung together at random.
+    rng = random.Random(8)
+    parts = ["+1(2)3(4)5(6)7(8)", "10.0.0.1", "1.2.3.4.5", "300.1.1.1", "4111 1111 1111 1111", "4111-1111", "a.b@c.de", "@x.y", "é", "+49 30 1234567", "12", ".", "-", " ", "\n"]
+    texts = ["+1(2)3(4)5(6)7(8)", "x 10.0.0.7 +1 555 010 9999\n" * 2000, *["".join(rng.choices(parts, k=rng.randrange(1, 12))) for _ in range(300)]]
+    found = personal_data.personal_spans(table(spark, [(i, t, "a") for i, t in enumerate(texts)]))
+    got = {r.doc_id: r.t for r in found.select("doc_id", personal_data.spans_text(F.col("base")).alias("t")).collect()}
+    assert [got[i] for i in range(len(texts))] == [plain_spans(t) for t in texts]
+
+
+def test_contexts_reveal_other_spellings(spark):
+    # Made-up numbers and addresses.
+    known = [f"please call +1 (555) 010-{1000 + i} or write to user{i}@mail.example.com today" for i in range(20)]
+    new = ["please call 020 7946 0958 now", "or write to jane at example dot com today", "or write to user@localhost.", "invoice 020 7946 0958 paid", "we met at noon dot"]
+    docs = table(spark, [(i, t, "a") for i, t in enumerate(known + new)])
+    got = {r.doc_id: r.t for r in personal_data.personal_spans(docs).select("doc_id", personal_data.spans_text(F.col("spans")).alias("t")).collect()}
+    assert [got[i] for i in range(20, 25)] == ["phone:12:25", "email:12:35", "email:12:26", "", ""]
+    assert all(got[i] == plain_spans(t) for i, t in enumerate(known))
+
+
 def test_mix_meets_targets(docs, rows, empty):
     got = mixing.mix_sources(docs).toPandas()
     assert len(got) == len(rows) and got["size"].sum() == sum(len(WORD.findall(t or "")) for _, t, _ in rows)
