@@ -14,10 +14,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ecomlens.plans import (approx, audience, curated, devices, errors, flat, funnels, graphs, items, kpis, landing, models,
-                            monitoring, orders, pages, quality, rebuild, rollups, search, timing)
+from ecomlens.plans import (approx, audience, curated, devices, errors, flat, funnels, graphs, growth, items, kpis, landing, models,
+                            monitoring, orders, pages, products, quality, rebuild, rollups, search, timing)
 from ecomlens.plans.kpis import DEFAULT_HOST
-from ecomlens.sources import Tables, shared_dir
+from ecomlens.sources import Tables, publish_table, shared_dir
 from ecomlens.sources.tables import DateLike
 
 
@@ -277,6 +277,23 @@ def revenue_reconciliation(spark, tables_dir, start=None, end=None):
     return orders.revenue_reconciliation(_ev(spark, tables_dir, start, end))
 
 
+def user_base_growth(spark, tables_dir, start=None, end=None):
+    return growth.user_base_growth(_ev(spark, tables_dir, start, end))
+
+
+# ----------------------------------------------------------------- products
+
+def product_catalogue(spark, tables_dir, start=None, end=None, output_root=None):
+    """Replace the stored catalogue, which reports join through the catalog view ``product_catalogue``,
+    and return it. Its folders go under ``output_root`` (default: ``reports`` under the cluster's shared folder)."""
+    root = output_root or f"{shared_dir(spark)}/reports"
+    return spark.read.parquet(publish_table(products.product_catalogue(_ev(spark, tables_dir, start, end)), root, "product_catalogue"))
+
+
+def reorder_due(spark, tables_dir, min_gaps=3):
+    return products.reorder_due(_ev(spark, tables_dir, None, None), min_gaps)
+
+
 # ----------------------------------------------------------------- monitoring
 
 def kpi_anomalies(spark, tables_dir, start=None, end=None, threshold=5.0):

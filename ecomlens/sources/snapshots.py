@@ -63,10 +63,26 @@ class SnapshotStore:
         schema = StructType.fromJson(json.loads(found[-1].schema))
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{e.folder}" for e in found])
 
-    def commit(self, tables: dict[str, DataFrame], applied: Iterable[dt.date] = ()) -> None:
+    def parts(self, table: str) -> list[str]:
+        """The parts that ``table`` has now."""
+        return [part for name, part in self._latest()[1] if name == table]
+
+    def former_folders(self) -> list[str]:
+        """Folders of earlier commits that no current table reads any more, for the caller's retention."""
+        version, entries = self._latest()
+        if not version:
+            return []
+        commits = self.spark.read.schema(_MANIFEST).parquet(f"{self.root}/_manifest")
+        ever = {r[0] for r in commits.filter("folder != ''").select("folder").distinct().collect()}
+        return sorted(f"{self.root}/{folder}" for folder in ever - {e.folder for e in entries.values()})
+
+    def commit(self, tables: dict[str, DataFrame], applied: Iterable[dt.date] = (), cleared: dict[str, Iterable[str]] | None = None) -> None:
         """Replace the parts that occur in ``tables``, whose rows name theirs in the column PART,
-        and record ``applied`` days."""
+        and record ``applied`` days. Parts in ``cleared`` lose their former rows even if ``tables`` has none for them."""
         version, entries = self._latest()
+        for name, parts in (cleared or {}).items():
+            for part in parts:
+                entries.pop((name, part), None)
         for name, rows in tables.items():
             folder = f"{name}/{uuid.uuid4().hex}"
             # Small parts share a task and large ones are spread over several.
