@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ecomlens.plans import (approx, audience, curated, devices, errors, flat, funnels, graphs, growth, items, kpis, landing, models,
-                            monitoring, orders, pages, products, quality, rebuild, rollups, search, timing)
+                            monitoring, orders, pages, paths, products, quality, rebuild, rollups, search, timing)
 from ecomlens.plans.kpis import DEFAULT_HOST
 from ecomlens.sources import Tables, publish_table, shared_dir
 from ecomlens.sources.tables import DateLike
@@ -281,6 +281,10 @@ def user_base_growth(spark, tables_dir, start=None, end=None):
     return growth.user_base_growth(_ev(spark, tables_dir, start, end))
 
 
+def purchase_paths(spark, tables_dir, start=None, end=None, min_percent=1.0):
+    return paths.purchase_paths(_ev(spark, tables_dir, start, end), min_percent)
+
+
 # ----------------------------------------------------------------- products
 
 def product_catalogue(spark, tables_dir, start=None, end=None, output_root=None):

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 import statistics
+from collections import Counter
 
 from events import DAY, event, frame, item, param
 from ecomlens.operators.ranks import medians
-from ecomlens.plans import erasure, growth, products
+from ecomlens.plans import erasure, growth, paths, products
 from ecomlens.sources import SnapshotStore
 
 HOUR = 3_600_000_000
@@ -67,6 +68,34 @@ def test_users_return_or_lapse_after_four_weeks(spark):
     assert [shop[n].active_7d for n in (0, 6, 7, 8)] == [1, 2, 1, 0]
 
 
+def contained(steps):
+    """All paths in a session's (time, step) pairs, by plain enumeration."""
+    found = {(): -1}
+    for ts, step in sorted(steps):
+        for path, end in list(found.items()):
+            if ts > end and path[-1:] != (step,):
+                grown = (*path, step)
+                found[grown] = min(ts, found.get(grown, ts))
+    return set(found) - {()}
+
+
+def test_paths_match_an_enumeration_of_every_session(spark):
+    rng = random.Random(8)
+    names = ["view_item", "add_to_cart", "view_cart", "scroll"]
+    made = {f"u{i}": [(rng.randrange(6), rng.choice(names)) for _ in range(rng.randrange(1, 7))] for i in range(40)}
+    bought = {u: rng.randrange(7) for u in made if rng.random() < 0.4}
+    ev = frame(spark, [event(name, user=u, ts=ts) for u, steps in made.items() for ts, name in steps + steps[:1]]
+               + [event("purchase", user=u, ts=ts + late) for u, ts in bought.items() for late in (0, 3)])
+    counts, buyers = Counter(), Counter()
+    for u, steps in made.items():
+        for path in contained([(ts, s) for ts, s in steps if s != "scroll" and ts < bought.get(u, 9)]):
+            counts[" > ".join(path)] += 1
+            buyers[" > ".join(path)] += u in bought
+    got = {r.path: (r.sessions, r.buying_sessions, round(r.lift, 9)) for r in paths.purchase_paths(ev, min_percent=10).collect()}
+    assert got == {p: (n, buyers[p], round(buyers[p] / n / (len(bought) / 40), 9)) for p, n in counts.items() if n >= 4}
+    assert paths.purchase_paths(ev.limit(0)).collect() == []
+
+
 def logs(spark):
     ev = frame(spark, [event("page_view", user=u, ts=i, shard=day(n)) for n, users in enumerate([["12", "12", None], ["3", "3"], ["12"]]) for i, u in enumerate(users)])
     sources = spark.createDataFrame([(i, s) for i, s in enumerate(["12100", "12100", "1", "12", "12x1", "x121", None, "3100"])], "source_id long, session_id string")
