@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ecomlens.plans import (approx, audience, curated, devices, errors, flat, funnels, graphs, growth, items, kpis, landing, models,
-                            monitoring, orders, pages, paths, products, quality, rebuild, rollups, search, timing)
+                            monitoring, orders, pages, paths, products, quality, rebuild, recommendations, rollups, search, timing)
 from ecomlens.plans.kpis import DEFAULT_HOST
 from ecomlens.sources import Tables, publish_table, shared_dir
 from ecomlens.sources.tables import DateLike
@@ -352,6 +352,13 @@ def session_purchase_propensity(spark, tables_dir, model_dir=None, split=models.
     return models.session_purchase_propensity(_ev(spark, tables_dir, None, None), target, split)
 
 
+def product_recommendations(spark, tables_dir, model_dir=None, split=recommendations.DEFAULT_SPLIT, k=10):
+    """Learn from shards before ``split``; the model goes to ``model_dir`` (default: a new folder per run
+    under the cluster's shared checkpoint folder)."""
+    target = model_dir or f"{shared_dir(spark)}/models/product_recommendations/{uuid.uuid4().hex}"
+    return recommendations.product_recommendations(_ev(spark, tables_dir, None, None), target, split, k)
+
+
 def daily_revenue_forecast(spark, tables_dir, start=None, end=None, horizon=7, half_life=112.0):
     return models.daily_revenue_forecast(_ev(spark, tables_dir, start, end), horizon, half_life)
 

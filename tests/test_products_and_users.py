@@ -9,7 +9,7 @@ from collections import Counter
 
 from events import DAY, event, frame, item, param
 from ecomlens.operators.ranks import medians
-from ecomlens.plans import erasure, growth, paths, products
+from ecomlens.plans import erasure, growth, paths, products, recommendations
 from ecomlens.sources import SnapshotStore
 
 HOUR = 3_600_000_000
@@ -96,6 +96,21 @@ def test_paths_match_an_enumeration_of_every_session(spark):
     assert paths.purchase_paths(ev.limit(0)).collect() == []
 
 
+def test_recommendations_are_new_to_the_user_and_follow_their_taste(spark, scratch_dir):
+    rng = random.Random(4)
+    known = {f"u{i}": {f"{'ab'[i % 2]}{n}" for n in rng.sample(range(8), 4)} for i in range(30)} | {"all": {f"{g}{n}" for g in "ab" for n in range(8)} - {"a3"}}
+    ev = frame(spark, [event("view_item", user=u, items=[item(i) for i in sorted(ids)] + [item(None)], shard=day(n % 9)) for n, (u, ids) in enumerate(known.items())]
+               + [event("view_item", user="late", items=[item("new")], shard=day(20))])
+    rows = recommendations.product_recommendations(ev, scratch_dir + "/model", split=day(15), k=4, check_days=10).collect()
+    offers = {u: [r.item_id for r in sorted(rows, key=lambda r: r.item_rank) if r.user_pseudo_id == u] for u in known}
+    assert sum(map(len, offers.values())) == len(rows) and offers["all"] == ["a3"]
+    assert all(len(set(offers[u])) == 4 and not set(offers[u]) & known[u] for u in known if u != "all")
+    own = sum(i[0] == "ab"[int(u[1:]) % 2] for u, ids in offers.items() if u != "all" for i in ids)
+    assert own > 0.5 * 4 * 30  # a third of the unknown items are to the user's taste
+    saved = spark.read.parquet(scratch_dir + "/model/training").filter("chosen").first()
+    assert (saved.first_day, saved.before_day) == (day(0), day(15))
+
+
 def logs(spark):
     ev = frame(spark, [event("page_view", user=u, ts=i, shard=day(n)) for n, users in enumerate([["12", "12", None], ["3", "3"], ["12"]]) for i, u in enumerate(users)])
     sources = spark.createDataFrame([(i, s) for i, s in enumerate(["12100", "12100", "1", "12", "12x1", "x121", None, "3100"])], "source_id long, session_id string")
