@@ -106,25 +106,42 @@ class CountTree:
         """The overlap that sets of sizes ``a`` and ``b`` need."""
         return -(-self.percent * (a + b) // (100 + self.percent))
 
-    def candidates(self, i: int, labels: np.ndarray) -> np.ndarray:
-        """Earlier, not yet connected sets that may reach the threshold with set ``i``."""
+    def within_leaves(self, i: int) -> np.ndarray:
+        """Earlier sets of fitting size in leaves whose corner may reach the threshold with set ``i``."""
         low = int(np.searchsorted(self.sizes, -(-self.percent * self.sizes[i] // 100)))
         leaves = np.arange(low // LEAF, -(-i // LEAF))
         bound = np.minimum(self.corners[leaves], self.points[i]).sum(1)
         leaves = leaves[bound >= self.needed(self.sizes[i], self.smallest[leaves])]
         found = (leaves[:, None] * LEAF + np.arange(LEAF)).ravel()
-        found = found[(found >= low) & (found < i)]
-        found = found[labels[found] != labels[i]]
-        bound = np.minimum(self.points[found], self.points[i]).sum(1)
-        return found[bound >= self.needed(self.sizes[i], self.sizes[found])]
+        return found[(found >= low) & (found < i)]
+
+    def reaching(self, i: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that may reach the threshold with set ``i``."""
+        bound = np.minimum(self.points[others], self.points[i]).sum(1)
+        return others[bound >= self.needed(self.sizes[i], self.sizes[others])]
+
+    def candidates(self, i: int, labels: np.ndarray) -> np.ndarray:
+        """Earlier, not yet connected sets that may reach the threshold with set ``i``."""
+        found = self.within_leaves(i)
+        return self.reaching(i, found[labels[found] != labels[i]])
 
     def paired(self) -> np.ndarray:
-        """Whether each set has a partner that the bound lets through."""
-        found, labels = np.zeros(len(self.points), bool), np.arange(len(self.points))
+        """Whether each set has a partner that the bound lets through.
+
+        Sets that have one already are only compared until set ``i`` has one too, nearest sizes
+        first, so a large group of copies takes few comparisons for each member.
+        """
+        found = np.zeros(len(self.points), bool)
         for i in range(1, len(self.points)):
-            partners = self.candidates(i, labels)
+            others = self.within_leaves(i)
+            known = found[others]
+            partners = self.reaching(i, others[~known])
             found[partners] = True
-            found[i] |= len(partners) > 0
+            found[i] = len(partners) > 0
+            rest, step = others[known], LEAF
+            while len(rest) and not found[i]:
+                found[i] = len(self.reaching(i, rest[-step:])) > 0
+                rest, step = rest[:-step], 2 * step
         return found
 
     def links(self, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
