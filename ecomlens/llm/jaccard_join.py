@@ -269,19 +269,20 @@ def _row_keys(docs: DataFrame) -> dict[str, Column]:
     return {"k1": F.coalesce(docs["doc_id"].cast("long"), F.lit(-1 << 63)), "k2": F.xxhash64(docs["text"])}
 
 
-def _with_partners(rows: DataFrame, tiles: DataFrame) -> DataFrame:
-    """The ``rows`` that may be in ``tiles``, by a bitmap over hashes of their keys.
+def _marked(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` with a column ``marked``: whether they may be in ``keys``, by a bitmap over hashes of k1 and k2.
 
     The bitmap has at most MARK_WORDS numbers, so it can be sent to every task, and the texts
-    of rows without a partner never leave theirs. Rows that share a bit with another row stay
-    and drop out in the join that follows.
+    of unmarked rows never leave theirs. Every row in ``keys`` is marked; so are rows that
+    share a bit with one, which the join that follows tells apart.
     """
     def word(df: DataFrame) -> DataFrame:
         place = F.pmod(F.xxhash64("k1", "k2"), F.lit(64 * MARK_WORDS))
         return df.withColumn("word", F.shiftright(place, 6)).withColumn("bit", F.expr("shiftleft(1L, int(pmod(xxhash64(k1, k2), 64L)))"))
 
-    marks = word(tiles.select("k1", "k2")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    return word(rows).join(F.broadcast(marks), "word").filter(F.col("bits").bitwiseAND(F.col("bit")) != 0).drop("word", "bit", "bits")
+    marks = word(keys.select("k1", "k2")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    marked = F.coalesce(F.col("bits").bitwiseAND(F.col("bit")) != 0, F.lit(False))
+    return word(rows).join(F.broadcast(marks), "word", "left").withColumn("marked", marked).drop("word", "bit", "bits")
 
 
 def _links(texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -332,7 +333,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # One document stands for all with the same shingles.
     first = profiles.filter("set_id is not null").groupBy("set_id").agg(F.min(F.struct("k1", "k2", "counts")).alias("first"))
     tiles = saved(_paired(_tiles(blocks).join(first, "set_id").select("tile", "first.*"), percent), "shingle-tiles")
-    texts = _with_partners(docs.select("text", *[c.alias(k) for k, c in _row_keys(docs).items()]), tiles).join(tiles, ["k1", "k2"])
+    texts = _marked(docs.select("text", *[c.alias(k) for k, c in _row_keys(docs).items()]), tiles)
+    texts = texts.filter("marked").join(tiles, ["k1", "k2"])
     links = saved(_links(texts.select("tile", "text"), words, percent), "shingle-links")
     groups = components_of_links(links, "a", "b")
     sets = (profiles.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
@@ -350,12 +352,15 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
 
     Documents without words have no duplicates and all stay. Repeated rows count as copies.
     """
-    labels = near_duplicates(docs, words, percent)
+    labels = saved(near_duplicates(docs, words, percent).select("doc_id", "set_group", "k1", "k2"), "duplicate-groups")
     kept = labels.filter("set_group is not null").groupBy("set_group").agg(F.min(F.struct(F.col("doc_id").isNull(), "k1", "k2")).alias("kept"))
     kept = kept.select(F.col("kept.k1").alias("k1"), F.col("kept.k2").alias("k2"), F.lit(True).alias("once"))
     wordless = labels.filter("set_group is null").select("k1", "k2", F.lit(False).alias("once")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), *[c.alias(k) for k, c in _row_keys(docs).items()])
-    rows = rows.join(kept.unionAll(wordless), ["k1", "k2"])
+    # Whole rows are only sent where one of their key may have to go.
+    dropped = labels.filter("set_group is not null").select("k1", "k2").exceptAll(kept.select("k1", "k2"))
+    rows = _marked(docs.select(F.struct("*").alias("row"), *[c.alias(k) for k, c in _row_keys(docs).items()]), dropped)
+    unique = rows.filter("not marked").select("row.*")
+    rows = rows.filter("marked").join(kept.unionAll(wordless), ["k1", "k2"])
     # Repeated rows get different numbers only if they have no words.
     number = F.when(F.col("once"), F.lit(0)).otherwise(F.monotonically_increasing_id())
-    return rows.withColumn("number", number).dropDuplicates(["k1", "k2", "number"]).select("row.*")
+    return unique.unionAll(rows.withColumn("number", number).dropDuplicates(["k1", "k2", "number"]).select("row.*"))

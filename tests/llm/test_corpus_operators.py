@@ -86,6 +86,25 @@ def test_sets_of_different_size_link_at_low_thresholds(spark):
     assert got == {102: 90, 201: 90, 90: 90, 180: 90, 44: 44}
 
 
+def test_sets_with_a_possible_partner_match_all_pairs():
+    rng = np.random.default_rng(4)
+    for n in (2, 40, 300):
+        centres = rng.integers(0, 6, (5, 128))
+        points = np.maximum(centres[rng.integers(0, 5, n)] + rng.integers(-1, 2, (n, 128)) * (rng.random((n, 1)) < 0.6), 0).astype(np.int32)
+        points[rng.random(n) < 0.2] = rng.integers(0, 6, 128)
+        points = points[np.argsort(points.sum(1), kind="stable")]
+        both, sizes = np.minimum(points[:, None], points[None]).sum(2), points.sum(1)
+        fits = 100 * both >= 80 * (sizes[:, None] + sizes - both)
+        np.fill_diagonal(fits, False)
+        assert jaccard_join.CountTree(points, 80).paired().tolist() == fits.any(1).tolist()
+
+
+def test_repeated_rows_and_rows_without_words(spark):
+    docs = table(spark, [(1, prose(80, 60), "a")] * 3 + [(2, "", "a")] * 2 + [(3, None, "a")] + [(i, prose(81 + i, 60), "a") for i in range(4, 30)])
+    kept = [r.doc_id for r in jaccard_join.without_near_duplicates(docs).collect()]
+    assert sorted(kept) == [1, 2, 2, 3, *range(4, 30)]
+
+
 def test_one_document_of_each_group_stays(docs, empty):
     kept = jaccard_join.without_near_duplicates(docs)
     ids = [r.doc_id for r in kept.collect()]
@@ -113,6 +132,13 @@ def test_packed_ids_are_those_of_the_tokenizer(docs, rows, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_sequences_are_nearly_full(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = table(spark, [(i, "the " * (i * 97 % 900), "a") for i in range(1000)]).coalesce(1)
+    found = packing.pack_documents(docs, path).toPandas()
+    assert found.length.sum() / (4096 * found.sequence_id.nunique()) > 0.97
+
+
 def test_words_with_odd_characters_keep_their_ids():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     own = packing.WordTokenizer(path)
@@ -292,6 +318,22 @@ def test_mix_meets_targets(docs, rows, empty):
     assert mixing.mixed_documents(docs).count() == got.copies.sum() and mixing.mixed_documents(empty).count() == 0
 
 
+def test_targets_match_sharing_in_rounds(spark):
+    rng = random.Random(12)
+    for n in (1, 2, 5, 9):
+        sizes = {f"s{i}": rng.choice([0, 5, 100, 3000, 90_000]) + 1 for i in range(n)}
+        weight = {s: (3, 1, 2)[i % 3] for i, s in enumerate(sorted(sizes))}
+        target, left, open_ = {}, 1.5 * sum(sizes.values()), set(sizes)
+        while open_:  # full sources leave, the others share what is left
+            share = {s: left * weight[s] / sum(weight[o] for o in open_) for s in open_}
+            full = {s for s in open_ if share[s] > 2 * sizes[s]}
+            target |= {s: 2 * sizes[s] for s in full} or share
+            left -= sum(2 * sizes[s] for s in full)
+            open_ = open_ - full if full else set()
+        got = {r.source: r.target for r in mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()}
+        assert got == pytest.approx(target)
+
+
 def test_quality_statistics_match_a_plain_count(docs, rows, empty):
     text = "a b c a b c\n#x| <y>\n#x| <y>\n \n" + "w " * 60
     more = docs.unionAll(table(docs.sparkSession, [(50, text, "a")]))
@@ -414,6 +456,30 @@ def test_quality_scores_without_labels(spark, docs, rows, empty):
     assert quality_model.quality_scores(empty, none).count() == 0
 
 
+def test_ridge_weights_solve_the_plain_equations(spark):
+    rng = np.random.default_rng(2)
+    x, y = rng.normal(size=(300, len(quality_model.STATISTICS))), rng.integers(0, 2, 300).astype(float)
+    features = quality_model.Features(x.mean(0), x.std(0), 16, 4.0, 1)
+    train = spark.createDataFrame([(a.tolist(), float(b)) for a, b in zip(x, y)], "x array<double>, y double").repartition(5)
+    z = features(x)
+    # Least squares with one extra row for each penalised weight; the constant has none.
+    extra = np.sqrt(0.01 * np.sqrt(len(x))) * np.eye(17)[:16]
+    plain = np.linalg.lstsq(np.vstack([z, extra]), np.concatenate([y, np.zeros(16)]), rcond=None)[0]
+    assert np.allclose(quality_model.fit_ridge(train, features, 0.01), plain, atol=1e-6)
+
+
+def test_shards_match_a_plain_running_sum(spark):
+    rng = random.Random(9)
+    texts = ["é" * rng.randrange(300) for _ in range(500)]
+    got = {r.doc_id: (r.shard, r.slot) for r in sharding.byte_balanced_shards(table(spark, [(i, t, "a") for i, t in enumerate(texts)]), 7).collect()}
+    sizes = [len(t.encode()) + 1 for t in texts]
+    before, slots = 0, [0] * 7
+    for i, size in enumerate(sizes):
+        shard = (2 * before + size) * 7 // (2 * sum(sizes))
+        assert got[i] == (shard, slots[shard])
+        before, slots[shard] = before + size, slots[shard] + 1
+
+
 def test_shards_are_contiguous_and_balanced(spark, docs, rows, empty):
     many = table(spark, [(i // 3, "x" * (i * 37 % 200), "a") for i in range(2000)])
     got = sharding.byte_balanced_shards(many, 16).toPandas()
