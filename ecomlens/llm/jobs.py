@@ -44,7 +44,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data per document: counts per kind, a digest of the fixed patterns' spans, and all spans."""
     found = personal_data.personal_spans(_read(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}")
               for k, name in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.spans_text(F.col("base")), 256).alias("base_sha256"),
                         personal_data.spans_text(F.col("spans")).alias("spans"))

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ecomlens.llm import (jaccard_join, licenses, line_rules, mixing, packing, personal_data, quality_model, sharding,
+from ecomlens.llm import (jaccard_join, jobs, licenses, line_rules, mixing, packing, personal_data, quality_model, sharding,
                           syncmers, web_archives)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -247,6 +247,14 @@ def test_damaged_records_are_refused():
             web_archives.decode_record(bad)
 
 
+def test_personal_data_counts_per_kind(spark, scratch_dir):
+    # Made up for the test.
+    text = "ann@example.org, 10.0.0.1, 10.0.0.2, +1 202 555 0100, bob@example.org and eve@example.org"
+    table(spark, [(1, text, "a"), (2, "4111 1111 1111 1111", "a"), (3, None, "a")]).write.parquet(f"{scratch_dir}/documents.parquet")
+    got = jobs.personal_data_spans(spark, scratch_dir).select("doc_id", "n_email", "n_ip", "n_card", "n_phone").collect()
+    assert sorted(map(tuple, got)) == [(1, 3, 2, 0, 1), (2, 0, 0, 1, 0), (3, 0, 0, 0, 0)]
+
+
 def test_personal_data_spans_and_masks(spark, empty):
     # Made-up addresses and numbers.
     text = "é mail a.b@c.example.com, ip 10.0.0.1 999.1.1.1 card 4111 1111 1111 1111 no 4111 1111 1111 1112 call +1 (555) 010-9999."
