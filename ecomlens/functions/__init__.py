@@ -1,5 +1,6 @@
 """Column expressions shared by every report."""
 
+from ecomlens.functions.digests import row_digest
 from ecomlens.functions.params import (
     first_param,
     param_str,
@@ -25,6 +26,7 @@ __all__ = [
     "has_param_key",
     "has_param_string",
     "has_repeated_key",
+    "row_digest",
     "session_key",
     "valid_transaction",
     "event_day",

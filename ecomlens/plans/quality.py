@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ecomlens.functions import event_day, has_repeated_key, param_double, param_int, valid_transaction
+from ecomlens.functions import event_day, has_repeated_key, param_double, param_int, row_digest, valid_transaction
 
 
 def event_quality_checks(ev: DataFrame) -> DataFrame:
     """Per shard: rows, duplicate rows and rows breaking the export's expectations.
 
-    Duplicates are rows that equal an earlier one in every column (NULLs equal). Only a hash
-    of each row is shuffled to find them; whole rows are compared where a hash repeats.
+    Duplicates are rows that equal an earlier one in every column (NULLs equal). Only a digest
+    of each row is shuffled to find them, never the row.
     """
     checks = ev.groupBy("shard_date").agg(
         F.count("*").alias("row_count"),
@@ -22,10 +22,8 @@ def event_quality_checks(ev: DataFrame) -> DataFrame:
         F.count_if(F.col("shard_date") > event_day()).alias("late_rows"),
         F.count_if(param_double("value").isNull() & param_int("value").isNotNull()).alias("int_slot_value_rows"),
         F.count_if((F.col("event_name") == "purchase") & valid_transaction().isNull()).alias("invalid_transaction_purchases"))
-    hashed = ev.withColumn("_row", F.xxhash64(*ev.columns))
-    repeated = hashed.groupBy("_row").count().filter("count > 1").select("_row")
-    copies = (hashed.join(repeated, "_row", "left_semi").groupBy(*ev.columns).agg((F.count("*") - 1).alias("duplicate_rows"))
-                    .select("shard_date", "duplicate_rows"))
+    copies = (ev.select("shard_date", row_digest(ev.columns).alias("row")).groupBy("shard_date", "row")
+                .agg((F.count("*") - 1).alias("duplicate_rows")).select("shard_date", "duplicate_rows"))
     counts = ["row_count", "duplicate_rows", "null_user_rows", "missing_session_rows", "repeated_key_rows", "late_rows",
               "int_slot_value_rows", "invalid_transaction_purchases"]
     return (checks.unionByName(copies, allowMissingColumns=True).groupBy("shard_date")

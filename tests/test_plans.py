@@ -4,10 +4,12 @@ evaluation and no Cartesian products in the reports."""
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
 from ecomlens import jobs
+from ecomlens.functions import row_digest
 
 REPORTS = ["daily_kpis", "search_user_kpis", "pdp_funnel", "catalog_funnel", "market_purchase_funnel",
            "segment_funnel", "registration_funnel", "revenue_per_user", "checkout_errors", "error_recovery",
@@ -39,3 +41,19 @@ def test_scan_reads_only_needed_fields(spark, data_root):
     schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "event_name" in schema and "user_pseudo_id" in schema
     assert "items" not in schema and "event_timestamp" not in schema and "float_value" not in schema
+
+
+def _inputs(plan: str, step: str) -> str:
+    """Columns of the rows that enter the steps of one kind."""
+    return "\n".join(re.findall(rf"^\(\d+\) {step}\b.*\nInput[^\n]*", plan, re.M))
+
+
+def test_quality_checks_shuffle_no_whole_rows(spark, data_root):
+    moved = _inputs(_plan(jobs.event_quality_checks(spark, os.path.join(data_root, "sf0.001"))), "Exchange")
+    assert "shard_date" in moved and "event_params" not in moved
+
+
+def test_row_digests_agree_with_grouping(spark):
+    rows = [(0.0, "a", None), (-0.0, "a", None), (None, "a", None), (0.0, None, "a"), (0.0, '":-0.0,', None), (0.0, '":0.0,', None)]
+    df = spark.createDataFrame([((x,), [y, z], x) for x, y, z in rows], "n struct<v:double>, t array<string>, m double")
+    assert df.select(row_digest(df.columns)).distinct().count() == df.groupBy(*df.columns).count().count() == 5
