@@ -19,8 +19,10 @@ def session_rollup(ev: DataFrame) -> DataFrame:
     """
     name = F.col("event_name")
     is_page = name.isin("page_view", "screen_view")
-    url = param_str("page_location")
-    rows = session_attributes(ev)
+    # Grouping may sort its rows, so they carry single values, not the nested columns.
+    rows = session_attributes(ev).select("user_pseudo_id", "ga_session_id", "event_timestamp", "event_date", "event_name",
+                                         F.when(is_page, param_str("page_location")).alias("url"),
+                                         param_str("market_id").alias("market_id"), valid_transaction().alias("transaction_id"))
     return (rows.groupBy("user_pseudo_id", "ga_session_id")
             .agg(F.min("event_timestamp").alias("start_ts"),
                  F.max("event_timestamp").alias("end_ts"),
@@ -28,12 +30,12 @@ def session_rollup(ev: DataFrame) -> DataFrame:
                  F.count("*").alias("events"),
                  F.count_if(is_page).alias("page_views"),
                  F.min(F.when(is_page, F.struct(F.col("event_timestamp").alias("t"),
-                                                url.isNull().alias("n"), url.alias("u")))).alias("_landing"),
-                 F.max(param_str("market_id")).alias("market_id"),
+                                                F.col("url").isNull().alias("n"), F.col("url").alias("u")))).alias("_landing"),
+                 F.max("market_id").alias("market_id"),
                  F.coalesce(F.bool_or(name == "view_item"), F.lit(False)).alias("viewed_item"),
                  F.coalesce(F.bool_or(name == "add_to_cart"), F.lit(False)).alias("added_to_cart"),
                  F.coalesce(F.bool_or(name == "begin_checkout"), F.lit(False)).alias("began_checkout"),
-                 F.count_distinct(valid_transaction()).alias("transactions"))
+                 F.count_distinct("transaction_id").alias("transactions"))
             .select("user_pseudo_id", "ga_session_id", "start_ts", "end_ts",
                     event_day(F.col("_first.event_date")).alias("start_date"), "events", "page_views",
                     F.col("_landing.u").alias("landing_page"), "market_id", "viewed_item", "added_to_cart",

@@ -53,6 +53,11 @@ def test_quality_checks_shuffle_no_whole_rows(spark, data_root):
     assert "shard_date" in moved and "event_params" not in moved
 
 
+def test_session_rollup_sorts_no_nested_columns(spark, data_root):
+    ordered = _inputs(_plan(jobs.session_rollup(spark, os.path.join(data_root, "sf0.001"))), "Sort")
+    assert "event_date" in ordered and "event_params" not in ordered and "_extract_" not in ordered
+
+
 def test_row_digests_agree_with_grouping(spark):
     rows = [(0.0, "a", None), (-0.0, "a", None), (None, "a", None), (0.0, None, "a"), (0.0, '":-0.0,', None), (0.0, '":0.0,', None)]
     df = spark.createDataFrame([((x,), [y, z], x) for x, y, z in rows], "n struct<v:double>, t array<string>, m double")
