@@ -346,12 +346,15 @@ def session_attributes(ev: DataFrame) -> DataFrame:
               .filter(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()))
 
 
-def _session_start_market(rows: DataFrame, extra: list[Column]) -> DataFrame:
-    """Per session: start day (event day of the earliest row), greatest market, extras."""
+def _session_start_market(rows: DataFrame, flags: dict[str, Column]) -> DataFrame:
+    """Per session: start day (event day of the earliest row), greatest market, and which flags some row has."""
+    # Grouping may sort its rows, so they carry single values, not the nested columns.
+    rows = rows.select("user_pseudo_id", "ga_session_id", "event_timestamp", "event_date", param_str("market_id").alias("market_id"),
+                       *[c.alias(name) for name, c in flags.items()])
     return (rows.groupBy("user_pseudo_id", "ga_session_id")
             .agg(F.min(F.struct("event_timestamp", "event_date")).alias("_first"),
-                 F.max(param_str("market_id")).alias("market_id"),
-                 *extra)
+                 F.max("market_id").alias("market_id"),
+                 *[F.bool_or(name).alias(name) for name in flags])
             .withColumn("start_date", event_day(F.col("_first.event_date")))
             .drop("_first"))
 
@@ -369,7 +372,7 @@ def ordered_checkout_funnel(ev: DataFrame) -> DataFrame:
     """
     rows = session_attributes(ev)
     key = ["user_pseudo_id", "ga_session_id"]
-    sessions = _session_start_market(rows, [])
+    sessions = _session_start_market(rows, {})
     steps = rows.filter(F.col("event_name").isin(ORDERED_STEPS)).select(*key, "event_name", "event_timestamp")
     reached = [steps.filter(F.col("event_name") == ORDERED_STEPS[0])
                .groupBy(*key).agg(F.min("event_timestamp").alias("t1"))]
@@ -393,10 +396,7 @@ def ordered_checkout_funnel(ev: DataFrame) -> DataFrame:
 def cart_abandonment(ev: DataFrame) -> DataFrame:
     """Cart sessions without a usable transaction, per session start day and market."""
     rows = session_attributes(ev)
-    sessions = _session_start_market(rows, [
-        F.bool_or(F.col("event_name") == "add_to_cart").alias("cart"),
-        F.bool_or(valid_transaction().isNotNull()).alias("converted"),
-    ])
+    sessions = _session_start_market(rows, {"cart": F.col("event_name") == "add_to_cart", "converted": valid_transaction().isNotNull()})
     out = (sessions.filter("cart").groupBy("start_date", "market_id")
            .agg(F.count("*").alias("cart_sessions"),
                 F.count_if(~F.col("converted")).alias("abandoned_sessions")))
