@@ -27,6 +27,8 @@ from ecomlens.operators.graph import components_of_links
 
 # Set sizes are split into ranges that grow by this factor.
 SIZE_STEP = 1.25
+# Ways to group the shingles of a set that leaves too many groups empty.
+GROUPINGS = 8
 # Shingles that one side of a tile holds at most, on average.
 TILE_SHINGLES = 2_000_000
 # Points in a leaf of the R-tree.
@@ -53,26 +55,40 @@ def size_ranges(size: int, percent: int) -> list[tuple[int, int, int]]:
             return out
         differing = int(2 * high * (100 - percent) // (100 + percent))
         if size <= high and differing > 0:
-            left_out = 1 + differing // 16
+            left_out = 1 + differing // 8
             out.append((r, differing + 1 + 2 * left_out, left_out))
 
 
+def groupings(number: int, groups: int, left_out: int) -> int:
+    """How many groupings are tried in a size range: one if even its largest sets leave too many groups empty."""
+    return GROUPINGS if groups * np.exp(-SIZE_STEP ** (number + 1) / groups) <= left_out else 1
+
+
 def block_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """One key per size range and group, from the shingles the group holds, and the number of
     keys that the set shares with each similar one at least.
 
-    Empty groups say little and are left out, unless the set has too many of them.
+    Empty groups are alike in sets that have nothing in common, so they give no key. A set with too
+    many of them is grouped anew by another hash, and has the keys of all groupings up to the
+    first that suits it. Two similar sets both have those of the first that suits either. Only
+    where none does, the last one's empty groups give keys too.
     """
     keys, shared = [np.empty(0, np.uint64)], []
     for number, groups, left_out in size_ranges(len(shingles), percent):
-        group = (shingles % np.uint64(groups)).astype(np.int64)
-        content = np.zeros(groups, np.uint64)
-        np.add.at(content, group, mix(shingles))
-        keep = np.bincount(group, minlength=groups) > 0
-        if groups - keep.sum() > left_out:
-            keep[:] = True
-        label = np.arange(groups, dtype=np.uint64) + np.uint64((number + 2) << 40)
-        keys.append(mix(content + mix(label))[keep])
+        last = groupings(number, groups, left_out) - 1
+        for attempt in range(last + 1):
+            hashed = mix(shingles + np.uint64(attempt)) if attempt else shingles
+            group = (hashed % np.uint64(groups)).astype(np.int64)
+            content = np.zeros(groups, np.uint64)
+            np.add.at(content, group, mix(shingles))
+            keep = np.bincount(group, minlength=groups) > 0
+            suits = groups - keep.sum() <= left_out
+            if attempt == last and not suits:
+                keep[:] = True
+            label = np.arange(groups, dtype=np.uint64) + np.uint64((number + 2 << 40) + (attempt << 32))
+            keys.append(mix(content + mix(label))[keep])
+            if suits:
+                break
         shared.append(left_out + 1)
     return np.concatenate(keys), min(shared, default=0)
 

@@ -12,8 +12,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Words that one Python worker remembers the token ids of.
-REMEMBERED_WORDS = 1_000_000
+# Words that one Python worker remembers the token ids of; beyond them, only those of the latest texts stay.
+REMEMBERED_WORDS = 600_000
+# Unknown words that go to the tokenizer at once; it needs far more memory for a text than the text's size.
+LEARNT_WORDS = 10_000
 # Examples from which the next one for a sequence is chosen.
 POOL = 2048
 # Characters tokenised at once.
@@ -49,10 +51,11 @@ class WordTokenizer:
         ended = {w for w in words if w[-1:] in self.ends and w[-2:-1].isalpha()}
         stems = {w[:-1] for w in ended}.union(words - ended)
         stems = [w for w in stems if w not in self.known]
-        if stems:
-            ids = self._whole((b" " + self.MARK + b" ").join(stems).decode())
+        for k in range(0, len(stems), LEARNT_WORDS):
+            some = stems[k:k + LEARNT_WORDS]
+            ids = self._whole((b" " + self.MARK + b" ").join(some).decode())
             cuts = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.mark, "<u4")[0])).tolist()
-            self.known.update((word, ids[a:b]) for word, a, b in zip(stems, [0, *[c + 4 for c in cuts]], [*cuts, len(ids)]))
+            self.known.update((word, ids[a:b]) for word, a, b in zip(some, [0, *[c + 4 for c in cuts]], [*cuts, len(ids)]))
         for word in ended:
             self.known[word] = self.known[word[:-1]] + self.ends[word[-1:]]
 
@@ -69,14 +72,14 @@ class WordTokenizer:
         words = pc.ascii_split_whitespace(pa.array(plain, pa.large_string()))
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
         found = [self.known.get(w) for w in distinct]
         missing = [k for k, ids in enumerate(found) if ids is None]
         if missing:
             self._learn({distinct[k] for k in missing})
             for k in missing:
                 found[k] = self.known[distinct[k]]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = dict(zip(distinct, found))
         ids = pa.array(found, pa.large_binary()).take(coded.indices)
         # The ids of all words lie one after another; each text is a stretch of them.
         ends = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy())])[words.offsets.to_numpy()].tolist()

@@ -99,6 +99,22 @@ def test_sets_with_a_possible_partner_match_all_pairs():
         assert jaccard_join.CountTree(points, 80).paired().tolist() == fits.any(1).tolist()
 
 
+def test_similar_sets_share_enough_keys():
+    rng = np.random.default_rng(5)
+    for percent, size in itertools.product((50, 80, 90), (12, 30, 212, 290, 1920, 2400)):
+        for _ in range(30):
+            replaced = size * (100 - percent) // (100 + percent)
+            a = rng.integers(0, 1 << 63, size + replaced, dtype=np.uint64)
+            keys, least = zip(*(jaccard_join.block_keys(np.sort(s), percent) for s in (a[:size], a[replaced:])))
+            assert len(np.intersect1d(*keys)) >= max(least)
+
+
+def test_sets_with_nothing_in_common_share_no_key():
+    rng = np.random.default_rng(6)
+    keys = [jaccard_join.block_keys(rng.integers(0, 1 << 63, size, dtype=np.uint64), 80)[0] for size in (290, 350, 2400) for _ in range(200)]
+    assert len(np.unique(np.concatenate(keys))) == sum(map(len, keys))
+
+
 def test_repeated_rows_and_rows_without_words(spark):
     docs = table(spark, [(1, prose(80, 60), "a")] * 3 + [(2, "", "a")] * 2 + [(3, None, "a")] + [(i, prose(81 + i, 60), "a") for i in range(4, 30)])
     kept = [r.doc_id for r in jaccard_join.without_near_duplicates(docs).collect()]
@@ -146,6 +162,16 @@ def test_words_with_odd_characters_keep_their_ids():
     assert own.encode(texts) == [own._whole(t) for t in texts]
 
 
+def test_tokenizer_forgets_words_but_not_their_ids(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 500)
+    texts = [prose(seed, 300) for seed in (1, 2, 3, 1)]
+    tokenizer = packing.WordTokenizer(jobs.vocabulary())
+    for text in texts:
+        ids = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(tokenizer.encode([text])[0], "<u4").tolist() == ids
+        assert len(tokenizer.known) <= 500
+
+
 def test_packing_keeps_every_limit(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = table(spark, [(i, "the " * (i % 50 + 1), "a") for i in range(300)]).withColumn("prompt_tokens", F.col("doc_id") % 20)
