@@ -252,14 +252,19 @@ def segment_funnel(ev: DataFrame, host: str | None = DEFAULT_HOST) -> DataFrame:
                      *[F.bool_or(c).alias(c) for c in ["atc", "checkout", "purchase", *_SEG_FLAGS]])
                 .fillna(NOT_SET, subset=_SEGMENT_DIMS))
     tagged = expand_segments(sessions, _segments_of())
-    user = F.col("user")
-    return (tagged.groupBy("date", "market_id", "priority_region", "line_of_business", "product_class",
-                           "super_class", "item_sku", "Segment", "page_title", "page_location")
-            .agg(F.count_distinct(user).alias("total_users"),
-                 F.count_distinct("S").alias("sessions"),
-                 F.count_distinct(F.when(F.col("atc"), user)).alias("atc_users"),
-                 F.count_distinct(F.when(F.col("checkout"), user)).alias("checkout_users"),
-                 F.count_distinct(F.when(F.col("purchase"), user)).alias("purchase_users")))
+    dims = ["date", *_SEGMENT_DIMS, "Segment"]
+    steps = ["atc", "checkout", "purchase"]
+    # Each user and each session comes once per group, so the five counts need two rows, not one per count.
+    user = F.struct(F.lit(False).alias("is_session"), F.col("user").alias("id"), *steps)
+    session = F.struct(F.lit(True).alias("is_session"), F.col("S").alias("id"), *[F.lit(False).alias(c) for c in steps])
+    once = (tagged.select(*dims, F.inline(F.array(user, session)))
+                  .groupBy(*dims, "is_session", "id").agg(*[F.bool_or(c).alias(c) for c in steps]))
+    known = F.col("id").isNotNull()
+    return (once.groupBy("date", "market_id", "priority_region", "line_of_business", "product_class",
+                         "super_class", "item_sku", "Segment", "page_title", "page_location")
+            .agg(F.count_if(known & ~F.col("is_session")).alias("total_users"),
+                 F.count_if(known & F.col("is_session")).alias("sessions"),
+                 *[F.count_if(known & F.col(c)).alias(f"{c}_users") for c in steps]))
 
 
 # --------------------------------------------------------------------------- registration

@@ -63,6 +63,11 @@ def test_cart_abandonment_sorts_no_nested_columns(spark, data_root):
     assert "event_date" in ordered and "event_params" not in ordered and "_extract_" not in ordered
 
 
+def test_segment_funnel_copies_no_row_per_count(spark, data_root):
+    plan = _plan(jobs.segment_funnel(spark, os.path.join(data_root, "sf0.001")))
+    assert "HashAggregate" in plan and "Expand" not in plan
+
+
 def test_row_digests_agree_with_grouping(spark):
     rows = [(0.0, "a", None), (-0.0, "a", None), (None, "a", None), (0.0, None, "a"), (0.0, '":-0.0,', None), (0.0, '":0.0,', None)]
     df = spark.createDataFrame([((x,), [y, z], x) for x, y, z in rows], "n struct<v:double>, t array<string>, m double")
