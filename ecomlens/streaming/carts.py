@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ CARTS = "user_pseudo_id string, ga_session_id long, item_id string, units long,
 FACTS = "array<struct<kind:string,user_pseudo_id:string,ga_session_id:bigint,item_id:string,ts:bigint,cart_ts:bigint,units:bigint>>"
 
 
-def _facts(ev: DataFrame) -> DataFrame:
+def _facts() -> Column:
     """What each event says: when its session was active, when the user bought, which units
     went into or out of the cart, and how late it is (``clock``)."""
     user, sid, ts, name = F.col("user_pseudo_id"), param_int("ga_session_id"), F.col("event_timestamp"), F.col("event_name")
@@ -35,7 +35,7 @@ def _facts(ev: DataFrame) -> DataFrame:
     items = F.transform(F.filter("items", lambda i: i["item_id"].isNotNull()), lambda i: fact(
         "item", item=i["item_id"], units=F.when(added, 1).otherwise(-1) * F.coalesce(i["quantity"], F.lit(0))))
     moved = F.when(in_session & name.isin("add_to_cart", "remove_from_cart"), items).otherwise(F.array().cast(FACTS))
-    return ev.select(F.explode(F.concat(one_each, moved)).alias("f")).filter("f is not null").select("f.*")
+    return F.concat(one_each, moved)
 
 
 def open_carts(state: DataFrame) -> DataFrame:
@@ -60,8 +60,9 @@ def abandoned_carts_stream(spark: SparkSession, source: str, checkpoint: str, ou
     replace totals, so a batch that runs again after a crash changes nothing. Read the list with ``read_abandoned_carts``.
     """
     ev = read_events_stream(spark, source)
-    once = ev.withColumn("row", F.sha2(F.to_json(F.struct("*")), 256)).dropDuplicates(["row"]).drop("row")
-    totals = _facts(once).groupBy(*KEYS).agg(F.max("ts").alias("ts"), F.max("cart_ts").alias("cart_ts"), F.sum("units").alias("units"))
+    # Only the facts and the row's digest are sent to where repeated rows meet.
+    once = ev.select(F.sha2(F.to_json(F.struct("*")), 256).alias("row"), _facts().alias("facts")).dropDuplicates(["row"])
+    totals = once.select(F.explode("facts").alias("f")).filter("f is not null").select("f.*").groupBy(*KEYS).agg(F.max("ts").alias("ts"), F.max("cart_ts").alias("cart_ts"), F.sum("units").alias("units"))
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         store = SnapshotStore(batch.sparkSession, output)

@@ -10,6 +10,7 @@ import pytest
 
 from ecomlens import jobs
 from ecomlens.functions import row_digest
+from ecomlens.streaming import carts
 
 REPORTS = ["daily_kpis", "search_user_kpis", "pdp_funnel", "catalog_funnel", "market_purchase_funnel",
            "segment_funnel", "registration_funnel", "revenue_per_user", "checkout_errors", "error_recovery",
@@ -68,6 +69,12 @@ def test_segment_funnel_copies_no_row_per_count(spark, data_root):
     assert "HashAggregate" in plan and "Expand" not in plan
 
 
+def test_abandoned_carts_shuffle_no_whole_events(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(carts, "start_stream", lambda totals, *_: totals)
+    moved = _inputs(_plan(carts.abandoned_carts_stream(spark, str(tmp_path), "", "")), "Exchange")
+    assert "facts" in moved and "event_params" not in moved
+
+
 def test_row_digests_agree_with_grouping(spark):
     rows = [(0.0, "a", None), (-0.0, "a", None), (None, "a", None), (0.0, None, "a"), (0.0, '":-0.0,', None), (0.0, '":0.0,', None)]
     df = spark.createDataFrame([((x,), [y, z], x) for x, y, z in rows], "n struct<v:double>, t array<string>, m double")
