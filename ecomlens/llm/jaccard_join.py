@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ecomlens.llm.tables import saved
 from ecomlens.llm.words import mix, shingle_sets, slices
 from ecomlens.operators.graph import components_of_links
+from ecomlens.operators.marks import marked
 
 # Set sizes are split into ranges that grow by this factor.
 SIZE_STEP = 1.25
@@ -35,8 +36,6 @@ TILE_SHINGLES = 2_000_000
 LEAF = 32
 # Fewest and most groups of the counts that are kept for a document; longer ones have more.
 FEWEST_GROUPS, MOST_GROUPS = 128, 4096
-# Numbers of 64 bits in the bitmap of rows that may have a partner.
-MARK_WORDS = 1 << 19
 
 
 def size_ranges(size: int, percent: int) -> list[tuple[int, int, int]]:
@@ -285,22 +284,6 @@ def _row_keys(docs: DataFrame) -> dict[str, Column]:
     return {"k1": F.coalesce(docs["doc_id"].cast("long"), F.lit(-1 << 63)), "k2": F.xxhash64(docs["text"])}
 
 
-def _marked(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``rows`` with a column ``marked``: whether they may be in ``keys``, by a bitmap over hashes of k1 and k2.
-
-    The bitmap has at most MARK_WORDS numbers, so it can be sent to every task, and the texts
-    of unmarked rows never leave theirs. Every row in ``keys`` is marked; so are rows that
-    share a bit with one, which the join that follows tells apart.
-    """
-    def word(df: DataFrame) -> DataFrame:
-        place = F.pmod(F.xxhash64("k1", "k2"), F.lit(64 * MARK_WORDS))
-        return df.withColumn("word", F.shiftright(place, 6)).withColumn("bit", F.expr("shiftleft(1L, int(pmod(xxhash64(k1, k2), 64L)))"))
-
-    marks = word(keys.select("k1", "k2")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    marked = F.coalesce(F.col("bits").bitwiseAND(F.col("bit")) != 0, F.lit(False))
-    return word(rows).join(F.broadcast(marks), "word", "left").withColumn("marked", marked).drop("word", "bit", "bits")
-
-
 def _links(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b): set ids of linked pairs among the texts of each tile, enough of them to connect
     all that are connected there. ``texts`` has tile and text."""
@@ -349,7 +332,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # One document stands for all with the same shingles.
     first = profiles.filter("set_id is not null").groupBy("set_id").agg(F.min(F.struct("k1", "k2", "counts")).alias("first"))
     tiles = saved(_paired(_tiles(blocks).join(first, "set_id").select("tile", "first.*"), percent), "shingle-tiles")
-    texts = _marked(docs.select("text", *[c.alias(k) for k, c in _row_keys(docs).items()]), tiles)
+    texts = marked(docs.select("text", *[c.alias(k) for k, c in _row_keys(docs).items()]), tiles, ["k1", "k2"])
     texts = texts.filter("marked").join(tiles, ["k1", "k2"])
     links = saved(_links(texts.select("tile", "text"), words, percent), "shingle-links")
     groups = components_of_links(links, "a", "b")
@@ -374,7 +357,7 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     wordless = labels.filter("set_group is null").select("k1", "k2", F.lit(False).alias("once")).distinct()
     # Whole rows are only sent where one of their key may have to go.
     dropped = labels.filter("set_group is not null").select("k1", "k2").exceptAll(kept.select("k1", "k2"))
-    rows = _marked(docs.select(F.struct("*").alias("row"), *[c.alias(k) for k, c in _row_keys(docs).items()]), dropped)
+    rows = marked(docs.select(F.struct("*").alias("row"), *[c.alias(k) for k, c in _row_keys(docs).items()]), dropped, ["k1", "k2"])
     unique = rows.filter("not marked").select("row.*")
     rows = rows.filter("marked").join(kept.unionAll(wordless), ["k1", "k2"])
     # Repeated rows get different numbers only if they have no words.

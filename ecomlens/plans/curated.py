@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ecomlens.functions import event_day, first_param, param_int, param_str, trim_space
 from ecomlens.functions.sessions import NOT_SET
+from ecomlens.operators.marks import marked
 from ecomlens.sources import EVENT_SCHEMA, SnapshotStore, checkpointed
 
 # What makes a row the event it is: all but the shard that delivered it.
@@ -43,6 +44,19 @@ def quarantine_reason() -> Column:
              .when(F.col("shard_date") < event_day(), "delivered before its event day"))
 
 
+def events_once(events: DataFrame) -> DataFrame:
+    """One row per event, with the first shard and all copies of its rows.
+
+    A hash of each row finds those that may repeat. Only they are sent to be compared as a whole;
+    the others stay in the task that reads them.
+    """
+    hashed = events.withColumn("hash", F.xxhash64(*IDENTITY))
+    repeated = checkpointed(hashed.groupBy("hash").agg(F.count("*").alias("rows")).filter("rows > 1").select("hash"))
+    rows = marked(hashed, repeated, ["hash"]).drop("hash")
+    merged = rows.filter("marked").groupBy(*IDENTITY).agg(F.min("shard_date").alias("shard_date"), F.sum("copies").alias("copies"))
+    return rows.filter("not marked").select(merged.columns).unionAll(merged)
+
+
 def curate_events(spark: SparkSession, batch: DataFrame, root: str) -> SnapshotStore:
     """Add the whole shards of ``batch`` to the store under ``root``; those it has already change nothing.
 
@@ -65,13 +79,13 @@ def curate_events(spark: SparkSession, batch: DataFrame, root: str) -> SnapshotS
     stored = store.read("events", days)
     if stored is not None:
         events = events.unionByName(stored.select(events.columns))
-    events = events.groupBy(*IDENTITY).agg(F.min("shard_date").alias("shard_date"), F.sum("copies").alias("copies"))
+    events = events_once(events)
     by_shard = F.col("shard_date").cast("string").alias("part")
     store.commit({
         "events": events.withColumns({"event_day": event_day(), "part": event_day().cast("string"), **_normalised()}),
         "quarantine": rows.filter("reason is not null").select(*EVENT_SCHEMA.names, "reason", by_shard),
         "deliveries": counts.select("shard_date", "event_day", "rows", by_shard),
-    }, shards)
+    }, shards, in_place=["events"])
     return store
 
 

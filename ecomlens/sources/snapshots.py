@@ -76,9 +76,11 @@ class SnapshotStore:
         ever = {r[0] for r in commits.filter("folder != ''").select("folder").distinct().collect()}
         return sorted(f"{self.root}/{folder}" for folder in ever - {e.folder for e in entries.values()})
 
-    def commit(self, tables: dict[str, DataFrame], applied: Iterable[dt.date] = (), cleared: dict[str, Iterable[str]] | None = None) -> None:
+    def commit(self, tables: dict[str, DataFrame], applied: Iterable[dt.date] = (), cleared: dict[str, Iterable[str]] | None = None,
+               in_place: Iterable[str] = ()) -> None:
         """Replace the parts that occur in ``tables``, whose rows name theirs in the column PART,
-        and record ``applied`` days. Parts in ``cleared`` lose their former rows even if ``tables`` has none for them."""
+        and record ``applied`` days. Parts in ``cleared`` lose their former rows even if ``tables`` has none for them.
+        Rows of the tables ``in_place`` are written by the tasks that hold them: none is sent, but a part has a file from each."""
         version, entries = self._latest()
         for name, parts in (cleared or {}).items():
             for part in parts:
@@ -86,7 +88,7 @@ class SnapshotStore:
         for name, rows in tables.items():
             folder = f"{name}/{uuid.uuid4().hex}"
             # Small parts share a task and large ones are spread over several.
-            rows.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.root}/{folder}")
+            (rows if name in in_place else rows.hint("rebalance", PART)).write.partitionBy(PART).parquet(f"{self.root}/{folder}")
             written = read_or_none(self.spark, f"{self.root}/{folder}")
             if written is not None and PART in written.columns:
                 found = written.select(F.col(PART).cast("string")).distinct().collect()

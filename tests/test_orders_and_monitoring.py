@@ -106,6 +106,14 @@ def test_curated_store_takes_shards_once_and_merges_late_copies(spark, scratch_d
     assert totals == {DAY: (4, 2, 2, 0, 0), day(3): (1, 0, 0, 1, 0), None: (1, 0, 0, 1, 0)}
 
 
+def test_only_events_that_repeat_leave_their_task(spark):
+    ev = frame(spark, [event(f"e{i}", items=[item()]) for i in range(40)] + [event("twice")] * 2).withColumn("copies", F.lit(1)).repartition(7)
+    at = dict(rows(ev.withColumn("task", F.spark_partition_id()), "event_name", "task"))
+    once = rows(curated.events_once(ev).withColumn("task", F.spark_partition_id()), "event_name", "copies", "task")
+    assert sorted(r[:2] for r in once) == sorted([(f"e{i}", 1) for i in range(40)] + [("twice", 2)])
+    assert all(task == at[name] for name, copies, task in once if copies == 1)
+
+
 def test_a_lost_row_fails_the_audit(spark, scratch_dir):
     store = curated.curate_events(spark, frame(spark, [event("a"), event("b")]), scratch_dir)
     store.commit({"events": store.read("events").filter("event_name = 'a'").withColumn("part", F.lit(str(DAY)))})
