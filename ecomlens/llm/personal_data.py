@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ecomlens.llm.tables import saved
+from ecomlens.operators.marks import marked
 
 # The kinds in reporting order.
 KINDS = ["email", "ip", "card", "phone"]
@@ -193,10 +194,14 @@ def masked(text: Column, spans: Column) -> Column:
 
 def without_personal_data(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with personal data masked in ``text`` and ``n_chars`` counted anew; all rows stay."""
-    spans = (personal_spans(docs, **options).filter(F.size("spans") > 0).groupBy("text_key")
-             .agg(F.first("spans").alias("spans")).withColumnRenamed("text_key", "key"))
+    spans = saved(personal_spans(docs, **options).filter(F.size("spans") > 0).groupBy(F.col("text_key").alias("k"))
+                  .agg(F.first("spans").alias("_spans")), "text-spans")
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.coalesce(F.col("text"), F.lit(""))).alias("k"))
-    rows = rows.join(spans, F.col("k") == F.col("key"), "left").select("row.*", F.col("spans").alias("_spans"))
+    # Texts without personal data stay in the task that reads them.
+    rows = marked(rows, spans, ["k"])
+    none = F.lit(None).cast(SPANS).alias("_spans")
+    rows = (rows.filter("not marked").select("row.*", none)
+                .unionAll(rows.filter("marked").join(spans, "k", "left").select("row.*", "_spans")))
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("_spans")))
     changed = {"text": text.alias("text")}
     if "n_chars" in docs.columns:
