@@ -7,6 +7,8 @@ counts entities afterwards, so shuffles carry pre-aggregated rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -202,7 +204,9 @@ _SEGMENT_EVENTS = ["page_view", "screen_view", "view_search_results", "add_to_ca
                    "begin_checkout", "purchase", "view_item"]
 _SEGMENT_DIMS = ["market_id", "priority_region", "line_of_business", "product_class", "super_class",
                  "item_sku", "page_title", "page_location"]
-_ITEM_DIMS = ["item_sku", "product_class", "super_class", "line_of_business"]
+# Dimensions taken from items, with their item fields.
+_ITEM_DIMS = {"item_sku": "item_id", "product_class": "item_category", "super_class": "item_variant",
+              "line_of_business": "line_of_business"}
 
 
 def segment_funnel(ev: DataFrame, host: str | None = DEFAULT_HOST) -> DataFrame:
@@ -218,53 +222,66 @@ def segment_funnel(ev: DataFrame, host: str | None = DEFAULT_HOST) -> DataFrame:
         e = e.filter(F.col("device.web_info.hostname") == F.lit(host))
     url = _url()
     name = F.col("event_name")
-    e = e.select(
-        F.col("shard_date").alias("date"),
-        F.col("user_pseudo_id").alias("user"),
-        session_key().alias("S"),
-        base_url(url).alias("base"),
-        page_path(url).alias("path"),
-        url.alias("page_location"),
-        param_str("page_title").alias("page_title"),
-        param_str("market_id").alias("market_id"),
-        param_str("priority_region").alias("priority_region"),
-        (name == "add_to_cart").alias("atc"),
-        (name == "begin_checkout").alias("checkout"),
-        valid_transaction().isNotNull().alias("purchase"),
-        name.alias("event_name"),
-        "items",
-    )
-    rows = item_rows(e, ["item_id", "item_category", "item_variant", "line_of_business"], keep_empty=True)
-    rows = rows.withColumns({n: c for n, c in _segment_flags(F.col("path"), F.col("event_name")).items()})
-    keys = ["date", "user", "S", "base"]
-    by_base = rows.groupBy(*keys).agg(
-        *[F.max(c).alias(c) for c in ["market_id", "priority_region", "page_title", "page_location"]],
-        F.max("item_id").alias("item_sku"),
-        F.max("item_category").alias("product_class"),
-        F.max("item_variant").alias("super_class"),
-        F.max("line_of_business").alias("line_of_business"),
-        *[F.bool_or(c).alias(c) for c in ["atc", "checkout", "purchase", *_SEG_FLAGS]],
-    )
-    item_max = by_base.groupBy("user", "S", "base").agg(*[F.max(c).alias(c) for c in _ITEM_DIMS])
-    enriched = null_safe_join(by_base.drop(*_ITEM_DIMS), item_max, ["user", "S", "base"], "left")
-    sessions = (enriched.groupBy("date", "user", "S")
-                .agg(*[F.max(c).alias(c) for c in _SEGMENT_DIMS],
-                     *[F.bool_or(c).alias(c) for c in ["atc", "checkout", "purchase", *_SEG_FLAGS]])
-                .fillna(NOT_SET, subset=_SEGMENT_DIMS))
-    tagged = expand_segments(sessions, _segments_of())
-    dims = ["date", *_SEGMENT_DIMS, "Segment"]
-    steps = ["atc", "checkout", "purchase"]
-    # Each user and each session comes once per group, so the five counts need two rows, not one per count.
-    user = F.struct(F.lit(False).alias("is_session"), F.col("user").alias("id"), *steps)
-    session = F.struct(F.lit(True).alias("is_session"), F.col("S").alias("id"), *[F.lit(False).alias(c) for c in steps])
-    once = (tagged.select(*dims, F.inline(F.array(user, session)))
-                  .groupBy(*dims, "is_session", "id").agg(*[F.bool_or(c).alias(c) for c in steps]))
-    known = F.col("id").isNotNull()
-    return (once.groupBy("date", "market_id", "priority_region", "line_of_business", "product_class",
-                         "super_class", "item_sku", "Segment", "page_title", "page_location")
-            .agg(F.count_if(known & ~F.col("is_session")).alias("total_users"),
-                 F.count_if(known & F.col("is_session")).alias("sessions"),
-                 *[F.count_if(known & F.col(c)).alias(f"{c}_users") for c in steps]))
+    user = F.col("user_pseudo_id")
+    # Without a user there is no session key, whatever the session number.
+    sid = F.when(user.isNotNull(), param_int("ga_session_id"))
+    day = F.col("shard_date")
+    # One column that is never NULL, so that grouping and joining by it share a shuffle.
+    visit = F.struct(day.alias("date"), user.alias("user"), sid.alias("sid")).alias("visit")
+    flags = ["atc", "checkout", "purchase", *_SEG_FLAGS]
+    visits = (e.select(visit, url.alias("page_location"), *[param_str(c).alias(c) for c in ["page_title", "market_id", "priority_region"]],
+                       (name == "add_to_cart").alias("atc"), (name == "begin_checkout").alias("checkout"),
+                       valid_transaction().isNotNull().alias("purchase"),
+                       *[c.alias(n) for n, c in _segment_flags(page_path(url), name).items()])
+               .groupBy("visit").agg(*[F.max(c).alias(c) for c in _SEGMENT_DIMS if c not in _ITEM_DIMS],
+                                     *[F.bool_or(c).alias(c) for c in flags]))
+    rows = item_rows(e.select(day.alias("date"), user.alias("user"), sid.alias("sid"), base_url(url).alias("base"), "items"),
+                     list(_ITEM_DIMS.values()), keep_empty=True)
+    # Items of any day count on each day of the session that has their page.
+    item_max = (rows.groupBy("user", "sid", "base")
+                    .agg(F.collect_set("date").alias("dates"), *[F.max(field).alias(c) for c, field in _ITEM_DIMS.items()])
+                    .filter(F.coalesce(*_ITEM_DIMS).isNotNull())
+                    .withColumn("date", F.explode("dates"))
+                    .groupBy(F.struct("date", "user", "sid").alias("visit")).agg(*[F.max(c).alias(c) for c in _ITEM_DIMS]))
+    sessions = null_safe_join(visits, item_max, ["visit"], "left").fillna(NOT_SET, subset=_SEGMENT_DIMS)
+    return _count_segments(sessions)
+
+
+def _count_segments(sessions: DataFrame) -> DataFrame:
+    """Users and sessions per dimensions and segment, from one row per session-day.
+
+    Segments stay side by side until the rows are counted, so no row is sent once per segment.
+    """
+    segments = _segments_of()
+    steps = {"total_users": F.lit(True), "atc_users": F.col("atc"), "checkout_users": F.col("checkout"), "purchase_users": F.col("purchase")}
+    measures = ["total_users", "sessions", "atc_users", "checkout_users", "purchase_users"]
+
+    def bits(of: list[Column]) -> Column:
+        """Each session-day's segments, and in which of them it took the steps, as one number."""
+        return reduce(Column.__add__, [F.when(inside & step, F.lit(1 << (i * len(steps) + k))).otherwise(F.lit(0))
+                                       for i, inside in enumerate(segments.values()) for k, step in enumerate(of)]).cast("long")
+
+    def has(segment: int, step: int) -> Column:
+        return F.col("bits").bitwiseAND(F.lit(1 << (segment * len(steps) + step))) != 0
+
+    user = F.struct(F.lit(False).alias("is_session"), F.col("visit.user").alias("id"), bits(list(steps.values())).alias("bits"))
+    session = F.struct(F.lit(True).alias("is_session"), session_key(user="visit.user", session_id=F.col("visit.sid")).alias("id"),
+                       bits([F.lit(True)]).alias("bits"))
+    dims = ["date", *_SEGMENT_DIMS]
+    once = (sessions.select("visit.date", *_SEGMENT_DIMS, F.inline(F.array(user, session)))
+                    .groupBy(*dims, "is_session", "id").agg(F.bit_or("bits").alias("bits")))
+    known_user, known_session = (F.col("id").isNotNull() & c for c in (~F.col("is_session"), F.col("is_session")))
+    counts = []
+    for i in range(len(segments)):
+        counts.append(F.bool_or(has(i, 0)).alias(f"in_{i}"))
+        counts += [F.count_if((known_session & has(i, 0)) if m == "sessions" else (known_user & has(i, list(steps).index(m)))).alias(f"{m}_{i}")
+                   for m in measures]
+    counted = once.groupBy(*dims).agg(*counts)
+    tagged = expand_segments(counted, {segment: F.col(f"in_{i}") for i, segment in enumerate(segments)})
+    place = F.array_position(F.array(*map(F.lit, segments)), F.col("Segment")).cast("int")
+    return tagged.select("date", "market_id", "priority_region", "line_of_business", "product_class", "super_class", "item_sku",
+                         "Segment", "page_title", "page_location",
+                         *[F.element_at(F.array(*[F.col(f"{m}_{i}") for i in range(len(segments))]), place).alias(m) for m in measures])
 
 
 # --------------------------------------------------------------------------- registration

@@ -9,11 +9,12 @@ aggregation, once per output group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ecomlens.functions import base_url, event_day, param_int, param_str, session_key
 from ecomlens.operators import classify_urls, item_rows, null_safe_join
+from ecomlens.operators.marks import marked
 from ecomlens.operators.taxonomy import NON_CATEGORY_PAGE, OTHER, OTHER_CATEGORY, slug_column, with_brand
 
 _PAGE_EVENTS = ["page_view", "screen_view"]
@@ -40,7 +41,6 @@ def enriched_page_views(ev: DataFrame) -> DataFrame:
     e = e.select(
         event_day().alias("date"), "user_pseudo_id",
         param_int("ga_session_id").alias("_sid"),
-        session_key().alias("session_id"),
         "event_timestamp", "event_name",
         param_str("market_id").alias("market_id"),
         param_str("priority_region").alias("priority_region"),
@@ -57,10 +57,14 @@ def enriched_page_views(ev: DataFrame) -> DataFrame:
                     F.col("item_variant").alias("super_class"),
                     "line_of_business"))
     keys = ["user_pseudo_id", "_sid", "_base"]
-    maxima = rows.groupBy(*keys).agg(*[F.max(c).alias(c) for c in _PRODUCT_FIELDS])
+    # Most rows have no product and need not be sent to find that out.
+    maxima = rows.filter(F.coalesce(*_PRODUCT_FIELDS).isNotNull()).groupBy(*keys).agg(*[F.max(c).alias(c) for c in _PRODUCT_FIELDS])
     pages = rows.filter(F.col("event_name").isin(_PAGE_EVENTS)).drop(*_PRODUCT_FIELDS)
-    out = null_safe_join(pages, maxima, keys, "left")
-    return out.select("date", "user_pseudo_id", "session_id", "event_timestamp", "market_id",
+    # Views of pages without products stay in the task that reads them.
+    pages = marked(pages, maxima, keys)
+    out = (null_safe_join(pages.filter("marked"), maxima, keys, "left")
+           .unionByName(pages.filter("not marked"), allowMissingColumns=True))
+    return out.select("date", "user_pseudo_id", session_key(session_id=F.col("_sid")).alias("session_id"), "event_timestamp", "market_id",
                       "priority_region", "page_location", "page_title", *_PRODUCT_FIELDS)
 
 
@@ -93,12 +97,18 @@ def page_performance(ev: DataFrame, brand_rules: DataFrame, category_slugs: Data
     """
     sku_col = {"item_id": "item_sku", "item_sku_param": "item_sku_param"}[sku_from]
     pv = enriched_page_views(ev).withColumn("item_sku", F.col(sku_col)).drop("item_sku_param")
-    flagged = pv.join(cart_sessions(ev), "session_id", "left")
-    sid = F.col("session_id")
-    agg = (flagged.groupBy(*_PAGE_DIMS)
-           .agg(F.count_distinct(sid).alias("total_sessions_on_page"),
-                F.count_distinct(_page_view_key()).alias("total_page_views"),
-                F.count_distinct(F.when(F.col("_cart"), sid)).alias("sessions_that_added_to_cart")))
+    # Session keys end with a digit, so these stand-ins meet none; they spread the views without a session over all tasks.
+    no_session = F.concat(F.xxhash64("user_pseudo_id", "event_timestamp", "page_location").cast("string"), F.lit("-"))
+    views = pv.select(*_PAGE_DIMS, F.coalesce("session_id", no_session).alias("session_id"), _page_view_key().alias("view"))
+    flagged = views.join(cart_sessions(ev), "session_id", "left")
+    # The join has brought each session together: one of its rows per page counts it, so only views are left to be told apart.
+    first = F.row_number().over(Window.partitionBy("session_id", *_PAGE_DIMS).orderBy("view")) == 1
+    counts = flagged.select(*_PAGE_DIMS, "view", (first & ~F.col("session_id").endswith("-")).alias("session"), (first & F.col("_cart")).alias("cart"))
+    agg = (counts.groupBy(*_PAGE_DIMS, "view").agg(F.count_if("session").alias("sessions"), F.count_if("cart").alias("carts"))
+                 .groupBy(*_PAGE_DIMS)
+                 .agg(F.sum("sessions").alias("total_sessions_on_page"),
+                      F.count("view").alias("total_page_views"),
+                      F.sum("carts").alias("sessions_that_added_to_cart")))
     return (classify_urls(agg, "page_location", brand_rules, category_slugs)
             .select(*_PAGE_OUT, "total_sessions_on_page", "total_page_views", "sessions_that_added_to_cart"))
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ecomlens.functions import event_day, has_repeated_key, param_double, param_int, row_digest, valid_transaction
+from ecomlens.operators.marks import marked
 
 
 def event_quality_checks(ev: DataFrame) -> DataFrame:
     """Per shard: rows, duplicate rows and rows breaking the export's expectations.
 
-    Duplicates are rows that equal an earlier one in every column (NULLs equal). Only a digest
-    of each row is shuffled to find them, never the row.
+    Duplicates are rows that equal an earlier one in every column (NULLs equal). A short hash of
+    each row finds those that may repeat; only their digests are compared, never whole rows.
     """
     checks = ev.groupBy("shard_date").agg(
         F.count("*").alias("row_count"),
@@ -22,7 +23,9 @@ def event_quality_checks(ev: DataFrame) -> DataFrame:
         F.count_if(F.col("shard_date") > event_day()).alias("late_rows"),
         F.count_if(param_double("value").isNull() & param_int("value").isNotNull()).alias("int_slot_value_rows"),
         F.count_if((F.col("event_name") == "purchase") & valid_transaction().isNull()).alias("invalid_transaction_purchases"))
-    copies = (ev.select("shard_date", row_digest(ev.columns).alias("row")).groupBy("shard_date", "row")
+    hashed = ev.withColumn("hash", F.xxhash64(*ev.columns))
+    repeated = hashed.groupBy("hash").agg(F.count("*").alias("rows")).filter("rows > 1")
+    copies = (marked(hashed, repeated, ["hash"]).filter("marked").select("shard_date", row_digest(ev.columns).alias("row")).groupBy("shard_date", "row")
                 .agg((F.count("*") - 1).alias("duplicate_rows")).select("shard_date", "duplicate_rows"))
     counts = ["row_count", "duplicate_rows", "null_user_rows", "missing_session_rows", "repeated_key_rows", "late_rows",
               "int_slot_value_rows", "invalid_transaction_purchases"]

@@ -256,6 +256,18 @@ def test_page_views_merge_simultaneous_views(spark):
     assert rows(pages.page_performance(ev, rules, slugs), "total_page_views") == [(1,)]
 
 
+def test_page_counts_tell_views_and_sessions_apart(spark):
+    rules = spark.createDataFrame([], "rule_order bigint, token string, brand string")
+    slugs = spark.createDataFrame([], "slug string, category_label string, master_category string")
+    ev = frame(spark, [
+        event("page_view", url=PDP, ts=1), event("page_view", url=PDP, ts=1, sid=101),  # one view, reported by two sessions
+        event("page_view", url=PDP, ts=2), event("add_to_cart", url=f"https://{HOST}/cart/"),
+        event("page_view", url=PDP, user="u11", sid=0, ts=3),                           # its session key differs from all others
+        event("page_view", url=PDP, user="u11", sid=None, ts=4), event("page_view", url=PDP, user=None, ts=5),
+    ])
+    assert rows(pages.page_performance(ev, rules, slugs), "total_sessions_on_page", "total_page_views", "sessions_that_added_to_cart") == [(3, 4, 1)]
+
+
 def test_sku_source_differs_between_page_reports(spark):
     rules = spark.createDataFrame([], "rule_order bigint, token string, brand string")
     slugs = spark.createDataFrame([], "slug string, category_label string, master_category string")
@@ -415,6 +427,17 @@ def test_segment_funnel_counts_sessions_in_every_segment_they_visit(spark):
                    ("A", "Cat", "5. Cart"): (1, 1, 1, 0, 0), ("(not set)", "(not set)", "1. Overall"): (1, 1, 0, 0, 0)}
 
 
+def test_segment_funnel_spreads_items_over_the_days_of_a_session(spark):
+    nxt = DAY + dt.timedelta(days=1)
+    ev = frame(spark, [
+        event("view_item", url=PDP, items=[item()]), event("page_view", url=f"{PDP}?from=mail", day=nxt),
+        event("page_view", sid=101, url=PDP, day=nxt), event("page_view", user=None, url=PDP, day=nxt),
+    ])
+    got = {(r.date, r.item_sku, r.page_location): (r.total_users, r.sessions)
+           for r in funnels.segment_funnel(ev).filter("Segment = '1. Overall'").collect()}
+    assert got == {(DAY, "A", PDP): (1, 1), (nxt, "A", f"{PDP}?from=mail"): (1, 1), (nxt, "(not set)", PDP): (1, 1)}
+
+
 def test_checkout_steps_are_timed_from_the_first_begin(spark):
     from ecomlens.plans import timing
 

@@ -69,6 +69,21 @@ def test_segment_funnel_copies_no_row_per_count(spark, data_root):
     assert "HashAggregate" in plan and "Expand" not in plan
 
 
+def test_segment_funnel_sends_no_row_per_segment(spark, data_root):
+    moved = _inputs(_plan(jobs.segment_funnel(spark, os.path.join(data_root, "sf0.001"))), "Exchange")
+    assert "page_title" in moved and "Segment" not in moved
+
+
+def test_page_performance_copies_no_row_per_count(spark, data_root):
+    plan = _plan(jobs.page_performance(spark, os.path.join(data_root, "sf0.001")))
+    assert "HashAggregate" in plan and "Expand" not in plan
+
+
+@pytest.mark.parametrize("name", ["event_quality_checks", "cart_adds_by_page", "enriched_page_views"])
+def test_rows_without_a_match_are_not_sent(spark, data_root, name):
+    assert "bits" in _inputs(_plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))), "BroadcastExchange")
+
+
 def test_abandoned_carts_shuffle_no_whole_events(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(carts, "start_stream", lambda totals, *_: totals)
     moved = _inputs(_plan(carts.abandoned_carts_stream(spark, str(tmp_path), "", "")), "Exchange")
